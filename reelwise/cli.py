@@ -31,13 +31,13 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.write.parquet(result_path)
             else:
                 result.show(n_shown, truncate=60)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         parser.exit(1, f"reelwise: {error}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job and query, with an option for each of its function's parameters."""
-    parser = argparse.ArgumentParser(prog="reelwise", description="Ratings analytics and movie recommendation on Spark.")
+    parser = argparse.ArgumentParser(prog="reelwise", description="Ratings analytics and movie recommendation.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, command in (JOBS | QUERIES).items():
         description = inspect.getdoc(command)

@@ -15,7 +15,7 @@ class Limits:
 
     Attributes:
         broadcast_entries: numbers in a set of candidate vectors that may be broadcast.
-        scan_vectors: term vectors up to which scoring all of them is cheaper than building an index.
+        scan_vectors: term vectors up to which scoring all of them is cheaper than weeding out copies first.
         head_vectors: longest dense vectors that every seed is scored against before the index is used.
         cone_cell_vectors: candidates in one cell of the index of dense vectors.
         term_cell_vectors: candidates in one cell of the index of term vectors.
@@ -28,7 +28,7 @@ class Limits:
     """
 
     broadcast_entries: int = 2_000_000
-    scan_vectors: int = 50_000
+    scan_vectors: int = 20_000
     head_vectors: int = 4096
     cone_cell_vectors: int = 32_768
     term_cell_vectors: int = 2048

@@ -1,4 +1,4 @@
-"""Conversions between the Arrow columns that tasks receive and NumPy arrays."""
+"""Handing blocks of rows to NumPy: grouping them for tasks, and converting their Arrow columns."""
 
 from __future__ import annotations
 
@@ -8,11 +8,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from reelwise.limits import task_count
 
 # Tasks receive this module's code with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def group_evenly(rows: DataFrame, *numbers: str) -> GroupedData:
+    """Group by block numbers and deal the blocks out to tasks in turn. Hashing a few large blocks would clump them."""
+    n_tasks = task_count(rows.sparkSession)
+    dealt = rows.withColumn("task", F.pmod(sum(map(F.col, numbers)), F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", *numbers)
+
+
 def flatten(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All values of a plain column or of a list column."""
     return (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy(zero_copy_only=False)

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import join_lookup
+from reelwise.operators.joins import join_lookup, measured
 from reelwise.operators.statistics import MIN_RATINGS
 from reelwise.sources.scratch import materialize
 
-_OTHER_SIDE = {"user": "movie", "movie": "user"}
-
 
 def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = MIN_RATINGS) -> DataFrame:
     """``side, id, n_links`` of the largest set in which users have ``min_movies`` and movies have ``min_users``.
@@ -36,7 +34,8 @@ def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = MIN_RA
 def _remove(members: DataFrame, is_thin: Column, links: DataFrame) -> DataFrame:
     """The members that are not thin, less their links to those that are."""
     thin = members.where(is_thin)
-    movies_lose, users_lose = (_count_links(_links_of(links, thin, side), other) for side, other in _OTHER_SIDE.items())
+    movies_lose = _count_links(_links_of(links, thin, "user"), "movie")
+    users_lose = _count_links(_links_of(links, thin, "movie"), "user")
     lost = movies_lose.union(users_lose).withColumnRenamed("n_links", "n_lost")
     remaining = members.where(~is_thin).join(lost, ["side", "id"], "left")
     return remaining.select("side", "id", (F.col("n_links") - F.zeroifnull("n_lost")).alias("n_links"))
@@ -48,7 +47,7 @@ def _on(side: str) -> Column:
 
 def _links_of(links: DataFrame, members: DataFrame, side: str) -> DataFrame:
     ids = members.where(_on(side)).select(F.col("id").alias(f"{side}_id"))
-    return join_lookup(links, ids, f"{side}_id", "left_semi")
+    return join_lookup(links, measured(ids), f"{side}_id", "left_semi")
 
 
 def _count_links(links: DataFrame, side: str) -> DataFrame:

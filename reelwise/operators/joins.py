@@ -23,6 +23,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup whose size Spark can trust. Estimates ignore filters and grouping, so a large one may be far off."""
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
@@ -54,7 +59,7 @@ def hot_keys(frame: DataFrame, key: str) -> list:
 def filter_keys(frame: DataFrame, key: str, wanted: DataFrame | Iterable[int]) -> DataFrame:
     """The rows whose ``key`` is among the wanted ones, given as a list of ids or a table with that column."""
     if isinstance(wanted, DataFrame):
-        return join_lookup(frame, wanted.select(key).distinct(), key, "left_semi").select(frame.columns)
+        return join_lookup(frame, measured(wanted.select(key).distinct()), key, "left_semi").select(frame.columns)
     return frame.where(F.col(key).isin(list(wanted)))
 
 

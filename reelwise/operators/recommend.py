@@ -31,7 +31,8 @@ _LIST_COLUMNS = ("user_id", "pos", "movie_id", "score")
 
 def by_factors(model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
     """Each user's ``k`` highest predictions, leaving out the pairs in ``seen`` if that is given."""
-    return top_products(_searchable(model.users), _searchable(model.movies), Rule(k), _barred(seen)).toDF(*_LIST_COLUMNS)
+    lists = top_products(_searchable(model.users), _searchable(model.movies), Rule(k), _barred(seen))
+    return lists.toDF(*_LIST_COLUMNS)
 
 
 def roughly_by_factors(model: FactorModel, k: int = LIST_LENGTH, quality: float = QUALITY) -> DataFrame:

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The floor of a seed whose list is not full yet: any real score reaches it.
 NO_FLOOR = -sys.float_info.max
 
-_RUN = 128
+_RUN = 64
 _GRID_CELLS = 1 << 20
 _FIRST_BAND = 1024
 # A dimension that one candidate in twelve uses is cheaper in a matrix product than entry by entry.
@@ -144,26 +144,61 @@ def best_matches(seed_table: pa.Table, bands: list, rule: Rule) -> pa.Table:
             found += [(chunk[r], band.ids[c], score) for r, c, score in _best_cells(grid, floors[chunk], rule)]
         rows, places, ids, scores = _keep_best(*map(np.concatenate, zip(*found)), rule)
         floors[rows[places == rule.k]] = rule.keys(scores[places == rule.k])
-    return pa.table({"seed_id": seeds.ids[rows], "pos": places.astype(np.int32), "match_id": ids, "score": scores})
+    return _match_table(seeds.ids[rows], ids, scores).add_column(1, "pos", pa.array(places, pa.int32()))
 
 
 def search_tile(tile: pa.Table, rule: Rule) -> pa.Table:
-    """:func:`best_matches` between the rows marked ``is_seed`` and those marked ``is_candidate``."""
+    """The best matches of the rows marked ``is_seed`` among those marked ``is_candidate``.
+
+    In a tile marked ``is_mutual`` the candidates also get their best seeds, from the same products.
+    """
+    if _is_mutual(tile):
+        return pa.concat_tables(_best_of(*direction, rule) for direction in _all_scores(tile))
     candidates = tile.filter(pc.field("is_candidate"))
     bands = read_vectors(candidates).bands() if candidates.num_rows else []
-    return best_matches(tile.filter(pc.field("is_seed")), bands, rule)
+    return best_matches(tile.filter(pc.field("is_seed")), bands, rule).drop_columns("pos")
 
 
 def partial_products(part: pa.Table) -> pa.Table:
     """The scores within some of a tile's dimensions, to be added to those of its other parts."""
-    seeds = SparseVectors(part.filter(pc.field("is_seed")))
-    candidates = Postings(SparseVectors(part.filter(pc.field("is_candidate"))))
+    pairs = pa.concat_tables(
+        _match_table(np.repeat(seed_ids, len(match_ids)), np.tile(match_ids, len(seed_ids)), scores.ravel())
+        for seed_ids, match_ids, scores in _all_scores(part)
+    )
+    return pairs.append_column("tile", pa.repeat(part["tile"][0], pairs.num_rows))
+
+
+def _is_mutual(tile: pa.Table) -> bool:
+    return "is_mutual" in tile.column_names and tile["is_mutual"][0].as_py()
+
+
+def _all_scores(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Seed ids, candidate ids and the matrix of their scores, for each direction of a sparse tile."""
+    seeds = SparseVectors(tile.filter(pc.field("is_seed")))
+    candidates = Postings(SparseVectors(tile.filter(pc.field("is_candidate"))))
     scores = np.empty((len(seeds.ids), len(candidates.ids)))
     if scores.size:
         for chunk, grid in candidates.grids(seeds, np.full(len(seeds.ids), NO_FLOOR)):
             scores[chunk] = grid[:, : len(candidates.ids)]
-    pairs = {"seed_id": np.repeat(seeds.ids, len(candidates.ids)), "match_id": np.tile(candidates.ids, len(seeds.ids))}
-    return pa.table({"tile": np.full(scores.size, part["tile"][0].as_py()), **pairs, "score": scores.ravel()})
+    yield seeds.ids, candidates.ids, scores
+    if _is_mutual(tile):
+        yield candidates.ids, seeds.ids, scores.T
+
+
+def _best_of(seed_ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray, rule: Rule) -> pa.Table:
+    width = _padded(max(1, len(match_ids)))
+    step = max(1, _GRID_CELLS // width)
+    found = [(seed_ids[:0], match_ids[:0], np.empty(0))]
+    for start in range(0, len(seed_ids), step):
+        grid = np.full((min(step, len(seed_ids) - start), width), -np.inf)
+        grid[:, : len(match_ids)] = scores[start : start + step]
+        cells = _best_cells(grid, np.full(len(grid), NO_FLOOR), rule)
+        found += [(seed_ids[start + rows], match_ids[columns], best) for rows, columns, best in cells]
+    return _match_table(*map(np.concatenate, zip(*found)))
+
+
+def _match_table(seed_ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return pa.table({"seed_id": seed_ids, "match_id": match_ids, "score": scores})
 
 
 def _best_cells(grid: np.ndarray, floors: np.ndarray, rule: Rule) -> Iterator[tuple[np.ndarray, ...]]:

@@ -15,14 +15,17 @@ from pyspark.sql.types import ArrayType
 
 from reelwise.functions.numbers import bucket_of, score_key, total
 from reelwise.limits import Limits, task_count
+from reelwise.operators.arrays import group_evenly
 from reelwise.operators.joins import join_lookup
 from reelwise.operators.ranking import best_first, top_per_group
 from reelwise.operators.search.kernels import NO_FLOOR, Rule, best_matches, partial_products, read_vectors, search_tile
 from reelwise.sources.scratch import materialize
 
-MATCH_SCHEMA = "seed_id bigint, pos int, match_id bigint, score double"
 LARGEST_ID = 2**63 - 1
 
+_LIST_SCHEMA = "seed_id bigint, pos int, match_id bigint, score double"
+_MATCH_SCHEMA = "seed_id bigint, match_id bigint, score double"
+
 Router = Callable[[DataFrame], DataFrame]
 
 
@@ -33,14 +36,15 @@ def measure(vectors: DataFrame) -> tuple[int, int]:
 
 def keep_best(matches: DataFrame, rule: Rule) -> DataFrame:
     """Each seed's list, from matches that name no pair twice."""
-    ranked = top_per_group(matches.drop("pos"), ["seed_id"], best_first("score", "match_id"), rule.k)
+    ranked = top_per_group(matches, ["seed_id"], best_first("score", "match_id"), rule.k)
     return ranked.select("seed_id", "pos", "match_id", "score")
 
 
 def merge_lists(found: DataFrame | None, matches: DataFrame, rule: Rule) -> DataFrame:
     """Each seed's list, from the lists found so far and further matches that may repeat a pair."""
-    both = matches if found is None else found.unionByName(matches, allowMissingColumns=True)
-    return keep_best(both.repartition("seed_id").groupBy("seed_id", "match_id").agg(F.max("score").alias("score")), rule)
+    both = matches if found is None else found.drop("pos").unionByName(matches)
+    pairs = both.repartition("seed_id").groupBy("seed_id", "match_id")
+    return keep_best(pairs.agg(F.max("score").alias("score")), rule)
 
 
 def search_broadcast(seeds: DataFrame, candidates: DataFrame, rule: Rule, excluded: DataFrame | None) -> DataFrame:
@@ -48,14 +52,15 @@ def search_broadcast(seeds: DataFrame, candidates: DataFrame, rule: Rule, exclud
     spark = seeds.sparkSession
     shared = spark.sparkContext.broadcast(candidates.toArrow())
     if excluded is not None:
-        seeds = seeds.join(_excluded_lists(excluded, candidates), "id", "left")
+        relevant = join_lookup(excluded, candidates.select(F.col("id").alias("match_id")), "match_id", "left_semi")
+        seeds = seeds.join(_excluded_lists(relevant), "id", "left")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = read_vectors(shared.value).bands() if shared.value.num_rows else []
         for batch in filter(len, batches):
             yield from best_matches(pa.Table.from_batches([batch]), bands, rule).to_batches()
 
-    return seeds.repartition(task_count(spark), "id").mapInArrow(search, MATCH_SCHEMA)
+    return seeds.repartition(task_count(spark), "id").mapInArrow(search, _LIST_SCHEMA)
 
 
 def as_tile_rows(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -67,8 +72,7 @@ def as_tile_rows(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def search_tiles(rows: DataFrame, rule: Rule, *tile: str) -> DataFrame:
     """The best matches within each tile, for tiles known to fit a task."""
-    tiles = rows.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInArrow(lambda table: search_tile(table, rule), MATCH_SCHEMA).drop("pos")
+    return group_evenly(rows, *tile).applyInArrow(lambda table: search_tile(table, rule), _MATCH_SCHEMA)
 
 
 def search_long_tiles(rows: DataFrame, rule: Rule, max_entries: int) -> DataFrame:
@@ -133,25 +137,30 @@ def _visit_cells(seeds: DataFrame, members: DataFrame, rule: Rule, excluded: Dat
     visitors = join_lookup(visits, lanes, "cell").withColumn("lane", bucket_of(F.col("n_lanes"), "id"))
     visited = members.join(lanes, "cell")
     if excluded is not None:
-        homes = materialize(visited.select("id", "cell"))
-        visitors = visitors.join(_excluded_lists(excluded, homes, "cell"), ["id", "cell"], "left")
+        visitors = visitors.join(_excluded_by_cell(excluded, seeds, visited), ["id", "cell"], "left")
     copies = visited.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     return search_tiles(as_tile_rows(visitors, copies).drop("n_lanes"), rule, "cell", "lane")
 
 
-def _excluded_lists(excluded: DataFrame, candidates: DataFrame, *within: str) -> DataFrame:
-    """Each seed's excluded ids among the candidates. A list is no longer than the candidates that one task holds."""
-    known = join_lookup(excluded, candidates.select(F.col("id").alias("match_id"), *within), "match_id")
-    return known.groupBy(F.col("seed_id").alias("id"), *within).agg(F.collect_set("match_id").alias("excluded"))
+def _excluded_by_cell(excluded: DataFrame, seeds: DataFrame, members: DataFrame) -> DataFrame:
+    """For each visit of a seed to a cell, the members of that cell that the seed excludes."""
+    homes = materialize(members.groupBy(F.col("id").alias("match_id")).agg(F.collect_list("cell").alias("homes")))
+    routes = seeds.where(F.array_size("cells") > 0).select(F.col("id").alias("seed_id"), "cells")
+    pairs = join_lookup(join_lookup(excluded, homes, "match_id"), routes, "seed_id", sample_from=excluded)
+    return _excluded_lists(pairs.withColumn("cell", F.explode(F.array_intersect("homes", "cells"))), "cell")
+
+
+def _excluded_lists(pairs: DataFrame, *within: str) -> DataFrame:
+    """Gather exclusions that were first narrowed to the candidates of one task, which bounds each list."""
+    return pairs.groupBy(F.col("seed_id").alias("id"), *within).agg(F.collect_set("match_id").alias("excluded"))
 
 
 def _search_in_parts(rows: DataFrame, rule: Rule) -> DataFrame:
     lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     entries = rows.select(*(name for name in rows.columns if name not in lists), F.inline(F.arrays_zip(*lists)))
     entries = entries.withColumn("part", bucket_of(F.col("n_parts"), "dims")).drop("n_parts")
-    parts = entries.repartition(task_count(rows.sparkSession), "tile", "part").groupBy("tile", "part")
-    schema = "tile bigint, seed_id bigint, match_id bigint, score double"
-    partial = parts.applyInArrow(lambda table: partial_products(table), schema)
+    parts = group_evenly(entries, "tile", "part")
+    partial = parts.applyInArrow(lambda table: partial_products(table), f"{_MATCH_SCHEMA}, tile bigint")
     matches = partial.groupBy("tile", "seed_id", "match_id").agg(F.sum("score").alias("score")).drop("tile")
     if rule.skip_self:
         matches = matches.where(F.col("seed_id") != F.col("match_id"))

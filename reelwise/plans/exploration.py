@@ -105,7 +105,8 @@ RATING_HISTOGRAM_SQL = f"""
 WITH {sql.CLEAN},
 extent AS (SELECT min(rating) AS lo, max(rating) AS hi, if(lo = hi, 1, 10) AS last_bin FROM clean HAVING count(*) > 0),
 bins AS (
-    SELECT bin::INTEGER AS bin, lo + (bin - 1) * (hi - lo) / 10 AS bin_low, lo + bin * (hi - lo) / 10 AS bin_high, last_bin
+    SELECT bin::INTEGER AS bin, last_bin,
+        lo + (bin - 1) * (hi - lo) / 10 AS bin_low, lo + bin * (hi - lo) / 10 AS bin_high
     FROM extent JOIN range(1, 11) AS numbers (bin) ON bin <= last_bin)
 SELECT bin, bin_low, bin_high, count(rating) AS n_ratings
 FROM bins LEFT JOIN clean ON rating >= bin_low AND (rating < bin_high OR bin = last_bin) GROUP BY ALL
@@ -119,10 +120,10 @@ def rating_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATING_DENSITY_SQL = f"""
 WITH {sql.CLEAN},
-extent AS (SELECT min(rating) AS lo, max(rating) AS hi, stddev_samp(rating) * pow(count(*), -0.2) AS h FROM clean)
+extent AS (SELECT min(rating) AS lo, max(rating) AS hi, stddev_samp(rating) * pow(count(*), -0.2) AS h FROM clean),
+points AS (SELECT point, h, lo + point * (hi - lo) / 199 AS x FROM extent, range(200) AS numbers (point) WHERE lo < hi)
 SELECT point::INTEGER AS point, x, avg(exp(-pow((x - rating) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
-FROM (SELECT point, h, lo + point * (hi - lo) / 199 AS x FROM extent, range(200) AS numbers (point) WHERE lo < hi), clean
-GROUP BY ALL
+FROM points, clean GROUP BY ALL
 """
 
 

@@ -25,8 +25,8 @@ YEAR = "year(make_timestamp(CASE WHEN ts BETWEEN -62135596800 AND 253402300799 T
 
 USER_VECTORS, MOVIE_VECTORS = (
     f"""{side}_vectors AS (
-    SELECT id AS {side}_id, features::DOUBLE[] AS {side}_vector FROM {side}_factors
-    WHERE len(features) = 20 AND len(list_filter(features, lambda x: isfinite(x))) = 20)"""
+    SELECT id AS {side}_id, list_filter(features::DOUBLE[], lambda x: isfinite(x)) AS {side}_vector
+    FROM {side}_factors WHERE len(features) = 20 AND len({side}_vector) = 20)"""
     for side in ("user", "movie")
 )
 
@@ -146,11 +146,13 @@ def idf(frequency: str) -> str:
 def content_features(without_stop_words: bool = False) -> str:
     """``catalogue`` and its ``features``: a weight per movie and bucket."""
     return f"""{CATALOGUE}, {terms(without_stop_words=without_stop_words)}, {BUCKETS},
-features AS (
-    SELECT *, term_count * {idf("count(*) OVER (PARTITION BY bucket)")} AS weight
-    FROM (SELECT movie_id, bucket, count(*)::INTEGER AS term_count FROM terms JOIN buckets USING (term) GROUP BY ALL))"""
+counts AS (SELECT movie_id, bucket, count(*)::INTEGER AS term_count FROM terms JOIN buckets USING (term) GROUP BY ALL),
+features AS (SELECT *, term_count * {idf("count(*) OVER (PARTITION BY bucket)")} AS weight FROM counts)"""
 
 
-CONTENT_COSINES = f"{content_features()}, {cosines('SELECT movie_id, bucket, weight FROM features')}"
+# The entry of weight 0 keeps movies without any term among the pairs.
+_CONTENT_ENTRIES = "SELECT movie_id, bucket, weight FROM features UNION ALL SELECT movie_id, NULL, 0 FROM catalogue"
+
+CONTENT_COSINES = f"{content_features()}, {cosines(_CONTENT_ENTRIES)}"
 MOVIE_COSINES = cosines("SELECT movie_id, user_id, avg_rating FROM matrix")
 USER_COSINES = cosines("SELECT user_id, movie_id, avg_rating FROM matrix")

@@ -28,7 +28,8 @@ def load_vectors(spark: SparkSession, folder: str, name: str, n_factors: int = A
 
 def load_model(spark: SparkSession, folder: str, n_factors: int = AlsParams.n_factors) -> FactorModel:
     """Read both vector tables, leaving out damaged vectors. A missing table is an error."""
-    return FactorModel(*(load_vectors(spark, folder, name, n_factors) for name in (USER_FACTORS, MOVIE_FACTORS)), n_factors)
+    users, movies = (load_vectors(spark, folder, name, n_factors) for name in (USER_FACTORS, MOVIE_FACTORS))
+    return FactorModel(users, movies, n_factors)
 
 
 def save_content_features(features: DataFrame, folder: str) -> DataFrame:

@@ -23,7 +23,9 @@ from reelwise.settings import Settings
 from reelwise.sources import files
 from reelwise.sources.models import load_model
 
-_ARCHIVE_SCHEMA = "run_id string, trial int, n_factors int, reg_param double, max_iter int, rmse_val double, mae_val double"
+_ARCHIVE_SCHEMA = """
+    run_id string, trial int, n_factors int, reg_param double, max_iter int, rmse_val double, mae_val double
+"""
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from reelwise.sources import files
 
+# Labels of the commits that stand in for earlier ones: for all of them, and for all since the last snapshot.
 _SNAPSHOT = "snapshot"
-_COMMITS_PER_SNAPSHOT = 16
+_DIGEST = "digest"
+_MAX_LIVE_COMMITS = 16
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class StoredTable:
 
     A commit is a Parquet folder that counts only once its empty marker file exists, so a job that stops midway
     changes nothing. With a ``key``, a commit's rows replace earlier rows of the same key; without one they are
-    appended. Nothing is ever removed: folders older than the latest snapshot are left to the store's retention rules.
+    appended. Nothing is ever removed: superseded folders are left to the store's retention rules.
     """
 
     spark: SparkSession
@@ -44,22 +46,19 @@ class StoredTable:
         return any(_label(commit) == label for commit in self._commits())
 
     def commit(self, rows: DataFrame, label: str) -> None:
-        """Add rows, at most one per key. Now and then this also writes a snapshot, which keeps reading cheap."""
+        """Add rows, at most one per key."""
         self._write(rows, label)
-        if self.key and len(self._live_commits()) > _COMMITS_PER_SNAPSHOT:
-            self._write(self.read(), _SNAPSHOT)
+        if self.key and len(self._live_commits()) > _MAX_LIVE_COMMITS:
+            self._compact()
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. While the changes since the last snapshot are few, the snapshot is not shuffled."""
         commits = self._live_commits()
         if not self.key or len(commits) < 2:
             return self._scan(commits)
         base, *later = commits
-        numbered = (self._scan([commit]).withColumn("_commit", F.lit(n)) for n, commit in enumerate(later))
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-        changed = reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1")
         unchanged = self._scan([base]).join(self._scan(later).select(*self.key), list(self.key), "left_anti")
-        return changed.drop("_commit", "_age").unionByName(unchanged)
+        return self._latest_rows(later).unionByName(unchanged)
 
     def read_first(self) -> DataFrame:
         """The rows that the table started with."""
@@ -71,15 +70,32 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         commit = f"{len(self._commits()):09d}-{uuid.uuid4().hex[:12]}-{label}"
-        rows.select(self.columns).write.parquet(f"{self.path}/{commit}")
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{commit}")
         files.create_marker(self.spark, f"{self.path}/_commits/{commit}")
 
     def _commits(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_commits")
 
     def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        return commits[max((n for n, commit in enumerate(commits) if _label(commit) == _SNAPSHOT), default=0) :]
+        live: list[str] = []
+        for commit in self._commits():
+            n_kept = {_SNAPSHOT: 0, _DIGEST: 1}.get(_label(commit), len(live))
+            live[n_kept:] = [commit]
+        return live
+
+    def _compact(self) -> None:
+        """Fold the changes into one commit. The whole table is rewritten only once they have grown to its size."""
+        base, *later = self._live_commits()
+        sizes = [files.size_of(self.spark, f"{self.path}/{commit}") for commit in (base, *later)]
+        if sum(sizes[1:]) < sizes[0]:
+            self._write(self._latest_rows(later), _DIGEST)
+        else:
+            self._write(self.read(), _SNAPSHOT)
+
+    def _latest_rows(self, commits: Sequence[str]) -> DataFrame:
+        numbered = (self._scan([commit]).withColumn("_commit", F.lit(n)) for n, commit in enumerate(commits))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+        return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").select(self.columns)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         if not commits:

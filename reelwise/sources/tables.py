@@ -25,6 +25,8 @@ def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFr
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table and return a scan of it. An existing table is an error, never overwritten."""
     path = table_path(folder, name)
+    if files.exists(frame.sparkSession, path):
+        raise FileExistsError(f"{path} already exists; choose a new output folder")
     frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -11,8 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelwise.sources.scratch import materialize, scratch_scope
 from reelwise.sources.stored_table import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late rows are never dropped, so state only grows. RocksDB keeps it off the heap, uploads only what a batch changed,
+# and is spared the extra read per row that counting its keys would take.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 Step = Callable[[DataFrame, StoredTable], DataFrame]
 
@@ -29,19 +36,16 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start with a trigger, such as ``processingTime="1 minute"``.
-
-        Late rows are never dropped, so state only grows. It is kept in RocksDB, off the heap, unless the session
-        has chosen a state store.
-        """
-        writer = self.writer.trigger(**trigger) if trigger else self.writer
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
+        """Start with a trigger, such as ``processingTime="1 minute"``. The session's own state store settings win."""
+        conf = self.spark.conf
+        unset = {name: value for name, value in _STATE_STORE_DEFAULTS.items() if conf.get(name, None) is None}
+        for name, value in unset.items():
+            conf.set(name, value)
         try:
-            return writer.start()
+            return (self.writer.trigger(**trigger) if trigger else self.writer).start()
         finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result so far."""

@@ -30,7 +30,8 @@ def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
 
 def accepted_lines(ingested: DataFrame) -> DataFrame:
     """The valid ratings stored by :func:`ingest_lines`."""
-    return ingested.where(F.col("outcome") == "kept").select("line_id", "file_name", "user_id", "movie_id", "rating", "ts")
+    kept = ingested.where(F.col("outcome") == "kept")
+    return kept.select("line_id", "file_name", "user_id", "movie_id", "rating", "ts")
 
 
 def quarantined_lines(ingested: DataFrame) -> DataFrame:
@@ -40,8 +41,9 @@ def quarantined_lines(ingested: DataFrame) -> DataFrame:
 
 def track_unique_ratings(ratings: DataFrame, folder: str) -> StreamJob:
     """Keep one row per user, movie and time, with its highest rating and its number of copies."""
-    unique = complete_ratings(ratings).groupBy(*RATING_KEY)
-    return commit_batches(unique.agg(F.max("rating").alias("rating"), F.count("*").alias("n_copies")), folder, RATING_KEY)
+    copies = complete_ratings(ratings).groupBy(*RATING_KEY)
+    unique = copies.agg(F.max("rating").alias("rating"), F.count("*").alias("n_copies"))
+    return commit_batches(unique, folder, RATING_KEY)
 
 
 def track_favorites(ratings: DataFrame, folder: str) -> StreamJob:
