@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scores are compared at six decimals. Scaling by the next double above a million makes exact halves round away
-# from zero, although rint itself rounds them to even.
+# from zero, where rint alone would take the even neighbour.
 SCORE_SCALE = math.nextafter(1e6, math.inf)
+# A scale so fine that scores tie only if they are equal.
+UNROUNDED_SCALE = 2.0**400
 
 
 def is_finite(value: Column | str) -> Column:
@@ -15,9 +17,9 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def score_key(score: Column | str) -> Column:
+def score_key(score: Column | str, scale: float = SCORE_SCALE) -> Column:
     """The score in whole millionths. Ordering by it keeps floating-point noise from deciding a rank."""
-    return F.rint((F.col(score) if isinstance(score, str) else score) * SCORE_SCALE)
+    return F.rint((F.col(score) if isinstance(score, str) else score) * scale)
 
 
 def uniform(*inputs: Column | str) -> Column:

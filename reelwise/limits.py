@@ -16,7 +16,7 @@ class Limits:
     Attributes:
         broadcast_entries: numbers in a set of candidate vectors that may be broadcast.
         scan_vectors: term vectors up to which scoring all of them is cheaper than weeding out copies first.
-        head_vectors: longest dense vectors that every seed is scored against before the index is used.
+        head_vectors: the fewest dense vectors that every seed is scored against before the index is used.
         cone_cell_vectors: candidates in one cell of the index of dense vectors.
         term_cell_vectors: candidates in one cell of the index of term vectors.
         lane_vectors: seeds that one task scores against a cell.
@@ -32,7 +32,7 @@ class Limits:
     head_vectors: int = 4096
     cone_cell_vectors: int = 32_768
     term_cell_vectors: int = 2048
-    lane_vectors: int = 50_000
+    lane_vectors: int = 20_000
     block_vectors: int = 4096
     tile_entries: int = 4_000_000
     hot_key_rows: int = 100_000

@@ -16,10 +16,15 @@ from reelwise.limits import task_count
 # Tasks receive this module's code with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MAX_TASKS = 20_000
 
-def group_evenly(rows: DataFrame, *numbers: str) -> GroupedData:
-    """Group by block numbers and deal the blocks out to tasks in turn. Hashing a few large blocks would clump them."""
-    n_tasks = task_count(rows.sparkSession)
+
+def group_evenly(rows: DataFrame, *numbers: str, n_groups: int = 0) -> GroupedData:
+    """Group by block numbers and deal the blocks out to tasks in turn. Hashing a few large blocks would clump them.
+
+    If ``n_groups`` is known, each group gets a task of its own, which then has nothing to sort or spill.
+    """
+    n_tasks = max(task_count(rows.sparkSession), min(n_groups, _MAX_TASKS))
     dealt = rows.withColumn("task", F.pmod(sum(map(F.col, numbers)), F.lit(n_tasks)).cast("int"))
     return dealt.repartitionById(n_tasks, "task").groupBy("task", *numbers)
 
@@ -46,12 +51,10 @@ def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
-def locate(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of those wanted values that occur in a sorted array, and the mask of which ones do."""
-    positions = np.searchsorted(ascending, wanted)
-    present = positions < len(ascending)
-    present[present] = ascending[positions[present]] == wanted[present]
-    return positions[present], present
+def locate(distinct: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of those wanted values that occur among the distinct ones, and the mask of which ones do."""
+    positions = flatten(pc.index_in(wanted, pa.array(distinct)).fill_null(-1))
+    return positions[positions >= 0].astype(int), positions >= 0
 
 
 def directions(matrix: np.ndarray) -> np.ndarray:

@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.numbers import bucket_of
 from reelwise.functions.text import title_or_fallback
 from reelwise.limits import Limits, task_count
 from reelwise.sources.scratch import materialize
 
 # A key that is not among the most frequent 256 holds under 0.4% of the rows; adaptive execution splits those.
 _MAX_HOT_KEYS = 256
+_LANES_PER_TASK = 8
 _MAX_LANES = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -40,9 +42,11 @@ def join_lookup(
     hot = [] if fits_broadcast(lookup) else hot_keys(facts if sample_from is None else sample_from, key)
     if not hot:
         return facts.join(lookup, key, how)
-    lanes = F.when(F.col(key).isin(hot), min(task_count(facts.sparkSession), _MAX_LANES)).otherwise(1)
-    # The lane follows the input partition: it parts exact copies, and a retried task chooses it again.
-    spread = facts.withColumn("_lane", F.spark_partition_id() % lanes)
+    n_lanes = min(_LANES_PER_TASK * task_count(facts.sparkSession), _MAX_LANES)
+    lanes = F.when(F.col(key).isin(hot), n_lanes).otherwise(1).cast("bigint")
+    # The input partition parts even exact copies. Unlike a random salt, it is the same when a task is retried.
+    ids = [name for name, kind in facts.dtypes if kind == "bigint"]
+    spread = facts.withColumn("_lane", bucket_of(lanes, F.spark_partition_id(), *ids))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.join(copied, [key, "_lane"], how).drop("_lane")
 

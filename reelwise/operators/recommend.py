@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numbers import score_key
+from reelwise.functions.numbers import UNROUNDED_SCALE, score_key
 from reelwise.operators.content import smoothed_idf
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.joins import join_lookup
@@ -29,10 +29,15 @@ FAVORITE_LIST_LENGTH = 5
 _LIST_COLUMNS = ("user_id", "pos", "movie_id", "score")
 
 
-def by_factors(model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
-    """Each user's ``k`` highest predictions, leaving out the pairs in ``seen`` if that is given."""
-    lists = top_products(_searchable(model.users), _searchable(model.movies), Rule(k), _barred(seen))
-    return lists.toDF(*_LIST_COLUMNS)
+def by_factors(
+    model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None, unrounded: bool = False
+) -> DataFrame:
+    """Each user's ``k`` highest predictions, leaving out the pairs in ``seen`` if that is given.
+
+    With ``unrounded``, scores are compared in full, so that they never rise down a list, even in the seventh decimal.
+    """
+    rule = Rule(k, scale=UNROUNDED_SCALE) if unrounded else Rule(k)
+    return top_products(_searchable(model.users), _searchable(model.movies), rule, _barred(seen)).toDF(*_LIST_COLUMNS)
 
 
 def roughly_by_factors(model: FactorModel, k: int = LIST_LENGTH, quality: float = QUALITY) -> DataFrame:

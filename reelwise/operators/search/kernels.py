@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The floor of a seed whose list is not full yet: any real score reaches it.
 NO_FLOOR = -sys.float_info.max
+# Upper bounds on scores are widened by this factor, so that floating-point error cannot make one too tight.
+BOUND_MARGIN = 1 + 1e-12
 
 _RUN = 64
 _GRID_CELLS = 1 << 20
@@ -31,18 +33,22 @@ Grids = Iterator[tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Rule:
-    """Which matches make a list: the best ``k``, optionally not the seed itself and only with a positive score."""
+    """Which matches make a list: the best ``k``, optionally not the seed itself and only with a positive score.
+
+    Scores are compared by their *key*: the score times ``scale``, rounded to a whole number.
+    """
 
     k: int
     skip_self: bool = False
     positive_only: bool = False
+    scale: float = SCORE_SCALE
 
     def __post_init__(self) -> None:
         if self.k < 1:
             raise ValueError(f"A list needs a length of at least 1, not {self.k}")
 
     def keys(self, scores: np.ndarray) -> np.ndarray:
-        keys = np.rint(scores * SCORE_SCALE)
+        keys = np.rint(scores * self.scale)
         return np.where(scores > 0, keys, -np.inf) if self.positive_only else keys
 
 
@@ -60,11 +66,11 @@ class DenseVectors:
         cuts = [cut for cut in _FIRST_BAND * 4 ** np.arange(8) if cut < len(self.ids)]
         return [DenseVectors(self.table.take(part)) for part in np.split(np.argsort(-self.lengths), cuts)]
 
-    def grids(self, seeds: DenseVectors, floors: np.ndarray) -> Grids:
-        """Seed rows and their scores, some rows at a time. Seeds too short to reach their floor are skipped."""
+    def grids(self, seeds: DenseVectors, needed: np.ndarray) -> Grids:
+        """Seed rows and their scores, some rows at a time. Seeds too short for the score they need are skipped."""
         columns = np.zeros((self.matrix.shape[1], _padded(len(self.ids))))
         columns[:, : len(self.ids)] = self.matrix.T
-        rows = np.flatnonzero(seeds.lengths * self.lengths.max() * SCORE_SCALE * (1 + 1e-12) + 1 >= floors)
+        rows = np.flatnonzero(seeds.lengths * self.lengths.max() * BOUND_MARGIN >= needed)
         step = max(1, _GRID_CELLS // columns.shape[1])
         for start in range(0, len(rows), step):
             yield rows[start : start + step], seeds.matrix[rows[start : start + step]] @ columns
@@ -76,10 +82,10 @@ class SparseVectors:
     def __init__(self, table: pa.Table) -> None:
         sizes = list_sizes(table["weights"])
         owners, dims = (_per_entry(table[name], sizes) for name in ("id", "dims"))
-        self.ids = np.unique(flatten(table["id"]))
-        order = np.argsort(owners, kind="stable")
-        self.rows = np.searchsorted(self.ids, owners[order])
-        self.dims, self.weights = dims[order], flatten(table["weights"])[order]
+        self.ids = np.sort(flatten(pc.unique(flatten(table["id"]))))
+        rows, _ = locate(self.ids, owners)
+        order = np.argsort(rows.astype(np.min_scalar_type(len(self.ids))), kind="stable")
+        self.rows, self.dims, self.weights = rows[order], dims[order], flatten(table["weights"])[order]
 
     def bands(self) -> list[Postings]:
         return [Postings(self)]
@@ -100,8 +106,8 @@ class Postings:
         common = np.repeat(self.is_common, usage)
         np.add.at(self.matrix, (np.repeat(self.matrix_row, usage)[common], self.columns[common]), self.weights[common])
 
-    def grids(self, seeds: SparseVectors, floors: np.ndarray) -> Grids:
-        """Seed rows and their scores, as many rows at a time as keep the intermediate arrays small."""
+    def grids(self, seeds: SparseVectors, needed: np.ndarray | None = None) -> Grids:
+        """Seed rows and their scores, some rows at a time. Lengths rule out no seed here, since all are 1."""
         dims, shared = locate(self.dims, seeds.dims)
         rows, weights = seeds.rows[shared], seeds.weights[shared]
         cost = np.bincount(rows, self.rare_usage[dims], len(seeds.ids)) + self.width + len(self.matrix)
@@ -138,7 +144,7 @@ def best_matches(seed_table: pa.Table, bands: list, rule: Rule) -> pa.Table:
         found = [(rows, ids, scores)]
         columns, in_band = locate(band.ids, banned_ids)
         banned = banned_rows[in_band], columns
-        for chunk, grid in band.grids(seeds, floors):
+        for chunk, grid in band.grids(seeds, (floors - 1) / rule.scale):
             grid[:, len(band.ids) :] = -np.inf
             _strike_out(grid, chunk, *banned)
             found += [(chunk[r], band.ids[c], score) for r, c, score in _best_cells(grid, floors[chunk], rule)]
@@ -178,7 +184,7 @@ def _all_scores(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     candidates = Postings(SparseVectors(tile.filter(pc.field("is_candidate"))))
     scores = np.empty((len(seeds.ids), len(candidates.ids)))
     if scores.size:
-        for chunk, grid in candidates.grids(seeds, np.full(len(seeds.ids), NO_FLOOR)):
+        for chunk, grid in candidates.grids(seeds):
             scores[chunk] = grid[:, : len(candidates.ids)]
     yield seeds.ids, candidates.ids, scores
     if _is_mutual(tile):

@@ -6,7 +6,7 @@ pairs of ``seed_id`` and ``match_id`` that may not be listed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,17 @@ from pyspark.sql.types import ArrayType
 from reelwise.functions.numbers import bucket_of, score_key, total
 from reelwise.limits import Limits, task_count
 from reelwise.operators.arrays import group_evenly
-from reelwise.operators.joins import join_lookup
-from reelwise.operators.ranking import best_first, top_per_group
-from reelwise.operators.search.kernels import NO_FLOOR, Rule, best_matches, partial_products, read_vectors, search_tile
+from reelwise.operators.joins import join_lookup, measured
+from reelwise.operators.ranking import top_per_group
+from reelwise.operators.search.kernels import (
+    BOUND_MARGIN,
+    NO_FLOOR,
+    Rule,
+    best_matches,
+    partial_products,
+    read_vectors,
+    search_tile,
+)
 from reelwise.sources.scratch import materialize
 
 LARGEST_ID = 2**63 - 1
@@ -27,6 +35,7 @@ _LIST_SCHEMA = "seed_id bigint, pos int, match_id bigint, score double"
 _MATCH_SCHEMA = "seed_id bigint, match_id bigint, score double"
 
 Router = Callable[[DataFrame], DataFrame]
+Search = Callable[[DataFrame, DataFrame, Rule, DataFrame | None], DataFrame]
 
 
 def measure(vectors: DataFrame) -> tuple[int, int]:
@@ -34,9 +43,14 @@ def measure(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.agg(F.count("*"), total(F.array_size("weights") + 1)).first())
 
 
+def spread(seeds: DataFrame) -> DataFrame:
+    """Seeds spread over all cores. Partitioning by the bare id would reuse an earlier join's coalesced partitions."""
+    return seeds.repartition(task_count(seeds.sparkSession), F.xxhash64("id"))
+
+
 def keep_best(matches: DataFrame, rule: Rule) -> DataFrame:
     """Each seed's list, from matches that name no pair twice."""
-    ranked = top_per_group(matches, ["seed_id"], best_first("score", "match_id"), rule.k)
+    ranked = top_per_group(matches, ["seed_id"], [score_key("score", rule.scale).desc(), "match_id"], rule.k)
     return ranked.select("seed_id", "pos", "match_id", "score")
 
 
@@ -49,8 +63,7 @@ def merge_lists(found: DataFrame | None, matches: DataFrame, rule: Rule) -> Data
 
 def search_broadcast(seeds: DataFrame, candidates: DataFrame, rule: Rule, excluded: DataFrame | None) -> DataFrame:
     """Score all seeds against candidates that the caller has found small enough to broadcast."""
-    spark = seeds.sparkSession
-    shared = spark.sparkContext.broadcast(candidates.toArrow())
+    shared = seeds.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if excluded is not None:
         relevant = join_lookup(excluded, candidates.select(F.col("id").alias("match_id")), "match_id", "left_semi")
         seeds = seeds.join(_excluded_lists(relevant), "id", "left")
@@ -60,7 +73,38 @@ def search_broadcast(seeds: DataFrame, candidates: DataFrame, rule: Rule, exclud
         for batch in filter(len, batches):
             yield from best_matches(pa.Table.from_batches([batch]), bands, rule).to_batches()
 
-    return seeds.repartition(task_count(spark), "id").mapInArrow(search, _LIST_SCHEMA)
+    return spread(seeds).mapInArrow(search, _LIST_SCHEMA)
+
+
+def search_without_copies(
+    indexed: Search, seeds: DataFrame, candidates: DataFrame, rule: Rule, excluded: DataFrame | None
+) -> DataFrame:
+    """Search many candidates: by broadcast if they fit once needless copies are gone, else by the ``indexed`` search.
+
+    Among candidates with equal vectors the smallest ids win, so only the first few of each group can make a list.
+    The rare seeds that exclude too many of those few are searched against all candidates.
+    """
+
+    def search(some_seeds: DataFrame, among: DataFrame) -> DataFrame:
+        _, n_entries = measure(among)
+        fits = n_entries <= Limits.of(seeds.sparkSession).broadcast_entries
+        return (search_broadcast if fits else indexed)(some_seeds, among, rule, excluded)
+
+    vector = [name for name in candidates.columns if name != "id"]
+    spare = 0 if excluded is None else rule.k
+    depth = rule.k + 1 + spare
+    hashed = candidates.withColumn("group", F.xxhash64(*vector))
+    ranked = materialize(top_per_group(hashed, ["group", *vector], ["id"], depth))
+    kept = ranked.select(candidates.columns)
+    if excluded is None:
+        return search(seeds, kept)
+
+    groups = ranked.select(F.col("id").alias("match_id"), "group", "pos")
+    shortened = measured(groups.join(groups.where(F.col("pos") == depth).select("group"), "group", "left_semi"))
+    lost = join_lookup(excluded, shortened, "match_id").distinct().groupBy("seed_id", "group").count()
+    choosy = materialize(lost.where(F.col("count") > spare).select(F.col("seed_id").alias("id")).distinct())
+    lists = search(seeds.join(choosy, "id", "left_anti"), kept)
+    return lists if choosy.isEmpty() else lists.union(search(seeds.join(choosy, "id", "left_semi"), candidates))
 
 
 def as_tile_rows(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -70,12 +114,13 @@ def as_tile_rows(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     return both.withColumn("is_candidate", ~F.col("is_seed"))
 
 
-def search_tiles(rows: DataFrame, rule: Rule, *tile: str) -> DataFrame:
+def search_tiles(rows: DataFrame, rule: Rule, tile: Sequence[str], n_tiles: int = 0) -> DataFrame:
     """The best matches within each tile, for tiles known to fit a task."""
-    return group_evenly(rows, *tile).applyInArrow(lambda table: search_tile(table, rule), _MATCH_SCHEMA)
+    groups = group_evenly(rows, *tile, n_groups=n_tiles)
+    return groups.applyInArrow(lambda table: search_tile(table, rule), _MATCH_SCHEMA)
 
 
-def search_long_tiles(rows: DataFrame, rule: Rule, max_entries: int) -> DataFrame:
+def search_long_tiles(rows: DataFrame, rule: Rule, n_tiles: int, max_entries: int) -> DataFrame:
     """:func:`search_tiles` by the column ``tile``, for sparse vectors that may be too long for one task.
 
     ``max_entries`` bounds the entries in a tile. Tiles found to be oversized, such as those of a movie that most users
@@ -83,12 +128,12 @@ def search_long_tiles(rows: DataFrame, rule: Rule, max_entries: int) -> DataFram
     """
     limit = Limits.of(rows.sparkSession).tile_entries
     if max_entries <= limit:
-        return search_tiles(rows, rule, "tile")
+        return search_tiles(rows, rule, ["tile"], n_tiles)
     sizes = rows.groupBy("tile").agg(F.ceil(F.sum(F.array_size("weights")) / limit).alias("n_parts"))
     oversized = materialize(sizes.where(F.col("n_parts") > 1))
     if oversized.isEmpty():
-        return search_tiles(rows, rule, "tile")
-    whole = search_tiles(join_lookup(rows, oversized, "tile", "left_anti"), rule, "tile")
+        return search_tiles(rows, rule, ["tile"], n_tiles)
+    whole = search_tiles(join_lookup(rows, oversized, "tile", "left_anti"), rule, ["tile"], n_tiles)
     return whole.unionByName(_search_in_parts(join_lookup(rows, oversized, "tile"), rule))
 
 
@@ -118,14 +163,14 @@ def with_floors(seeds: DataFrame, found: DataFrame | None, rule: Rule) -> DataFr
     """Add ``floor`` and ``floor_id``: the score key and id of the last entry of the seed's list, once that is full."""
     if found is None:
         return seeds.withColumns({"floor": F.lit(NO_FLOOR), "floor_id": F.lit(LARGEST_ID)})
-    last = found.where(F.col("pos") == rule.k).select(F.col("seed_id").alias("id"), "score", "match_id")
-    floors = {"floor": F.nvl(score_key("score"), F.lit(NO_FLOOR)), "floor_id": F.nvl("match_id", F.lit(LARGEST_ID))}
-    return seeds.join(last, "id", "left").withColumns(floors).drop("score", "match_id")
+    last = found.where(F.col("pos") == rule.k).select("seed_id", score_key("score", rule.scale), "match_id")
+    floors = {"floor": F.nvl("floor", F.lit(NO_FLOOR)), "floor_id": F.nvl("floor_id", F.lit(LARGEST_ID))}
+    return seeds.join(last.toDF("id", *floors), "id", "left").withColumns(floors)
 
 
-def could_enter_list(best_score: Column, smallest_id: Column) -> Column:
+def could_enter_list(best_score: Column, smallest_id: Column, rule: Rule) -> Column:
     """Whether candidates with at most this score and at least this id could displace the seed's last entry."""
-    key = score_key(best_score * (1 + 1e-12))
+    key = score_key(best_score * BOUND_MARGIN, rule.scale)
     return (key > F.col("floor")) | ((key == F.col("floor")) & (smallest_id <= F.col("floor_id")))
 
 
@@ -139,7 +184,7 @@ def _visit_cells(seeds: DataFrame, members: DataFrame, rule: Rule, excluded: Dat
     if excluded is not None:
         visitors = visitors.join(_excluded_by_cell(excluded, seeds, visited), ["id", "cell"], "left")
     copies = visited.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    return search_tiles(as_tile_rows(visitors, copies).drop("n_lanes"), rule, "cell", "lane")
+    return search_tiles(as_tile_rows(visitors, copies).drop("n_lanes"), rule, ["cell", "lane"])
 
 
 def _excluded_by_cell(excluded: DataFrame, seeds: DataFrame, members: DataFrame) -> DataFrame:

@@ -18,11 +18,14 @@ MAX_LIST_LENGTH = 50
 ANSWER_SCHEMA = "request_id bigint, pos int, status int, movie_id bigint, title string, score double"
 
 
-def answer_requests(requests: DataFrame, model: FactorModel, catalogue: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, model: FactorModel, catalogue: DataFrame, unrounded: bool = False
+) -> DataFrame:
     """Answer each distinct request with its user's ``top_n`` best movies, rated or not, and their titles.
 
     A request without a user, or for a length outside 1 to 50, gets status 422; one for a user without a vector gets
     404. Either gives a single row at ``pos`` 0. A user is scored once, however often they ask.
+    ``unrounded`` is as in :func:`reelwise.operators.recommend.by_factors`.
     """
     top_n = F.coalesce("top_n", F.lit(recommend.LIST_LENGTH))
     requests = materialize(requests.select("request_id", "user_id", top_n.alias("top_n")).distinct())
@@ -30,7 +33,8 @@ def answer_requests(requests: DataFrame, model: FactorModel, catalogue: DataFram
     valid = requests.where(is_valid)
 
     longest = valid.groupBy("user_id").agg(F.max("top_n").alias("longest"))
-    lists = recommend.by_factors(model.for_users(valid), valid.agg(F.max("top_n")).first()[0] or 1)
+    k = valid.agg(F.max("top_n")).first()[0] or 1
+    lists = recommend.by_factors(model.for_users(valid), k, unrounded=unrounded)
     needed = lists.join(longest, "user_id").where(F.col("pos") <= F.col("longest")).drop("longest")
     entries = join_lookup(valid, materialize(attach_titles(needed, catalogue)), "user_id")
     unknown = join_lookup(valid, model.users.select(F.col("id").alias("user_id")), "user_id", "left_anti")

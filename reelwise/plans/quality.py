@@ -21,7 +21,7 @@ WITH {sql.VALID}, {sql.VECTORS} SELECT valid.*, {sql.PREDICTION} AS prediction F
 
 def stored_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of the stored model over all valid ratings that it can predict."""
-    return metrics.prediction_errors(predict_ratings_from_factors(spark, data_dir))
+    return metrics.prediction_errors(_predictions(spark, data_dir))
 
 
 STORED_MODEL_ERROR_SQL = f"WITH {sql.VALID}, {sql.VECTORS} SELECT {sql.ERRORS} FROM valid {sql.WITH_VECTORS}"
@@ -29,7 +29,7 @@ STORED_MODEL_ERROR_SQL = f"WITH {sql.VALID}, {sql.VECTORS} SELECT {sql.ERRORS} F
 
 def stored_model_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's errors per genre, to find where it predicts worst."""
-    return metrics.errors_by_genre(predict_ratings_from_factors(spark, data_dir), inputs.catalogue(spark, data_dir))
+    return metrics.errors_by_genre(_predictions(spark, data_dir), inputs.catalogue(spark, data_dir))
 
 
 STORED_MODEL_ERROR_BY_GENRE_SQL = f"""
@@ -100,3 +100,7 @@ SELECT movie_vector IS NOT NULL AS has_vector, n >= 50 AS is_popular, count(*) A
     sum(n)::BIGINT AS n_ratings, count(*) / (SELECT count(*) FROM catalogue) AS share
 FROM counts LEFT JOIN movie_vectors USING (movie_id) GROUP BY 1, 2
 """
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_model(spark, data_dir).predict(inputs.valid_ratings(spark, data_dir).drop("ts"))

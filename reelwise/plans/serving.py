@@ -109,7 +109,7 @@ def retrain_and_serve_requests(spark: SparkSession, data_dir: str, output_dir: s
         damaged = [artifact for artifact in health if artifact["n_rows"] and not artifact["ok"]]
         if damaged:
             raise RuntimeError(f"The release is damaged and was not served: {damaged}")
-        return write_table(answer_requests(requests, model, catalogue), release, "answers")
+        return write_table(answer_requests(requests, model, catalogue, unrounded=True), release, "answers")
 
 
 def _convert(spark: SparkSession, export_dir: str, output_dir: str, n_factors: int) -> FactorModel:

@@ -56,8 +56,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a JSON document under a hidden name and rename it, so that no reader sees half of it."""
+def write_json(spark: SparkSession, path: str, content: Any, replace: bool = False) -> None:
+    """Write a JSON document under a hidden name and rename it, so that no reader sees half of it.
+
+    An existing document is an error unless ``replace`` is set.
+    """
     system, location = resolve(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
@@ -67,5 +70,5 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
+    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)

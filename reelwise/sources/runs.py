@@ -53,18 +53,15 @@ class Run:
     def model_folder(self) -> str:
         return f"{self.folder}/model"
 
-    def log(self, name: str, **content) -> None:
-        """Write ``<name>.json`` to the run folder."""
-        self._write(self.folder, name, content)
+    def log(self, name: str, **content) -> dict:
+        """Write ``<name>.json`` to the run folder, and return the record as written."""
+        stamp = {"run_id": self.run_id, "started_at": self.started_at, "written_at": datetime.now(UTC).isoformat()}
+        files.write_json(self.spark, f"{self.folder}/{name}.json", stamp | content)
+        return stamp | content
 
     def publish(self, name: str, **content) -> None:
-        """Write ``<name>.json`` to the run folder and then to the deployed folder."""
-        self.log(name, **content)
-        self._write(f"{self.models_dir}/deployed", name, content)
-
-    def _write(self, folder: str, name: str, content: dict) -> None:
-        stamp = {"run_id": self.run_id, "started_at": self.started_at, "written_at": datetime.now(UTC).isoformat()}
-        files.write_json(self.spark, f"{folder}/{name}.json", stamp | content)
+        """Log a record and make it the deployed one. The record it replaces lives on in its own run's folder."""
+        files.write_json(self.spark, f"{self.models_dir}/deployed/{name}.json", self.log(name, **content), replace=True)
 
 
 def deployed_metrics(spark: SparkSession, models_dir: str) -> dict:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwise.sources.scratch import materialize, scratch_scope
@@ -57,6 +58,16 @@ class StreamJob:
         return replace(self, read=lambda: view(self.read()))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. For use with :func:`commit_batches`.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines them before the
+    shuffle. In a stream, the current time is that of the batch, and a replayed batch keeps its time.
+    """
+    arrivals = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return arrivals.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def append_to_files(stream: DataFrame, folder: str, *partition_by: str) -> StreamJob:
     """Append a stateless stream to Parquet files. The sink's own log makes that exactly-once."""
     spark, path = stream.sparkSession, f"{folder}/table"

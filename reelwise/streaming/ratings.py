@@ -14,7 +14,7 @@ from reelwise.operators.statistics import MIN_RATINGS
 from reelwise.sources.csv import parse_rating_lines
 from reelwise.sources.scratch import materialize
 from reelwise.sources.stored_table import StoredTable
-from reelwise.streaming.job import StreamJob, append_to_files, commit_batches
+from reelwise.streaming.job import StreamJob, append_to_files, commit_batches, first_arrivals
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
@@ -81,7 +81,7 @@ def track_popular_movies(ratings: DataFrame, folder: str, min_ratings: int = MIN
 
     Only a movie's earliest ``min_ratings`` times are stored, which is all that a late rating can displace.
     """
-    distinct = complete_ratings(ratings).select(*RATING_KEY).dropDuplicates().drop("user_id")
+    distinct = first_arrivals(complete_ratings(ratings).select(*RATING_KEY)).drop("user_id")
 
     def add_batch(batch: DataFrame, table: StoredTable) -> DataFrame:
         new = materialize(batch.groupBy("movie_id").agg(F.count("*").alias("n_ratings")))

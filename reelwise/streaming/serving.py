@@ -9,12 +9,12 @@ from reelwise.operators.content import TfIdf, feature_rows
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.serving import ANSWER_SCHEMA, answer_requests
 from reelwise.sources.csv import parse_movie_lines
-from reelwise.streaming.job import StreamJob, append_to_files, commit_batches
+from reelwise.streaming.job import StreamJob, append_to_files, commit_batches, first_arrivals
 
 
 def serve_requests(requests: DataFrame, model: FactorModel, catalogue: DataFrame, folder: str) -> StreamJob:
     """Append the answer to each request, once, however late or often that request is logged."""
-    first_seen = requests.select("request_id", "user_id", "top_n").dropDuplicates(["request_id"])
+    first_seen = first_arrivals(requests.select("request_id", "user_id", "top_n"))
     return commit_batches(
         first_seen, folder, step=lambda batch, _: answer_requests(batch, model, catalogue), schema=ANSWER_SCHEMA
     )

@@ -1,6 +1,7 @@
 """Fitted values are not fixed, so these tests check held-out accuracy and what must hold for any fit."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -120,6 +121,7 @@ def test_users_like_what_is_on_their_lists(spark, small_dir, history, tmp_path):
     lists = training.als_recommend_all_users(spark, small_dir, str(tmp_path)).collect()
     users, listed = {row.user_id for row in history}, {(row.user_id, row.movie_id) for row in lists}
     assert sorted(row[:2] for row in lists) == [(user, pos) for user in sorted(users) for pos in range(1, 11)]
+    assert all(above.score >= below.score for above, below in pairwise(sorted(lists)) if below.pos > 1)
     assert spark.read.parquet(f"{tmp_path}/recommendations.parquet").count() == len(users)
     given = [row.rating for row in history if (row.user_id, row.movie_id) in listed]
     assert np.mean(given) > np.mean([row.rating for row in history]) + 0.5

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from reelwise.functions.numbers import UNROUNDED_SCALE
 from reelwise.operators.search import approximate, tiles
 from reelwise.operators.search.dense import top_products
 from reelwise.operators.search.kernels import Rule, best_matches, read_vectors
@@ -100,10 +101,11 @@ def test_kernel_is_exact_across_length_bands():
     assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
 
 
-def test_scores_that_agree_at_six_decimals_tie():
+@pytest.mark.parametrize(("rule", "order"), [(Rule(3), [2, 3, 1]), (Rule(3, scale=UNROUNDED_SCALE), [3, 2, 1])])
+def test_scores_that_agree_at_six_decimals_tie_unless_unrounded(rule, order):
     candidates = pa.table({"id": [3, 2, 1], "weights": [[1.0000004], [1.0000001], [0.9999994]]})
-    found = best_matches(pa.table({"id": [9], "weights": [[1.0]]}), read_vectors(candidates).bands(), Rule(3))
-    assert found["match_id"].to_pylist() == [2, 3, 1]
+    found = best_matches(pa.table({"id": [9], "weights": [[1.0]]}), read_vectors(candidates).bands(), rule)
+    assert found["match_id"].to_pylist() == order
 
 
 def test_an_empty_list_length_is_refused():

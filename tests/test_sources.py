@@ -69,7 +69,7 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
 
 def test_json_is_replaced_whole(spark, tmp_path):
     for content in ({"title": "Zoé" * 500}, {"n": 1}):
-        files.write_json(spark, f"{tmp_path}/new/record.json", content)
+        files.write_json(spark, f"{tmp_path}/new/record.json", content, replace=True)
         assert files.read_json(spark, f"{tmp_path}/new/record.json") == content
     assert files.list_names(spark, f"{tmp_path}/new") == ["record.json"]
 
