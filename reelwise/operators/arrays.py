@@ -24,7 +24,7 @@ def group_evenly(rows: DataFrame, *numbers: str, n_groups: int = 0) -> GroupedDa
 
     If ``n_groups`` is known, each group gets a task of its own, which then has nothing to sort or spill.
     """
-    n_tasks = max(task_count(rows.sparkSession), min(n_groups, _MAX_TASKS))
+    n_tasks = min(n_groups, _MAX_TASKS) or task_count(rows.sparkSession)
     dealt = rows.withColumn("task", F.pmod(sum(map(F.col, numbers)), F.lit(n_tasks)).cast("int"))
     return dealt.repartitionById(n_tasks, "task").groupBy("task", *numbers)
 

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType
 
 from reelwise.functions.vectors import fixed_dot, is_complete
 from reelwise.operators.joins import join_lookup
+from reelwise.operators.ranking import with_overall
 from reelwise.settings import AlsParams
 
 # The names under which exports hold their ids and their vectors, in order of preference.
 ID_COLUMNS = ("userId", "movieId", "id", "userid", "movieid", "uid", "mid")
 VECTOR_COLUMNS = ("features", "factors", "vectors", "vector", "embedding", "embeddings")
 
-VECTOR_SCHEMA = "id bigint, features array<float>"
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -73,27 +72,26 @@ def artifact_health(
 
     A vector table is ``ok`` if it has rows, all are complete, and both tables agree on a single length.
     """
-    length, no_length = F.array_size("features"), F.lit(None).cast("int")
-    checks = [
-        ("user_factors", user_factors, ~is_complete("features"), length),
-        ("movie_factors", movie_factors, ~is_complete("features"), length),
-        ("movies", movies, F.isnull("movie_id"), no_length),
-    ]
-    nothing = spark.createDataFrame([], f"{VECTOR_SCHEMA}, movie_id bigint").limit(0)
-    users, films, catalogue = (
-        (nothing if table is None else table).agg(
+    nothing = spark.createDataFrame([], "features array<float>, movie_id bigint").limit(0)
+
+    def inspect(name: str, table: DataFrame | None, is_bad: Column, length: Column) -> DataFrame:
+        return (nothing if table is None else table).agg(
             F.lit(name).alias("artifact"),
             F.count("*").alias("n_rows"),
             F.count_if(is_bad).alias("n_bad"),
-            F.min(size).alias("min_length"),
-            F.max(size).alias("max_length"),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
         )
-        for name, table, is_bad, size in checks
+
+    vector_checks = ~is_complete("features"), F.array_size("features")
+    figures = (
+        inspect("user_factors", user_factors, *vector_checks)
+        .union(inspect("movie_factors", movie_factors, *vector_checks))
+        .union(inspect("movies", movies, F.isnull("movie_id"), F.lit(None).cast("int")))
     )
-    all_three = Window.partitionBy()
-    one_length = F.min("min_length").over(all_three).eqNullSafe(F.max("max_length").over(all_three))
-    ok = (F.col("n_rows") > 0) & (F.col("n_bad") == 0) & (one_length | (F.col("artifact") == "movies"))
-    return users.union(films).union(catalogue).withColumn("ok", ok)
+    figures = with_overall(figures, "one_length", F.min("min_length").eqNullSafe(F.max("max_length")))
+    ok = (F.col("n_rows") > 0) & (F.col("n_bad") == 0) & (F.col("one_length") | (F.col("artifact") == "movies"))
+    return figures.withColumn("ok", ok).drop("one_length")
 
 
 def _restrict(vectors: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

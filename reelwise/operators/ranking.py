@@ -36,14 +36,22 @@ def best_first(score: str, tie_breaker: str) -> Order:
     return [score_key(score).desc(), tie_breaker]
 
 
-def top_overall(frame: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first ``n`` rows, numbered from 1 in ``pos``. Only those ``n`` reach the window."""
-    return frame.orderBy(*order).limit(n).withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+def top_overall(frame: DataFrame, ascending: Order, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest values, numbered from 1 in ``pos``. Only those ``n`` are brought together."""
+    entry = F.struct(F.struct(*ascending), F.struct(*frame.columns).alias("row"))
+    chart = frame.orderBy(*ascending).limit(n).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    return chart.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).alias("pos"))
+
+
+def with_overall(summary: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate over all rows to each row. For summaries with a fixed handful of rows."""
+    together = summary.agg(F.collect_list(F.struct(*summary.columns)).alias("rows"), aggregate.alias(name))
+    return together.select(F.inline("rows"), name)
 
 
 def with_share(summary: DataFrame, count: str) -> DataFrame:
     """Add each row's ``share`` of the column's total. For summaries with a fixed handful of rows."""
-    return summary.withColumn("share", F.col(count) / F.sum(count).over(Window.partitionBy()))
+    return with_overall(summary, "share", F.sum(count)).withColumn("share", F.col(count) / F.col("share"))
 
 
 def cut_sorted(frame: DataFrame, order: Order, size: int, name: str) -> DataFrame:

@@ -105,14 +105,14 @@ def yearly_counts(ratings: DataFrame) -> DataFrame:
 
 def top_rated(stats: DataFrame, catalogue: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
     """The ``n`` catalogue movies in :func:`movie_stats` with the highest mean; more ratings win a tie."""
-    order = [score_key("avg_rating").desc(), F.desc("n_ratings"), "movie_id"]
+    order = [-score_key("avg_rating"), -F.col("n_ratings"), "movie_id"]
     chart = top_overall(stats.join(catalogue, "movie_id"), order, n)
     return chart.select("pos", "movie_id", "title", "avg_rating", "n_ratings")
 
 
 def most_rated(stats: DataFrame, catalogue: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
     """The ``n`` catalogue movies in :func:`movie_stats` with the most ratings."""
-    chart = top_overall(stats.join(catalogue, "movie_id"), [F.desc("n_ratings"), "movie_id"], n)
+    chart = top_overall(stats.join(catalogue, "movie_id"), [-F.col("n_ratings"), "movie_id"], n)
     return chart.select("pos", "movie_id", "title", "avg_rating", "n_ratings")
 
 

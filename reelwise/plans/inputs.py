@@ -12,16 +12,21 @@ from reelwise.sources.tables import read_table
 EXPORT_TIME = 1_688_169_600
 
 
+def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four columns of a rating. Any others would reach results, and change the draw of a split."""
+    return read_table(spark, data_dir, "ratings").select("user_id", "movie_id", "rating", "ts")
+
+
 def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.valid_ratings(read_table(spark, data_dir, "ratings"))
+    return cleaning.valid_ratings(ratings(spark, data_dir))
 
 
 def complete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.complete_ratings(read_table(spark, data_dir, "ratings"))
+    return cleaning.complete_ratings(ratings(spark, data_dir))
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_ratings(read_table(spark, data_dir, "ratings"))
+    return cleaning.clean_ratings(ratings(spark, data_dir))
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

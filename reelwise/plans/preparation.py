@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def ratings_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings each validation rule drops, and how many users that touches."""
-    return cleaning.rejection_report(read_table(spark, data_dir, "ratings"))
+    return cleaning.rejection_report(inputs.ratings(spark, data_dir))
 
 
 RATINGS_REJECTION_REPORT_SQL = """
@@ -104,7 +104,7 @@ def rating_split_sizes(spark: SparkSession, data_dir: str, settings: Settings =
 def merge_rating_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert delivered lines into a stored table of each user's current rating of each movie. Safe to rerun."""
     table = merge.current_ratings_table(spark, output_dir or new_folder(spark, "current-ratings"))
-    merge.start_ratings(table, read_table(spark, data_dir, "ratings"))
+    merge.start_ratings(table, inputs.ratings(spark, data_dir))
     merge.merge_ratings(table, parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
     return table.read()
 

@@ -17,8 +17,8 @@ from reelwise.jobs.explore import explore
 from reelwise.jobs.load import load
 from reelwise.jobs.train import train
 from reelwise.operators.content import feature_rows
-from reelwise.operators.splits import SPLITS
-from reelwise.plans import exploration, features, inputs, serving, sql, study, training
+from reelwise.operators.splits import SPLITS, split_sizes
+from reelwise.plans import exploration, features, inputs, preparation, serving, sql, study, training
 from reelwise.settings import Settings
 from reelwise.sources.csv import MOVIE_FIELDS, RATING_FIELDS
 from reelwise.sources.tables import read_table
@@ -56,6 +56,7 @@ def test_load_delivers_three_disjoint_sets(spark, small_dir, csv_dir, tmp_path):
     valid = rows_of(inputs.valid_ratings(spark, small_dir))
     assert_same_rows(sum(sets, []), valid)
     assert tuple(sizes) == (len(valid), inputs.titles(spark, small_dir).count(), *map(len, sets))
+    assert split_sizes(preparation.split_ratings_one_pass(spark, str(tmp_path))).first()[1:] == sizes[2:]
 
 
 def test_imported_ratings_are_the_valid_ones(spark, small_dir, csv_dir, tmp_path):

@@ -67,6 +67,13 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         scratch.shared_folder(session)
 
 
+def test_a_local_session_may_leave_the_checkpoint_folder_out():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder] and Path(folder).is_dir()
+
+
 def test_json_is_replaced_whole(spark, tmp_path):
     for content in ({"title": "Zoé" * 500}, {"n": 1}):
         files.write_json(spark, f"{tmp_path}/new/record.json", content, replace=True)
