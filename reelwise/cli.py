@@ -62,6 +62,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
         kind = {"required": default is not None}
     elif isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction, "help": f"default: {default}"}
+    elif default == ():
+        kind = {"type": int, "nargs": "+", "metavar": "ID", "help": "default: all"}
     elif isinstance(default, tuple):
         kind = {"type": type(default[0]), "nargs": "+", "help": f"default: {' '.join(map(str, default))}"}
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,16 @@ def join_lookup(
     return spread.join(copied, [key, "_lane"], how).drop("_lane")
 
 
+def join_both_skewed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of two tables that may each have hot keys. The hot keys of ``right`` are joined the other way."""
+    hot = hot_keys(right, key)
+    if not hot:
+        return join_lookup(left, right, key)
+    is_hot = F.col(key).isin(hot)
+    reversed_part = join_lookup(right.where(is_hot), measured(left.where(is_hot)), key)
+    return join_lookup(left, right.where(~is_hot), key).unionByName(reversed_part)
+
+
 def hot_keys(frame: DataFrame, key: str) -> list:
     """The most frequent non-null keys that a sample shows to have too many rows for one task."""
     threshold = Limits.of(frame.sparkSession).hot_key_rows
@@ -60,19 +70,20 @@ def hot_keys(frame: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.take(_MAX_HOT_KEYS)]
 
 
-def filter_keys(frame: DataFrame, key: str, wanted: DataFrame | Iterable[int]) -> DataFrame:
+def filter_keys(frame: DataFrame, key: str, wanted: DataFrame | Collection[int]) -> DataFrame:
     """The rows whose ``key`` is among the wanted ones, given as a list of ids or a table with that column."""
     if isinstance(wanted, DataFrame):
         return join_lookup(frame, measured(wanted.select(key).distinct()), key, "left_semi").select(frame.columns)
     return frame.where(F.col(key).isin(list(wanted)))
 
 
-def require_known(wanted: DataFrame, known: DataFrame, key: str) -> None:
-    """Raise ``KeyError`` if a wanted id is unknown. Searches leave such ids out; call this first to be strict."""
-    unknown = wanted.select(key).distinct().join(known.select(key).distinct(), key, "left_anti")
-    examples = [row[key] for row in unknown.orderBy(key).take(10)]
-    if examples:
-        raise KeyError(f"Unknown {key}, for example {examples}")
+def require_keys(frame: DataFrame, key: str, wanted: Collection[int], what: str) -> DataFrame:
+    """The rows of a few wanted ids. Raises ``LookupError``, which names ``what`` they lack, if any has no row."""
+    rows = filter_keys(frame, key, wanted)
+    unknown = set(wanted) - {row[key] for row in rows.select(key).distinct().collect()}
+    if unknown:
+        raise LookupError(f"No {what} for {key} {', '.join(map(str, sorted(unknown)))}")
+    return rows
 
 
 def join_catalogue(frame: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numbers import UNROUNDED_SCALE, score_key
 from reelwise.operators.content import smoothed_idf
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.joins import join_lookup
+from reelwise.operators.joins import join_both_skewed, join_lookup
 from reelwise.operators.metrics import PAIR, liked_pairs
 from reelwise.operators.ranking import best_first, top_per_group
 from reelwise.operators.search.approximate import QUALITY, approximate_products
@@ -88,7 +88,7 @@ def hybrid(model: FactorModel, favorites: DataFrame, features: DataFrame, k: int
 def by_user_neighbors(matrix: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Unseen movies, scored by the sum of similarity times rating over the ``n_neighbors`` who rated them."""
     neighbors = materialize(nearest_users(matrix, positive_only=True).drop("pos"))
-    votes = join_lookup(matrix.withColumnRenamed("user_id", "neighbor_id"), neighbors, "neighbor_id")
+    votes = join_both_skewed(matrix.withColumnRenamed("user_id", "neighbor_id"), neighbors, "neighbor_id")
     scored = votes.groupBy(PAIR).agg(
         F.sum(F.col("similarity") * F.col("avg_rating")).alias("score"), F.count("*").cast("int").alias("n_neighbors")
     )

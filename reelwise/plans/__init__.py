@@ -1,6 +1,9 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that also write files take an
-optional ``output_dir``; without it they write to a new scratch folder. Where SQL can state a query's result, that
-statement stands next to it as a ``*_SQL`` constant in DuckDB's dialect, and the tests compare the two.
+optional ``output_dir``; without it they write to a new scratch folder. Those that take a ``models_dir`` use the model
+deployed there in place of the data folder's vector tables.
+
+Where SQL can state a query's result with default arguments, that statement stands next to it as a ``*_SQL`` constant
+in DuckDB's dialect, and the tests compare the two.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import distribution, statistics
 from reelwise.operators.joins import attach_titles
+from reelwise.operators.statistics import CHART_LENGTH, MIN_RATINGS
 from reelwise.plans import inputs, sql
 from reelwise.sources.tables import read_table
 
@@ -43,17 +44,20 @@ def approx_yearly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.estimated_yearly_profile(inputs.valid_ratings(spark, data_dir))
 
 
-def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_rating_stats(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Count and mean of the clean ratings of every movie that has at least 50."""
-    return statistics.movie_stats(inputs.clean_ratings(spark, data_dir))
+    return statistics.movie_stats(inputs.clean_ratings(spark, data_dir), min_ratings)
 
 
 MOVIE_RATING_STATS_SQL = f"WITH {_MOVIE_STATS} SELECT * FROM stats WHERE n_ratings >= 50"
 
 
-def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_movies(
+    spark: SparkSession, data_dir: str, top_n: int = CHART_LENGTH, min_ratings: int = MIN_RATINGS
+) -> DataFrame:
     """The 20 catalogue movies with the highest mean rating, among those with at least 50 ratings."""
-    return statistics.top_rated(movie_rating_stats(spark, data_dir), inputs.catalogue(spark, data_dir))
+    stats = movie_rating_stats(spark, data_dir, min_ratings)
+    return statistics.top_rated(stats, inputs.catalogue(spark, data_dir), top_n)
 
 
 TOP_RATED_MOVIES_SQL = f"""
@@ -64,10 +68,10 @@ FROM stats JOIN catalogue USING (movie_id) WHERE n_ratings >= 50 QUALIFY pos <=
 """
 
 
-def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_rated_movies(spark: SparkSession, data_dir: str, top_n: int = CHART_LENGTH) -> DataFrame:
     """The 20 catalogue movies with the most clean ratings."""
     stats = statistics.movie_stats(inputs.clean_ratings(spark, data_dir), min_ratings=1)
-    return statistics.most_rated(stats, inputs.catalogue(spark, data_dir)).drop("avg_rating")
+    return statistics.most_rated(stats, inputs.catalogue(spark, data_dir), top_n).drop("avg_rating")
 
 
 MOST_RATED_MOVIES_SQL = f"""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import cleaning, content
+from reelwise.operators.factors import FactorModel
+from reelwise.sources.models import load_model
+from reelwise.sources.runs import load_deployed_model
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import read_table
 
@@ -38,6 +41,11 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.titled_movies(read_table(spark, data_dir, "movies"))
 
 
+def model(spark: SparkSession, data_dir: str, models_dir: str | None) -> FactorModel:
+    """The model deployed in ``models_dir`` if that is given, else the vector tables of the data folder."""
+    return load_deployed_model(spark, models_dir) if models_dir else load_model(spark, data_dir)
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return content.stop_word_list(read_table(spark, data_dir, "stop_words"))
 

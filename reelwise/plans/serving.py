@@ -14,7 +14,7 @@ from reelwise.plans import inputs, sql
 from reelwise.settings import AlsParams
 from reelwise.sources import files
 from reelwise.sources.models import MOVIE_FACTORS, USER_FACTORS, load_model, save_model
-from reelwise.sources.runs import load_deployed_model
+from reelwise.sources.runs import deployed_model_folder
 from reelwise.sources.scratch import new_folder, scratch_scope
 from reelwise.sources.tables import read_table, read_table_if_present, write_table
 
@@ -48,10 +48,11 @@ SELECT 'movie', movie_id, movie_vector::FLOAT[] FROM movie_vectors
 """
 
 
-def check_serving_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_serving_artifacts(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Whether both vector tables and the catalogue are present, complete and of matching shape."""
-    tables = (read_table_if_present(spark, data_dir, name) for name in (USER_FACTORS, MOVIE_FACTORS, "movies"))
-    return artifact_health(spark, *tables)
+    folder = deployed_model_folder(spark, models_dir) if models_dir else data_dir
+    vectors = (read_table_if_present(spark, folder, name) if folder else None for name in (USER_FACTORS, MOVIE_FACTORS))
+    return artifact_health(spark, *vectors, read_table_if_present(spark, data_dir, "movies"))
 
 
 _VECTOR_HEALTH = """count(*) AS n_rows,
@@ -71,11 +72,8 @@ SELECT *, n_rows > 0 AND n_bad = 0 AND (artifact = 'movies' OR (SELECT count(n)
 def serve_recommendation_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Validate and answer every request, and write the answers.
-
-    The vectors are those in the data folder or, if ``models_dir`` is given, those of the model deployed there.
-    """
-    model = load_deployed_model(spark, models_dir) if models_dir else load_model(spark, data_dir)
+    """Validate every request, answer it with titled movies from the stored vectors, and write the answers."""
+    model = inputs.model(spark, data_dir, models_dir)
     answers = answer_requests(read_table(spark, data_dir, "rec_requests"), model, inputs.titles(spark, data_dir))
     return write_table(answers, output_dir or new_folder(spark, "answers"), "answers")
 

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators.content import TfIdf
 from reelwise.plans import inputs, sql
 from reelwise.plans.serving import SERVE_RECOMMENDATION_REQUESTS_SQL
-from reelwise.sources.models import load_model
-from reelwise.sources.runs import load_deployed_model
 from reelwise.sources.scratch import new_folder
 from reelwise.sources.tables import stream_table
 from reelwise.streaming import ratings, serving
@@ -87,10 +85,12 @@ FROM clean GROUP BY movie_id HAVING n_ratings >= 50
 """
 
 
-def stream_model_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_model_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Watch the stored model's daily error and cold-start count on delivered ratings."""
-    lines = stream_table(spark, data_dir, "rating_lines")
-    return ratings.track_model_error(lines, load_model(spark, data_dir), _folder(spark, output_dir)).catch_up()
+    lines, model = stream_table(spark, data_dir, "rating_lines"), inputs.model(spark, data_dir, models_dir)
+    return ratings.track_model_error(lines, model, _folder(spark, output_dir)).catch_up()
 
 
 STREAM_MODEL_ERROR_SQL = f"""
@@ -103,11 +103,8 @@ FROM valid_lines {sql.WITH_VECTORS} WHERE ts BETWEEN 0 AND 253402300799 GROUP BY
 def stream_serve_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Answer requests as they arrive, each exactly once.
-
-    The vectors are those in the data folder or, if ``models_dir`` is given, those of the model deployed there.
-    """
-    model = load_deployed_model(spark, models_dir) if models_dir else load_model(spark, data_dir)
+    """Answer requests from the stored vectors as they arrive, each exactly once."""
+    model = inputs.model(spark, data_dir, models_dir)
     requests, titles = stream_table(spark, data_dir, "rec_requests"), inputs.titles(spark, data_dir)
     return serving.serve_requests(requests, model, titles, _folder(spark, output_dir)).catch_up()
 

@@ -23,6 +23,7 @@ from reelwise.settings import Settings
 from reelwise.sources import files
 from reelwise.sources.models import load_model
 
+_DEPLOYED_METRICS = "deployed/metrics.json"
 _ARCHIVE_SCHEMA = """
     run_id string, trial int, n_factors int, reg_param double, max_iter int, rmse_val double, mae_val double
 """
@@ -66,14 +67,25 @@ class Run:
 
 def deployed_metrics(spark: SparkSession, models_dir: str) -> dict:
     """The record of the deployed model. Raises ``FileNotFoundError`` if nothing has been trained."""
-    path = files.require(spark, f"{models_dir}/deployed/metrics.json", "stored parameters (train a model first)")
+    path = files.require(spark, f"{models_dir}/{_DEPLOYED_METRICS}", "stored parameters (train a model first)")
     return files.read_json(spark, path)
 
 
+def deployed_model_folder(spark: SparkSession, models_dir: str) -> str | None:
+    """The folder with the deployed model's tables, or None if nothing is deployed."""
+    if not files.exists(spark, f"{models_dir}/{_DEPLOYED_METRICS}"):
+        return None
+    return _model_folder(spark, models_dir, deployed_metrics(spark, models_dir))
+
+
 def load_deployed_model(spark: SparkSession, models_dir: str) -> FactorModel:
+    """The deployed model's vectors. Raises ``FileNotFoundError`` if nothing has been trained."""
     metrics = deployed_metrics(spark, models_dir)
-    run = Run(spark, models_dir, metrics["run_id"], metrics["started_at"])
-    return load_model(spark, run.model_folder, metrics["best_params"]["n_factors"])
+    return load_model(spark, _model_folder(spark, models_dir, metrics), metrics["best_params"]["n_factors"])
+
+
+def _model_folder(spark: SparkSession, models_dir: str, metrics: dict) -> str:
+    return Run(spark, models_dir, metrics["run_id"], metrics["started_at"]).model_folder
 
 
 def archive_trials(trials: DataFrame, folder: str) -> None:

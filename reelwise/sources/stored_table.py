@@ -93,6 +93,8 @@ class StoredTable:
             self._write(self.read(), _SNAPSHOT)
 
     def _latest_rows(self, commits: Sequence[str]) -> DataFrame:
+        if len(commits) == 1:
+            return self._scan(commits)
         numbered = (self._scan([commit]).withColumn("_commit", F.lit(n)) for n, commit in enumerate(commits))
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
         return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").select(self.columns)

@@ -111,6 +111,12 @@ def test_evaluation_reproduces_the_training_run(spark, csv_dir, trained):
     assert read_json(models_dir / "runs" / logged["run_id"] / "evaluation.json")["rmse_test"] == result.rmse_test
 
 
+def test_health_check_follows_the_deployment(spark, small_dir, trained, tmp_path):
+    for models_dir, expected in ((trained[0], True), (tmp_path, False)):
+        health = serving.check_serving_artifacts(spark, small_dir, str(models_dir))
+        assert [row.ok for row in health.where("artifact <> 'movies'").collect()] == [expected, expected]
+
+
 def test_evaluation_needs_a_trained_model(spark, csv_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="train a model first"):
         evaluate(spark, csv_dir, str(tmp_path))
@@ -166,10 +172,11 @@ def test_command_line_shows_or_saves_a_query(spark, small_dir, tmp_path, capsys)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), small_dir, exploration.RATING_HISTOGRAM_SQL)
 
 
-def test_command_line_explains_bad_input(spark, csv_dir, tmp_path, capsys):
+def test_command_line_explains_bad_input(spark, small_dir, csv_dir, tmp_path, capsys):
     for arguments, message in [
         (["load", csv_dir, "--output-dir", str(tmp_path), "--train-share", "0.9"], "nothing for test"),
         (["top_rated_movies", str(tmp_path)], "Missing table 'ratings'"),
+        (["recommend_from_factors", small_dir, "--user-ids", "-5"], "No user vector for id -5"),
         (["train", csv_dir], "--models-dir"),
     ]:
         with pytest.raises(SystemExit) as stop:

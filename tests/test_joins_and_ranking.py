@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import filter_keys, hot_keys, join_lookup, require_known
+from reelwise.operators.joins import filter_keys, hot_keys, join_both_skewed, join_lookup, require_keys
 from reelwise.operators.ranking import cut_sorted, top_per_group
 from tests.support import assert_same_rows, rows_of
 
@@ -31,10 +31,15 @@ def test_filter_keys_by_list_or_table(spark, facts):
     assert filter_keys(facts, "key", [13, 15]).count() == filter_keys(facts, "key", wanted).count() == 10
 
 
-def test_unknown_ids_can_be_an_error(spark, facts):
-    require_known(spark.range(1).toDF("key"), facts, "key")
-    with pytest.raises(KeyError, match=r"\[2\]"):
-        require_known(spark.range(3).toDF("key"), facts, "key")
+def test_unknown_ids_can_be_an_error(facts):
+    assert require_keys(facts, "key", [13], "fact").count() == 5
+    with pytest.raises(LookupError, match="No fact for key 2, 4"):
+        require_keys(facts, "key", [4, 13, 2], "fact")
+
+
+def test_both_sides_of_a_join_may_have_hot_keys(spark, facts, no_broadcast):
+    other = spark.range(400).select(F.when(F.col("id") < 100, F.col("id")).otherwise(13).alias("key"), "id")
+    assert_same_rows(rows_of(join_both_skewed(facts, other, "key")), rows_of(facts.join(other, "key")))
 
 
 def test_top_per_group_limits_before_the_shuffle(facts, capsys):

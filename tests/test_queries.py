@@ -64,6 +64,20 @@ def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name, n_rows):
     assert len(QUERIES[name](spark, empty_dir).collect()) == n_rows
 
 
+@pytest.mark.parametrize(
+    ("name", "arguments", "condition"),
+    [
+        ("recommend_from_factors", {"user_ids": (1, 2), "top_n": 3}, "user_id IN (1, 2) AND pos <= 3"),
+        ("favorite_recommendations", {"user_ids": (1, 502)}, "user_id IN (1, 502)"),
+        ("similar_movies_by_content", {"movie_ids": (1, 70), "top_n": 3}, "seed_id IN (1, 70) AND pos <= 3"),
+        ("similar_movies_by_ratings", {"movie_ids": (1, 802), "top_n": 3}, "seed_id IN (1, 802) AND pos <= 3"),
+    ],
+)
+def test_named_ids_get_their_part_of_the_full_result(spark, odd_dir, name, arguments, condition):
+    result = QUERIES[name](spark, odd_dir, **arguments)
+    assert_matches_sql(result, odd_dir, f"FROM ({STATEMENTS[name]}) WHERE {condition}")
+
+
 def test_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="user_factors"):
         QUERIES["serve_recommendation_requests"](spark, str(tmp_path))
