@@ -3,30 +3,46 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelwise.limits import task_count
-
 # Tasks receive this module's code with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_TASKS = 20_000
+_MAX_TASKS = 100_000
+
+
+def deal(rows: DataFrame, number: Column, n_tasks: int) -> DataFrame:
+    """Deal numbered blocks out to tasks in turn, adding ``task``. Hashing a few large blocks would clump them."""
+    n_tasks = min(n_tasks, _MAX_TASKS)
+    return rows.withColumn("task", F.pmod(number, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+
+
+def group_evenly(rows: DataFrame, numbers: Sequence[str], n_tasks: int) -> GroupedData:
+    """Group by block numbers, with the blocks dealt out evenly."""
+    return deal(rows, sum(map(F.col, numbers)), n_tasks).groupBy("task", *numbers)
+
 
+def runs_of(batches: Iterator[pa.RecordBatch], *numbers: str) -> Iterator[pa.Table]:
+    """The runs of rows that agree in the given columns, one run at a time."""
 
-def group_evenly(rows: DataFrame, *numbers: str, n_groups: int = 0) -> GroupedData:
-    """Group by block numbers and deal the blocks out to tasks in turn. Hashing a few large blocks would clump them.
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([flatten(batch[name]) for name in numbers])
+            changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes, len(batch)]):
+                yield keys[start].tolist(), batch[start:stop]
 
-    If ``n_groups`` is known, each group gets a task of its own, which then has nothing to sort or spill.
-    """
-    n_tasks = min(n_groups, _MAX_TASKS) or task_count(rows.sparkSession)
-    dealt = rows.withColumn("task", F.pmod(sum(map(F.col, numbers)), F.lit(n_tasks)).cast("int"))
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", *numbers)
+    for _, run in groupby(pieces(), key=itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in run])
 
 
 def flatten(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

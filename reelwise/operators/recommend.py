@@ -40,7 +40,7 @@ def by_factors(
     return top_products(_searchable(model.users), _searchable(model.movies), rule, _barred(seen)).toDF(*_LIST_COLUMNS)
 
 
-def roughly_by_factors(model: FactorModel, k: int = LIST_LENGTH, quality: float = QUALITY) -> DataFrame:
+def approx_by_factors(model: FactorModel, k: int = LIST_LENGTH, quality: float = QUALITY) -> DataFrame:
     """Lists that hold about ``quality`` of the entries of :func:`by_factors`, or more, with true scores."""
     lists = approximate_products(_searchable(model.users), _searchable(model.movies), Rule(k), quality)
     return lists.toDF(*_LIST_COLUMNS)

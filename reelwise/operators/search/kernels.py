@@ -5,14 +5,16 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from reelwise.functions.numbers import SCORE_SCALE
-from reelwise.operators.arrays import as_matrix, flatten, list_sizes, locate
+from reelwise.operators.arrays import as_matrix, flatten, list_sizes, locate, runs_of
 
 # Tasks receive this module's code with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_FLOOR = -sys.float_info.max
 # Upper bounds on scores are widened by this factor, so that floating-point error cannot make one too tight.
 BOUND_MARGIN = 1 + 1e-12
+# Entries of weight 0 in this dimension make vectors meet that share nothing. They change no score.
+ROLL_CALL_DIM = 0
 
 _RUN = 64
 _GRID_CELLS = 1 << 20
@@ -159,47 +163,59 @@ def search_tile(tile: pa.Table, rule: Rule) -> pa.Table:
     In a tile marked ``is_mutual`` the candidates also get their best seeds, from the same products.
     """
     if _is_mutual(tile):
-        return pa.concat_tables(_best_of(*direction, rule) for direction in _all_scores(tile))
+        scores = _all_scores(tile)
+        return pa.concat_tables([_best_of(scores, rule), _best_of(scores.T, rule)])
     candidates = tile.filter(pc.field("is_candidate"))
     bands = read_vectors(candidates).bands() if candidates.num_rows else []
     return best_matches(tile.filter(pc.field("is_seed")), bands, rule).drop_columns("pos")
 
 
-def partial_products(part: pa.Table) -> pa.Table:
-    """The scores within some of a tile's dimensions, to be added to those of its other parts."""
-    pairs = pa.concat_tables(
-        _match_table(np.repeat(seed_ids, len(match_ids)), np.tile(match_ids, len(seed_ids)), scores.ravel())
-        for seed_ids, match_ids, scores in _all_scores(part)
-    )
-    return pairs.append_column("tile", pa.repeat(part["tile"][0], pairs.num_rows))
+def partial_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The scores within this task's slices of each tile, to be added to those of other tasks.
+
+    Rows come sorted by ``tile`` and ``slice``. One slice is held at a time, and a pair is emitted once per task.
+    """
+    for tile, slices in groupby(runs_of(batches, "tile", "slice"), key=lambda rows: rows["tile"][0]):
+        sums, keep_zeros = None, False
+        for rows in slices:
+            sums = _all_scores(rows) if sums is None else sums.add(_all_scores(rows), fill_value=0).fillna(0)
+            keep_zeros |= ROLL_CALL_DIM in flatten(rows["dims"])
+        for scores in (sums, sums.T) if _is_mutual(rows) else (sums,):
+            for seed_ids, grid in _row_chunks(scores):
+                seeds, matches = np.nonzero((grid != 0) | keep_zeros)
+                pairs = _match_table(seed_ids[seeds], scores.columns.to_numpy()[matches], grid[seeds, matches])
+                yield from pairs.append_column("tile", pa.repeat(tile, pairs.num_rows)).to_batches()
 
 
 def _is_mutual(tile: pa.Table) -> bool:
     return "is_mutual" in tile.column_names and tile["is_mutual"][0].as_py()
 
 
-def _all_scores(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Seed ids, candidate ids and the matrix of their scores, for each direction of a sparse tile."""
+def _all_scores(tile: pa.Table) -> pd.DataFrame:
+    """The scores of a sparse tile, with seed ids as the index and candidate ids as the columns."""
     seeds = SparseVectors(tile.filter(pc.field("is_seed")))
     candidates = Postings(SparseVectors(tile.filter(pc.field("is_candidate"))))
     scores = np.empty((len(seeds.ids), len(candidates.ids)))
     if scores.size:
         for chunk, grid in candidates.grids(seeds):
             scores[chunk] = grid[:, : len(candidates.ids)]
-    yield seeds.ids, candidates.ids, scores
-    if _is_mutual(tile):
-        yield candidates.ids, seeds.ids, scores.T
+    return pd.DataFrame(scores, seeds.ids, candidates.ids, copy=False)
+
+
+def _row_chunks(scores: pd.DataFrame) -> Grids:
+    step = max(1, _GRID_CELLS // (scores.shape[1] + 1))
+    for start in range(0, len(scores) if scores.size else 0, step):
+        yield scores.index.to_numpy()[start : start + step], scores.to_numpy()[start : start + step]
 
 
-def _best_of(seed_ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray, rule: Rule) -> pa.Table:
-    width = _padded(max(1, len(match_ids)))
-    step = max(1, _GRID_CELLS // width)
-    found = [(seed_ids[:0], match_ids[:0], np.empty(0))]
-    for start in range(0, len(seed_ids), step):
-        grid = np.full((min(step, len(seed_ids) - start), width), -np.inf)
-        grid[:, : len(match_ids)] = scores[start : start + step]
+def _best_of(scores: pd.DataFrame, rule: Rule) -> pa.Table:
+    match_ids = scores.columns.to_numpy()
+    found = [(match_ids[:0], match_ids[:0], np.empty(0))]
+    for seed_ids, chunk in _row_chunks(scores):
+        grid = np.full((len(chunk), _padded(len(match_ids))), -np.inf)
+        grid[:, : len(match_ids)] = chunk
         cells = _best_cells(grid, np.full(len(grid), NO_FLOOR), rule)
-        found += [(seed_ids[start + rows], match_ids[columns], best) for rows, columns, best in cells]
+        found += [(seed_ids[rows], match_ids[columns], best) for rows, columns, best in cells]
     return _match_table(*map(np.concatenate, zip(*found)))
 
 

@@ -6,6 +6,7 @@ pairs of ``seed_id`` and ``match_id`` that may not be listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,15 +16,15 @@ from pyspark.sql.types import ArrayType
 
 from reelwise.functions.numbers import bucket_of, score_key, total
 from reelwise.limits import Limits, task_count
-from reelwise.operators.arrays import group_evenly
+from reelwise.operators.arrays import deal, group_evenly
 from reelwise.operators.joins import join_lookup, measured
-from reelwise.operators.ranking import top_per_group
+from reelwise.operators.ranking import cut_sorted, top_per_group
 from reelwise.operators.search.kernels import (
     BOUND_MARGIN,
     NO_FLOOR,
     Rule,
     best_matches,
-    partial_products,
+    partial_scores,
     read_vectors,
     search_tile,
 )
@@ -31,6 +32,7 @@ from reelwise.sources.scratch import materialize
 
 LARGEST_ID = 2**63 - 1
 
+_ENTRIES_PER_TASK = 4_000_000
 _LIST_SCHEMA = "seed_id bigint, pos int, match_id bigint, score double"
 _MATCH_SCHEMA = "seed_id bigint, match_id bigint, score double"
 
@@ -114,27 +116,27 @@ def as_tile_rows(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     return both.withColumn("is_candidate", ~F.col("is_seed"))
 
 
-def search_tiles(rows: DataFrame, rule: Rule, tile: Sequence[str], n_tiles: int = 0) -> DataFrame:
+def search_tiles(rows: DataFrame, rule: Rule, tile: Sequence[str], n_tasks: int) -> DataFrame:
     """The best matches within each tile, for tiles known to fit a task."""
-    groups = group_evenly(rows, *tile, n_groups=n_tiles)
-    return groups.applyInArrow(lambda table: search_tile(table, rule), _MATCH_SCHEMA)
+    return group_evenly(rows, tile, n_tasks).applyInArrow(lambda table: search_tile(table, rule), _MATCH_SCHEMA)
 
 
-def search_long_tiles(rows: DataFrame, rule: Rule, n_tiles: int, max_entries: int) -> DataFrame:
+def search_long_tiles(rows: DataFrame, rule: Rule, n_entries: int, n_copies: int) -> DataFrame:
     """:func:`search_tiles` by the column ``tile``, for sparse vectors that may be too long for one task.
 
-    ``max_entries`` bounds the entries in a tile. Tiles found to be oversized, such as those of a movie that most users
-    rated, are split by dimension, and Spark adds up the scores of their parts.
+    The rows hold up to ``n_copies`` of each of ``n_entries``. Tiles found to be oversized, such as those of a movie
+    that most users rated, are sliced by dimension, and the scores of the slices are added up.
     """
-    limit = Limits.of(rows.sparkSession).tile_entries
-    if max_entries <= limit:
-        return search_tiles(rows, rule, ["tile"], n_tiles)
-    sizes = rows.groupBy("tile").agg(F.ceil(F.sum(F.array_size("weights")) / limit).alias("n_parts"))
-    oversized = materialize(sizes.where(F.col("n_parts") > 1))
+    limit, per_wave = Limits.of(rows.sparkSession).tile_entries, task_count(rows.sparkSession)
+    n_tasks = per_wave * (n_entries * n_copies // (_ENTRIES_PER_TASK * per_wave) + 1)
+    if n_entries <= limit:
+        return search_tiles(rows, rule, ["tile"], n_tasks)
+    sizes = rows.groupBy("tile").agg(F.ceil(F.sum(F.array_size("weights")) / limit).alias("n_slices"))
+    oversized = materialize(sizes.where(F.col("n_slices") > 1))
     if oversized.isEmpty():
-        return search_tiles(rows, rule, ["tile"], n_tiles)
-    whole = search_tiles(join_lookup(rows, oversized, "tile", "left_anti"), rule, ["tile"], n_tiles)
-    return whole.unionByName(_search_in_parts(join_lookup(rows, oversized, "tile"), rule))
+        return search_tiles(rows, rule, ["tile"], n_tasks)
+    whole = search_tiles(join_lookup(rows, oversized, "tile", "left_anti"), rule, ["tile"], n_tasks)
+    return whole.unionByName(_search_in_slices(rows, oversized, rule))
 
 
 def search_index(
@@ -184,7 +186,8 @@ def _visit_cells(seeds: DataFrame, members: DataFrame, rule: Rule, excluded: Dat
     if excluded is not None:
         visitors = visitors.join(_excluded_by_cell(excluded, seeds, visited), ["id", "cell"], "left")
     copies = visited.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    return search_tiles(as_tile_rows(visitors, copies).drop("n_lanes"), rule, ["cell", "lane"])
+    rows = as_tile_rows(visitors, copies).drop("n_lanes")
+    return search_tiles(rows, rule, ["cell", "lane"], task_count(rows.sparkSession))
 
 
 def _excluded_by_cell(excluded: DataFrame, seeds: DataFrame, members: DataFrame) -> DataFrame:
@@ -200,12 +203,21 @@ def _excluded_lists(pairs: DataFrame, *within: str) -> DataFrame:
     return pairs.groupBy(F.col("seed_id").alias("id"), *within).agg(F.collect_set("match_id").alias("excluded"))
 
 
-def _search_in_parts(rows: DataFrame, rule: Rule) -> DataFrame:
-    lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-    entries = rows.select(*(name for name in rows.columns if name not in lists), F.inline(F.arrays_zip(*lists)))
-    entries = entries.withColumn("part", bucket_of(F.col("n_parts"), "dims")).drop("n_parts")
-    parts = group_evenly(entries, "tile", "part")
-    partial = parts.applyInArrow(lambda table: partial_products(table), f"{_MATCH_SCHEMA}, tile bigint")
+def _search_in_slices(rows: DataFrame, oversized: DataFrame, rule: Rule) -> DataFrame:
+    """All scores of the oversized tiles. Each task takes an equal run of slices, and adds up those of the same tile.
+
+    So the partial sums that are shuffled grow with the tiles and the tasks, not with the length of the vectors.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    slices = oversized.select("tile", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
+    runs = cut_sorted(slices, ["tile", "slice"], math.ceil(slices.count() / n_tasks), "run")
+
+    rows = join_lookup(rows, oversized, "tile")
+    if isinstance(rows.schema["dims"].dataType, ArrayType):
+        rows = rows.select(*rows.drop("dims", "weights").columns, F.inline(F.arrays_zip("dims", "weights")))
+    sliced = rows.withColumn("slice", bucket_of(F.col("n_slices"), "dims")).join(runs, ["tile", "slice"])
+    dealt = deal(sliced.drop("n_slices"), F.col("run"), n_tasks)
+    partial = dealt.sortWithinPartitions("tile", "slice").mapInArrow(partial_scores, f"{_MATCH_SCHEMA}, tile bigint")
     matches = partial.groupBy("tile", "seed_id", "match_id").agg(F.sum("score").alias("score")).drop("tile")
     if rule.skip_self:
         matches = matches.where(F.col("seed_id") != F.col("match_id"))

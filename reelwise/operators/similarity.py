@@ -59,18 +59,18 @@ def nearest_users(matrix: DataFrame, k: int = N_NEIGHBORS, positive_only: bool =
     return top_sparse_cosines(_rating_vectors(matrix, "user_id", "movie_id"), rule).toDF(*_USER_COLUMNS)
 
 
-def roughly_similar_by_content(features: DataFrame, k: int = N_NEIGHBORS, quality: float = QUALITY) -> DataFrame:
+def approx_similar_by_content(features: DataFrame, k: int = N_NEIGHBORS, quality: float = QUALITY) -> DataFrame:
     """Positive content neighbours whose similarities add up to about ``quality`` of the best possible."""
     entries = materialize(feature_rows(features, "movie_id").selectExpr("movie_id id", "bigint(bucket) dim", "weight"))
     return approximate_cosines(UnitVectors.of(entries), k, quality).toDF(*_MOVIE_COLUMNS)
 
 
-def roughly_similar_by_ratings(matrix: DataFrame, k: int = N_NEIGHBORS, quality: float = QUALITY) -> DataFrame:
+def approx_similar_by_ratings(matrix: DataFrame, k: int = N_NEIGHBORS, quality: float = QUALITY) -> DataFrame:
     """Positive rating neighbours whose similarities add up to about ``quality`` of the best possible."""
     return approximate_cosines(_rating_vectors(matrix, "movie_id", "user_id"), k, quality).toDF(*_MOVIE_COLUMNS)
 
 
-def roughly_nearest_users(matrix: DataFrame, k: int = N_NEIGHBORS, quality: float = QUALITY) -> DataFrame:
+def approx_nearest_users(matrix: DataFrame, k: int = N_NEIGHBORS, quality: float = QUALITY) -> DataFrame:
     """Positive user neighbours whose similarities add up to about ``quality`` of the best possible."""
     return approximate_cosines(_rating_vectors(matrix, "user_id", "movie_id"), k, quality).toDF(*_USER_COLUMNS)
 
