@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numbers import UNROUNDED_SCALE, score_key
 from reelwise.operators.content import smoothed_idf
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.joins import join_both_skewed, join_lookup
+from reelwise.operators.joins import filter_keys, join_both_skewed, join_lookup
 from reelwise.operators.metrics import PAIR, liked_pairs
 from reelwise.operators.ranking import best_first, top_per_group
 from reelwise.operators.search.approximate import QUALITY, approximate_products
@@ -46,6 +46,13 @@ def approx_by_factors(model: FactorModel, k: int = LIST_LENGTH, quality: float =
     return lists.toDF(*_LIST_COLUMNS)
 
 
+def by_popularity(users: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The most rated movies that each user has not rated: a model with one factor, in which all users are alike."""
+    alike = users.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("features"))
+    counts = ratings.groupBy(F.col("movie_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("features"))
+    return by_factors(FactorModel(alike, materialize(counts), 1), k, seen=ratings)
+
+
 def by_favorite_content(favorites: DataFrame, features: DataFrame, k: int = FAVORITE_LIST_LENGTH) -> DataFrame:
     """The content neighbours of each user's favourite (``seed_id``). Each distinct favourite is searched once."""
     favorites = materialize(favorites.select(PAIR))
@@ -95,13 +102,14 @@ def by_user_neighbors(matrix: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return _best_unseen(scored, matrix, k).select(*_LIST_COLUMNS, "n_neighbors")
 
 
-def by_movie_neighbors(matrix: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def by_movie_neighbors(matrix: DataFrame, k: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
     """Unseen neighbours of all that a user rated, scored by the sum of rating times similarity.
 
-    ``because_id`` is the rated movie that contributes most.
+    ``because_id`` is the rated movie that contributes most. Lists are for everyone, or for the given ``users``.
     """
     neighbors = materialize(similar_by_ratings(matrix, positive_only=True).drop("pos"))
-    votes = join_lookup(matrix.withColumnRenamed("movie_id", "seed_id"), neighbors, "seed_id")
+    rated = matrix if users is None else filter_keys(matrix, "user_id", users)
+    votes = join_lookup(rated.withColumnRenamed("movie_id", "seed_id"), neighbors, "seed_id")
     vote = F.col("avg_rating") * F.col("similarity")
     scored = votes.groupBy(PAIR).agg(
         F.sum(vote).alias("score"), F.min(F.struct(-score_key(vote), "seed_id"))["seed_id"].alias("because_id")

@@ -17,7 +17,7 @@ ALL_USERS_MATRIX = "matrix AS (SELECT movie_id, user_id, avg(rating) AS avg_rati
     ],
     ids=["content", "ratings", "users"],
 )
-@pytest.mark.parametrize(("tables", "block_vectors"), [("medium_dir", 50), ("odd_dir", 1000)])
+@pytest.mark.parametrize(("tables", "block_vectors"), [("medium_dir", 20), ("odd_dir", 1000)])
 def test_approximate_neighbors(spark, request, configure, query, cosines, tables, block_vectors):
     configure(block_vectors=block_vectors)
     data_dir = request.getfixturevalue(tables)
@@ -33,7 +33,7 @@ def test_approximate_neighbors(spark, request, configure, query, cosines, tables
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_approximate_recommendations(spark, request, configure, tables):
-    configure(head_vectors=128, cone_cell_vectors=64)
+    configure(broadcast_entries=100, head_vectors=128, cone_cell_vectors=64)
     data_dir = request.getfixturevalue(tables)
     found = rows_of(recommendations.approx_recommend_from_factors(spark, data_dir))
     _, exact = run_sql(data_dir, recommendations.RECOMMEND_FROM_FACTORS_SQL)

@@ -57,7 +57,7 @@ def test_result_is_the_same_with_salted_joins(spark, odd_dir, no_broadcast, name
         "fold_in_new_users": 0,
         "als_warm_start": 0,
         "retrain_and_serve_requests": 0,
-        "compare_recommender_methods": 3,
+        "compare_recommender_methods": 5,
     }.items(),
 )
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name, n_rows):
