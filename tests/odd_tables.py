@@ -27,9 +27,14 @@ def build():
     }
 
 
+def _stars(chance, user, movie):
+    """A rating that a model can learn: each of three kinds of user prefers one of three kinds of movie."""
+    return 1.0 + 2.5 * (user % 3 == movie % 3) + 0.5 * (movie % 2 + user % 2) + chance.choice([-0.5, 0, 0.5])
+
+
 def _ratings(chance):
     def rate(user, movie):
-        return user, movie, chance.randint(1, 10) / 2, CUT + chance.randint(-90, 9) * 1_000_000
+        return user, movie, _stars(chance, user, movie), CUT + chance.randint(-90, 9) * 1_000_000
 
     rows = [rate(user, movie) for user in USERS for movie in MOVIES if chance.random() < (0.9 if movie < 20 else 0.45)]
     rows += [rate(chance.choice(USERS[:40]), 1) for _ in range(1200)]
@@ -92,8 +97,8 @@ def _delivered(lines):
 
 
 def _rating_lines(chance):
-    times = [CUT + chance.randint(-9, 9) * 9999 for _ in range(150)]
-    ordinary = [f"{chance.choice(USERS)},{chance.choice(MOVIES)},{chance.randint(1, 10) / 2},{ts}" for ts in times]
+    rated = [(chance.choice(USERS), chance.choice(MOVIES), CUT + chance.randint(-9, 9) * 9999) for _ in range(150)]
+    ordinary = [f"{user},{movie},{_stars(chance, user, movie)},{ts}" for user, movie, ts in rated]
     return [
         "userId,movieId,rating,timestamp",
         *ordinary,

@@ -22,9 +22,14 @@ PLANTED = [
 ]
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def history(spark, small_dir):
-    return inputs.valid_ratings(spark, small_dir).collect()
+def history(spark, data_dir):
+    return inputs.valid_ratings(spark, data_dir).collect()
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +60,8 @@ def test_fit_follows_the_seed_but_not_the_partitioning(spark):
     assert min(min(row.features) for row in prepared.fit(params, nonnegative=False).users.collect()) < 0
 
 
-def test_fitted_factors(spark, small_dir, history, spread):
-    fitted = {(row.side, row.id): row for row in training.als_fit_factors(spark, small_dir).collect()}
+def test_fitted_factors(spark, data_dir, history, spread):
+    fitted = {(row.side, row.id): row for row in training.als_fit_factors(spark, data_dir).collect()}
     counts = Counter(key for row in history for key in (("user", row.user_id), ("movie", row.movie_id)))
     assert {key: row.n_ratings for key, row in fitted.items()} == counts
     assert all(len(row.features) == 20 and min(row.features) >= 0 for row in fitted.values())
@@ -67,37 +72,34 @@ def test_fitted_factors(spark, small_dir, history, spread):
     assert np.sqrt(np.mean(np.square(errors))) < 0.7 * spread
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_exactly_the_warm_held_out_ratings_are_predicted(spark, request, tables, spread):
-    data_dir = request.getfixturevalue(tables)
+def test_exactly_the_warm_held_out_ratings_are_predicted(spark, data_dir, spread):
     rows = training.als_predict_holdout(spark, data_dir).collect()
     assert Counter(row[:4] for row in rows) == Counter(rows_of(inputs.valid_ratings(spark, data_dir)))
     users, movies = ({row[key] for row in rows if row.split == "train"} for key in ("user_id", "movie_id"))
     warm = [row for row in rows if row.split != "train" and row.user_id in users and row.movie_id in movies]
     assert [row for row in rows if row.prediction is not None] == warm
-    if tables == "small_dir":
-        assert rmse(warm) < 0.8 * spread
+    assert rmse(warm) < 0.8 * spread
 
 
-def test_deliveries_with_cold_ids_are_dropped(spark, small_dir):
-    rows = training.als_predict_deliveries(spark, small_dir).collect()
+def test_deliveries_with_cold_ids_are_dropped(spark, data_dir):
+    rows = training.als_predict_deliveries(spark, data_dir).collect()
     statement = f"""
         WITH {sql.VALID}, {sql.VALID_RATING_LINES} SELECT line_id, user_id, movie_id, rating FROM valid_lines
         WHERE user_id IN (SELECT user_id FROM valid) AND movie_id IN (SELECT movie_id FROM valid)
     """
-    assert_same_rows([row[:4] for row in rows], run_sql(small_dir, statement)[1])
+    assert_same_rows([row[:4] for row in rows], run_sql(data_dir, statement)[1])
     assert rmse(rows) < 0.85 * np.std([row.rating for row in rows])
 
 
-def test_refit_uses_all_but_the_test_set(spark, small_dir, history, spread):
-    plain, refit = training.als_refit_and_test(spark, small_dir).orderBy("refit").collect()
+def test_refit_uses_all_but_the_test_set(spark, data_dir, history, spread):
+    plain, refit = training.als_refit_and_test(spark, data_dir).orderBy("refit").collect()
     assert plain.n_fit < refit.n_fit == len(history) - refit.n_test
     assert plain.n_scored <= refit.n_scored <= refit.n_test == plain.n_test
     assert all(row.mae_test <= row.rmse_test < 0.8 * spread for row in (plain, refit))
 
 
-def test_backtest_beats_the_mean(spark, small_dir, history):
-    result = training.als_temporal_backtest(spark, small_dir).first()
+def test_backtest_beats_the_mean(spark, data_dir, history):
+    result = training.als_temporal_backtest(spark, data_dir).first()
     past = [row for row in history if row.ts is not None and row.ts < inputs.EXPORT_TIME]
     future = [row for row in history if row.ts is not None and row.ts >= inputs.EXPORT_TIME]
     users, movies = {row.user_id for row in past}, {row.movie_id for row in past}
@@ -117,8 +119,8 @@ def test_first_users_get_the_best_movies_of_the_saved_model(spark, odd_dir, tmp_
     assert_same_rows(rows_of(lists), [(*row, *catalogue.get(row[2], (None, None))) for row in expected])
 
 
-def test_users_like_what_is_on_their_lists(spark, small_dir, history, tmp_path):
-    lists = training.als_recommend_all_users(spark, small_dir, str(tmp_path)).collect()
+def test_users_like_what_is_on_their_lists(spark, data_dir, history, tmp_path):
+    lists = training.als_recommend_all_users(spark, data_dir, str(tmp_path)).collect()
     users, listed = {row.user_id for row in history}, {(row.user_id, row.movie_id) for row in lists}
     assert sorted(row[:2] for row in lists) == [(user, pos) for user in sorted(users) for pos in range(1, 11)]
     assert all(above.score >= below.score for above, below in pairwise(sorted(lists)) if below.pos > 1)

@@ -128,6 +128,13 @@ def test_logged_parameters_are_tested_on_the_training_split(spark, small_dir, tr
     assert 0 < result.mae_test <= result.rmse_test < trained[2].rmse_test + 0.05
 
 
+def test_logged_parameters_are_found_among_damaged_logs(spark, odd_dir):
+    result = training.evaluate_stored_params(spark, odd_dir).first()
+    n_ratings, spread = inputs.valid_ratings(spark, odd_dir).selectExpr("count(*)", "stddev(rating)").first()
+    assert result[:5] == ("a/b=c%20", 3, 0.05, 4, n_ratings)
+    assert result.mae_test <= result.rmse_test < 0.8 * spread
+
+
 def test_a_new_run_is_served_and_the_old_one_kept(spark, small_dir, csv_dir, trained, tmp_path):
     models_dir = shutil.copytree(trained[0], tmp_path / "models")
     (tmp_path / "settings.toml").write_text("n_factors = [9]\nreg_params = [0.2]\nmax_iters = [2]\nn_buckets = 32\n")
@@ -154,8 +161,8 @@ def test_a_new_run_is_served_and_the_old_one_kept(spark, small_dir, csv_dir, tra
     assert_same_rows(rows_of(answers.where("status = 200").drop("status", "title")), expected)
 
 
-def test_study_saves_three_models_and_compares_them(spark, small_dir, tmp_path):
-    findings = {row[:3]: row.value for row in study.recommender_study(spark, small_dir, str(tmp_path), QUICK).collect()}
+def test_study_saves_three_models_and_compares_them(spark, odd_dir, tmp_path):
+    findings = {row[:3]: row.value for row in study.recommender_study(spark, odd_dir, str(tmp_path), QUICK).collect()}
     assert {stage for stage, _, _ in findings} == {"exploration", "split", "tuning", "test", "comparison"}
     assert findings["tuning", "trial_02", "is_best"] == 1
     assert findings["test", "factors", "rmse_test"] < findings["tuning", "trial_01", "rmse_val"]

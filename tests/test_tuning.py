@@ -26,7 +26,7 @@ def test_earliest_lowest_finite_error_wins():
         tuning.require_best_trial(trials[:3])
 
 
-def test_stopped_search_resumes_without_refitting(spark, small_dir, tmp_path, monkeypatch):
+def test_stopped_search_resumes_without_refitting(spark, odd_dir, tmp_path, monkeypatch):
     fitted, fit = [], TrainingSet.fit
     allowed_fits = 2
 
@@ -38,16 +38,16 @@ def test_stopped_search_resumes_without_refitting(spark, small_dir, tmp_path, mo
 
     monkeypatch.setattr(TrainingSet, "fit", limited_fit)
     with pytest.raises(InterruptedError):
-        als_grid_search(spark, small_dir, str(tmp_path), SMALL_GRID)
+        als_grid_search(spark, odd_dir, str(tmp_path), SMALL_GRID)
     allowed_fits = 4
-    trials = als_grid_search(spark, small_dir, str(tmp_path), SMALL_GRID).collect()
+    trials = als_grid_search(spark, odd_dir, str(tmp_path), SMALL_GRID).collect()
 
     assert fitted == SMALL_GRID.grid
     assert [row[:4] for row in trials] == [(n, *astuple(params)) for n, params in enumerate(SMALL_GRID.grid, 1)]
     assert [row for row in trials if row.is_best] == [min(trials, key=lambda row: row.rmse_val)]
     assert all(row.n_scored == trials[0].n_scored and row.mae_val <= row.rmse_val for row in trials)
     with pytest.raises(ValueError, match="another split"):
-        als_grid_search(spark, small_dir, str(tmp_path), replace(SMALL_GRID, train_share=0.7))
+        als_grid_search(spark, odd_dir, str(tmp_path), replace(SMALL_GRID, train_share=0.7))
 
 
 def test_search_without_ratings_has_no_winner(spark, empty_dir):
