@@ -1,7 +1,7 @@
 """Top-k search: for every seed vector, the candidates with the highest dot product or cosine.
 
 Spark groups vectors into tiles of bounded size. A task multiplies one tile as matrices and emits only the best ``k``
-matches per seed, so pairs are never shuffled. The modules differ in which seeds they let meet which candidates:
+matches per seed. The modules differ in which seeds they let meet which candidates:
 
 * ``dense``: model factors. Lengths and angles bound what a group of candidates can score.
 * ``terms``: short sparse vectors, such as TF-IDF. Seeds look up their rare terms and skip the frequent ones.
