@@ -18,7 +18,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def score_key(score: Column | str, scale: float = SCORE_SCALE) -> Column:
-    """The score in whole millionths. Ordering by it keeps floating-point noise from deciding a rank."""
+    """The score in whole millionths, by default. Ordering by it keeps floating-point noise from deciding a rank."""
     return F.rint((F.col(score) if isinstance(score, str) else score) * scale)
 
 

@@ -26,8 +26,9 @@ BOUND_MARGIN = 1 + 1e-12
 # Entries of weight 0 in this dimension make vectors meet that share nothing. They change no score.
 ROLL_CALL_DIM = 0
 
-_RUN = 64
+# A grid is the scores of some seeds against all candidates at hand. Its rows are searched in runs of columns.
 _GRID_CELLS = 1 << 20
+_RUN = 64
 _FIRST_BAND = 1024
 # A dimension that one candidate in twelve uses is cheaper in a matrix product than entry by entry.
 _DENSE_FROM = 12
@@ -136,7 +137,7 @@ def read_vectors(table: pa.Table) -> DenseVectors | SparseVectors:
     return SparseVectors(table) if "dims" in table.column_names else DenseVectors(table)
 
 
-def best_matches(seed_table: pa.Table, bands: list, rule: Rule) -> pa.Table:
+def best_matches(seed_table: pa.Table, bands: list[DenseVectors] | list[Postings], rule: Rule) -> pa.Table:
     """Each seed's ordered list. Seeds may bring a ``floor`` that matches must reach, and ``excluded`` ids."""
     seeds = read_vectors(seed_table)
     floors = np.full(len(seeds.ids), NO_FLOOR)
