@@ -19,9 +19,9 @@ _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def text_of(name: str) -> Column:
+def text_of(column: str | Column) -> Column:
     """A text column with nulls as empty texts, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:

@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import bpe
 from reelwise.llm.frames import batch_function
+from reelwise.llm.language_model import fit_language_model, score_texts
+from reelwise.llm.licenses import built_in_licenses, scan_licenses
+from reelwise.llm.mixing import mix_sources, tempered_mixture
 from reelwise.llm.quality import fit_quality, judge_quality
 from reelwise.llm.simhash import near_duplicate_groups
+from reelwise.llm.suffix_dedup import cut_repeats
 from reelwise.llm.token_counts import count_tokens, split_sections
 from reelwise.sources.tables import read_table
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cutting all repeated strings of 200 bytes removes from every document, and a digest of what is left."""
+    return cut_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sentence_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The tokens of every document and of each of its sentences. A shared token goes where most of it lies."""
     docs = read_table(spark, data_dir, "documents").withColumn("sections", split_sections())
@@ -51,5 +66,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's canonical digest, and the known licences that it, a paragraph or a line of it consists of."""
+    report = scan_licenses(read_table(spark, data_dir, "documents"), built_in_licenses(spark))
+    return report.select(
+        "doc_id",
+        "canonical_sha256",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("findings").cast("bigint").alias("n_findings"),
+        F.array_contains("findings.scope", "text").alias("is_license_text"),
+    )
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's slot in a training order that damps the large sources. Documents left over have no slot."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_mixture(docs))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of six sevenths of them, and under a unigram baseline.
+
+    A document is held out if the CRC-32 of its id leaves the remainder 2. One without an id is not.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = score_texts(docs, model, keep=("doc_id", "held_out"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def _digest_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
