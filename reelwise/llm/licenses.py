@@ -95,6 +95,8 @@ def _canonical_lines(text_col: str) -> Column:
     text = F.regexp_replace(text, _IGNORED, "")
     for spelling, canonical in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(canonical))
+    # Without its space, "a GPL" would name another licence.
+    text = F.replace(text, F.lit(" a gpl"), F.lit(" gpl"))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
