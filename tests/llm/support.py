@@ -65,5 +65,6 @@ def assert_clashes_pass_through(rows, *replaced):
     assert rows and all(row[name] == name for row in rows for name in CLASHING_NAMES if name not in replaced)
 
 
-def sample_rows(data_dir, table="documents", columns=("doc_id", "text")):
-    return list(zip(*pq.read_table(os.path.join(data_dir, f"{table}.parquet"), columns=columns).to_pydict().values()))
+def sample_rows(data_dir):
+    table = pq.read_table(os.path.join(data_dir, "documents.parquet"))
+    return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
