@@ -28,8 +28,7 @@ def evaluate(spark: SparkSession, data_dir: str, models_dir: str, settings: Sett
     deployed = deployed_metrics(spark, models_dir)
     params, settings = AlsParams(**deployed["best_params"]), settings or Settings.load(**deployed["settings"])
     ratings = valid_ratings(scan_ratings_csv(spark, f"{data_dir}/{RATINGS_CSV}"))
-    with scratch_scope(spark):
-        return evaluate_params(materialize(ratings), deployed["run_id"], params, models_dir, settings)
+    return evaluate_params(ratings, deployed["run_id"], params, models_dir, settings)
 
 
 def evaluate_params(
@@ -42,7 +41,8 @@ def evaluate_params(
     spark = ratings.sparkSession
     run = Run.start(spark, models_dir, settings, params_run_id=params_run_id, params=asdict(params))
     with scratch_scope(spark):
-        _, test = fit_and_test(split_two_stage(ratings, settings.shares, settings.seed), params, settings)
-        result = {**asdict(params), "n_ratings": ratings.count(), **test.drop("n_fit").first().asDict()}
+        labelled = materialize(split_two_stage(ratings, settings.shares, settings.seed))
+        _, test = fit_and_test(labelled, params, settings)
+        result = {**asdict(params), "n_ratings": labelled.count(), **test.drop("n_fit").first().asDict()}
     run.publish("evaluation", params_run_id=params_run_id, **result)
     return spark.createDataFrame([{"run_id": params_run_id, **result}], _RESULT_SCHEMA)

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. No limit changes the result of an exact job."""
+"""Size limits that choose between execution strategies. No limit changes a model or an exact result."""
 
 from __future__ import annotations
 
@@ -21,10 +21,10 @@ class Limits:
         term_cell_vectors: candidates in one cell of the index of term vectors.
         lane_vectors: seeds that one task scores against a cell.
         block_vectors: rating vectors in one block of a neighbour search.
-        tile_entries: vector entries in one neighbour-search task; larger tiles are split by dimension.
+        tile_entries: vector entries that a neighbour-search task holds at once; larger tiles are sliced by dimension.
         hot_key_rows: rows from which a join key is spread over several tasks.
         solver_block_rows: ratings in one task of the least-squares solver.
-        als_block_rows: ratings in one block of MLlib's ALS, which cannot split a user or movie over blocks.
+        als_block_rows: ratings in one block of MLlib's ALS above which a warning names the setting to change.
     """
 
     broadcast_entries: int = 2_000_000

@@ -45,6 +45,12 @@ def runs_of(batches: Iterator[pa.RecordBatch], *numbers: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches([piece for _, piece in run])
 
 
+def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def flatten(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All values of a plain column or of a list column."""
     return (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy(zero_copy_only=False)

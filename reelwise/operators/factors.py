@@ -1,16 +1,15 @@
-"""A factor model as two tables of vectors: checking them, bringing foreign ones into shape, and predicting."""
+"""A factor model as two tables of vectors: filtering them, bringing foreign ones into shape, and predicting."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType
 
 from reelwise.functions.vectors import fixed_dot, is_complete
 from reelwise.operators.joins import join_lookup
-from reelwise.operators.ranking import with_overall
 from reelwise.settings import AlsParams
 
 # The names under which exports hold their ids and their vectors, in order of preference.
@@ -65,35 +64,6 @@ def normalize_vectors(export: DataFrame) -> DataFrame:
     )
 
 
-def artifact_health(
-    spark: SparkSession, user_factors: DataFrame | None, movie_factors: DataFrame | None, movies: DataFrame | None
-) -> DataFrame:
-    """One row per serving artifact with its size, defects and verdict. A missing one is passed as None.
-
-    A vector table is ``ok`` if it has rows, all are complete, and both tables agree on a single length.
-    """
-    nothing = spark.createDataFrame([], "features array<float>, movie_id bigint").limit(0)
-
-    def inspect(name: str, table: DataFrame | None, is_bad: Column, length: Column) -> DataFrame:
-        return (nothing if table is None else table).agg(
-            F.lit(name).alias("artifact"),
-            F.count("*").alias("n_rows"),
-            F.count_if(is_bad).alias("n_bad"),
-            F.min(length).alias("min_length"),
-            F.max(length).alias("max_length"),
-        )
-
-    vector_checks = ~is_complete("features"), F.array_size("features")
-    figures = (
-        inspect("user_factors", user_factors, *vector_checks)
-        .union(inspect("movie_factors", movie_factors, *vector_checks))
-        .union(inspect("movies", movies, F.isnull("movie_id"), F.lit(None).cast("int")))
-    )
-    figures = with_overall(figures, "one_length", F.min("min_length").eqNullSafe(F.max("max_length")))
-    ok = (F.col("n_rows") > 0) & (F.col("n_bad") == 0) & (F.col("one_length") | (F.col("artifact") == "movies"))
-    return figures.withColumn("ok", ok).drop("one_length")
-
-
 def _restrict(vectors: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return vectors.join(wanted.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
 

@@ -86,12 +86,17 @@ def require_keys(frame: DataFrame, key: str, wanted: Collection[int], what: str)
     return rows
 
 
-def join_catalogue(frame: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:
-    """Append the columns of a catalogue with one row per movie. An inner join drops uncatalogued movies."""
-    if not fits_broadcast(catalogue):
+def join_catalogue(
+    frame: DataFrame, catalogue: DataFrame, how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Append the columns of a catalogue with one row per movie. An inner join drops uncatalogued movies.
+
+    A large catalogue needs a sample of the keys. Unless ``sample_from`` provides it, ``frame`` is stored for that.
+    """
+    if sample_from is None and not fits_broadcast(catalogue):
         frame = materialize(frame)
     added = [name for name in catalogue.columns if name != "movie_id"]
-    return join_lookup(frame, catalogue, "movie_id", how).select(*frame.columns, *added)
+    return join_lookup(frame, catalogue, "movie_id", how, sample_from).select(*frame.columns, *added)
 
 
 def attach_titles(frame: DataFrame, catalogue: DataFrame) -> DataFrame:

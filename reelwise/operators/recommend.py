@@ -6,6 +6,8 @@ the rating scale.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from reelwise.operators.joins import filter_keys, join_both_skewed, join_lookup
 from reelwise.operators.metrics import PAIR, liked_pairs
 from reelwise.operators.ranking import best_first, top_per_group
 from reelwise.operators.search.approximate import QUALITY, approximate_products
-from reelwise.operators.search.dense import top_products
+from reelwise.operators.search.dense import prepare_products, top_products
 from reelwise.operators.search.kernels import Rule
 from reelwise.operators.search.terms import top_term_cosines, unit_term_vectors
 from reelwise.operators.similarity import content_vectors, nearest_users, similar_by_content, similar_by_ratings
@@ -36,8 +38,14 @@ def by_factors(
 
     With ``unrounded``, scores are compared in full, so that they never rise down a list, even in the seventh decimal.
     """
-    rule = Rule(k, scale=UNROUNDED_SCALE) if unrounded else Rule(k)
-    return top_products(_searchable(model.users), _searchable(model.movies), rule, _barred(seen)).toDF(*_LIST_COLUMNS)
+    lists = top_products(_searchable(model.users), _searchable(model.movies), _rule(k, unrounded), _barred(seen))
+    return lists.toDF(*_LIST_COLUMNS)
+
+
+def prepare_by_factors(movies: DataFrame, unrounded: bool = False) -> Callable[[DataFrame, int], DataFrame]:
+    """:func:`by_factors` as a function of user vectors and ``k``, with the movie vectors prepared only once."""
+    search = prepare_products(_searchable(movies))
+    return lambda users, k: search(_searchable(users), _rule(k, unrounded)).toDF(*_LIST_COLUMNS)
 
 
 def approx_by_factors(model: FactorModel, k: int = LIST_LENGTH, quality: float = QUALITY) -> DataFrame:
@@ -61,7 +69,8 @@ def by_favorite_content(favorites: DataFrame, features: DataFrame, k: int = FAVO
 
 def by_favorite_ratings(favorites: DataFrame, matrix: DataFrame, k: int = FAVORITE_LIST_LENGTH) -> DataFrame:
     """The rating neighbours of each user's favourite (``seed_id``), if the matrix has that movie."""
-    return _share_lists(materialize(favorites.select(PAIR)), similar_by_ratings(matrix, k))
+    favorites = materialize(favorites.select(PAIR))
+    return _share_lists(favorites, similar_by_ratings(matrix, k, favorites))
 
 
 def by_favorite(
@@ -148,6 +157,10 @@ def flatten_lists(nested: DataFrame) -> DataFrame:
     return entries.select(*kept, (F.col("place") + 1).alias("pos"), "entry.*")
 
 
+def _rule(k: int, unrounded: bool) -> Rule:
+    return Rule(k, scale=UNROUNDED_SCALE) if unrounded else Rule(k)
+
+
 def _searchable(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", F.col("features").alias("weights"))
 

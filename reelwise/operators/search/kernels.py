@@ -32,6 +32,7 @@ _RUN = 64
 _FIRST_BAND = 1024
 # A dimension that one candidate in twelve uses is cheaper in a matrix product than entry by entry.
 _DENSE_FROM = 12
+_NO_MATCHES = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
 Grids = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -71,7 +72,7 @@ class DenseVectors:
         cuts = [cut for cut in _FIRST_BAND * 4 ** np.arange(8) if cut < len(self.ids)]
         return [DenseVectors(self.table.take(part)) for part in np.split(np.argsort(-self.lengths), cuts)]
 
-    def grids(self, seeds: DenseVectors, needed: np.ndarray) -> Grids:
+    def grids(self, seeds: DenseVectors, needed: np.ndarray | float = NO_FLOOR) -> Grids:
         """Seed rows and their scores, some rows at a time. Seeds too short for the score they need are skipped."""
         columns = np.zeros((self.matrix.shape[1], _padded(len(self.ids))))
         columns[:, : len(self.ids)] = self.matrix.T
@@ -163,29 +164,44 @@ def search_tile(tile: pa.Table, rule: Rule) -> pa.Table:
 
     In a tile marked ``is_mutual`` the candidates also get their best seeds, from the same products.
     """
-    if _is_mutual(tile):
-        scores = _all_scores(tile)
-        return pa.concat_tables([_best_of(scores, rule), _best_of(scores.T, rule)])
-    candidates = tile.filter(pc.field("is_candidate"))
-    bands = read_vectors(candidates).bands() if candidates.num_rows else []
-    return best_matches(tile.filter(pc.field("is_seed")), bands, rule).drop_columns("pos")
+    seed_rows, candidate_rows = tile.filter(pc.field("is_seed")), tile.filter(pc.field("is_candidate"))
+    if not (seed_rows.num_rows and candidate_rows.num_rows):
+        return _match_table(*_NO_MATCHES)
+    candidates = read_vectors(candidate_rows)
+    if not _is_mutual(tile):
+        return best_matches(seed_rows, candidates.bands(), rule).drop_columns("pos")
+    seeds, whole = read_vectors(seed_rows), candidates if isinstance(candidates, DenseVectors) else Postings(candidates)
+    return _best_of(seeds.ids, whole.ids, whole.grids(seeds), rule, mutual=True)
+
+
+def best_of_slices(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """:func:`search_tile` for tiles whose slices all come to this task."""
+    for rows, sums, _ in _summed_slices(batches):
+        ids = sums.index.to_numpy(np.int64), sums.columns.to_numpy(np.int64)
+        yield from _best_of(*ids, _padded_grids(sums), rule, _is_mutual(rows)).to_batches()
 
 
 def partial_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The scores within this task's slices of each tile, to be added to those of other tasks.
+    """The scores within this task's slices of each tile, to be added to those of other tasks."""
+    for rows, sums, keep_zeros in _summed_slices(batches):
+        for scores in (sums, sums.T) if _is_mutual(rows) else (sums,):
+            for chunk, grid in _padded_grids(scores):
+                at = np.nonzero((grid[:, : scores.shape[1]] != 0) | keep_zeros)
+                pairs = _match_table(scores.index.to_numpy()[chunk[at[0]]], scores.columns.to_numpy()[at[1]], grid[at])
+                yield from pairs.append_column("tile", pa.repeat(rows["tile"][0], pairs.num_rows)).to_batches()
+
 
-    Rows come sorted by ``tile`` and ``slice``. One slice is held at a time, and a pair is emitted once per task.
+def _summed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pd.DataFrame, bool]]:
+    """For each tile: its last slice, the scores by seed and candidate id, and whether a roll call was among them.
+
+    Rows come sorted by ``tile`` and ``slice``, and one slice is held at a time.
     """
-    for tile, slices in groupby(runs_of(batches, "tile", "slice"), key=lambda rows: rows["tile"][0]):
-        sums, keep_zeros = None, False
+    for _, slices in groupby(runs_of(batches, "tile", "slice"), key=lambda rows: rows["tile"][0]):
+        sums, has_roll_call = None, False
         for rows in slices:
             sums = _all_scores(rows) if sums is None else sums.add(_all_scores(rows), fill_value=0).fillna(0)
-            keep_zeros |= ROLL_CALL_DIM in flatten(rows["dims"])
-        for scores in (sums, sums.T) if _is_mutual(rows) else (sums,):
-            for seed_ids, grid in _row_chunks(scores):
-                seeds, matches = np.nonzero((grid != 0) | keep_zeros)
-                pairs = _match_table(seed_ids[seeds], scores.columns.to_numpy()[matches], grid[seeds, matches])
-                yield from pairs.append_column("tile", pa.repeat(tile, pairs.num_rows)).to_batches()
+            has_roll_call |= ROLL_CALL_DIM in flatten(rows["dims"])
+        yield rows, sums, has_roll_call
 
 
 def _is_mutual(tile: pa.Table) -> bool:
@@ -193,31 +209,38 @@ def _is_mutual(tile: pa.Table) -> bool:
 
 
 def _all_scores(tile: pa.Table) -> pd.DataFrame:
-    """The scores of a sparse tile, with seed ids as the index and candidate ids as the columns."""
     seeds = SparseVectors(tile.filter(pc.field("is_seed")))
     candidates = Postings(SparseVectors(tile.filter(pc.field("is_candidate"))))
     scores = np.empty((len(seeds.ids), len(candidates.ids)))
-    if scores.size:
-        for chunk, grid in candidates.grids(seeds):
-            scores[chunk] = grid[:, : len(candidates.ids)]
+    for chunk, grid in candidates.grids(seeds) if scores.size else ():
+        scores[chunk] = grid[:, : len(candidates.ids)]
     return pd.DataFrame(scores, seeds.ids, candidates.ids, copy=False)
 
 
-def _row_chunks(scores: pd.DataFrame) -> Grids:
-    step = max(1, _GRID_CELLS // (scores.shape[1] + 1))
-    for start in range(0, len(scores) if scores.size else 0, step):
-        yield scores.index.to_numpy()[start : start + step], scores.to_numpy()[start : start + step]
-
-
-def _best_of(scores: pd.DataFrame, rule: Rule) -> pa.Table:
-    match_ids = scores.columns.to_numpy()
-    found = [(match_ids[:0], match_ids[:0], np.empty(0))]
-    for seed_ids, chunk in _row_chunks(scores):
-        grid = np.full((len(chunk), _padded(len(match_ids))), -np.inf)
-        grid[:, : len(match_ids)] = chunk
+def _padded_grids(scores: pd.DataFrame) -> Grids:
+    height, width = scores.shape
+    for chunk in np.array_split(np.arange(height), min(scores.size // _GRID_CELLS + 1, height)) if scores.size else ():
+        yield chunk, np.ascontiguousarray(np.pad(scores.to_numpy()[chunk], ((0, 0), (0, _padded(width) - width))))
+
+
+def _best_of(seed_ids: np.ndarray, match_ids: np.ndarray, grids: Grids, rule: Rule, mutual: bool) -> pa.Table:
+    """Each row's best cells and, if ``mutual``, each column's. A column keeps only cells that beat its list so far."""
+    found, reverse = [_NO_MATCHES], [_NO_MATCHES]
+    floors = np.full(len(match_ids), 0.0 if rule.positive_only else -np.inf)
+    own_columns, has_own = locate(match_ids, seed_ids if rule.skip_self else seed_ids[:0])
+    for chunk, grid in grids:
+        grid[:, len(match_ids) :] = -np.inf
+        _strike_out(grid, chunk, np.flatnonzero(has_own), own_columns)
+        for start in range(0, len(chunk) if mutual else 0, 2 * rule.k):
+            rows, columns = np.nonzero(grid[start : start + 2 * rule.k, : len(match_ids)] > floors)
+            reverse.append((columns, seed_ids[chunk[start + rows]], grid[start + rows, columns]))
+            if sum(len(part[0]) for part in reverse) >= 2 * rule.k * len(match_ids):
+                columns, places, ids, scores = _keep_best(*map(np.concatenate, zip(*reverse)), rule)
+                floors[columns[places == rule.k]], reverse = scores[places == rule.k], [(columns, ids, scores)]
         cells = _best_cells(grid, np.full(len(grid), NO_FLOOR), rule)
-        found += [(seed_ids[rows], match_ids[columns], best) for rows, columns, best in cells]
-    return _match_table(*map(np.concatenate, zip(*found)))
+        found += [(seed_ids[chunk[rows]], match_ids[columns], scores) for rows, columns, scores in cells]
+    columns, _, ids, scores = _keep_best(*map(np.concatenate, zip(*reverse)), rule)
+    return _match_table(*map(np.concatenate, zip(*found, (match_ids[columns], ids, scores))))
 
 
 def _match_table(seed_ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray) -> pa.Table:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from reelwise.operators.search.kernels import (
     NO_FLOOR,
     Rule,
     best_matches,
+    best_of_slices,
     partial_scores,
     read_vectors,
     search_tile,
@@ -63,19 +65,30 @@ def merge_lists(found: DataFrame | None, matches: DataFrame, rule: Rule) -> Data
     return keep_best(pairs.agg(F.max("score").alias("score")), rule)
 
 
-def search_broadcast(seeds: DataFrame, candidates: DataFrame, rule: Rule, excluded: DataFrame | None) -> DataFrame:
-    """Score all seeds against candidates that the caller has found small enough to broadcast."""
-    shared = seeds.sparkSession.sparkContext.broadcast(candidates.toArrow())
-    if excluded is not None:
-        relevant = join_lookup(excluded, candidates.select(F.col("id").alias("match_id")), "match_id", "left_semi")
-        seeds = seeds.join(_excluded_lists(relevant), "id", "left")
+class BroadcastCandidates:
+    """Candidates that the caller has found small enough to broadcast, for any number of searches."""
+
+    def __init__(self, candidates: DataFrame) -> None:
+        self._ids = candidates.select(F.col("id").alias("match_id"))
+        self._shared = candidates.sparkSession.sparkContext.broadcast(candidates.toArrow())
+
+    def search(self, seeds: DataFrame, rule: Rule, excluded: DataFrame | None = None) -> DataFrame:
+        """Score all seeds against the candidates."""
+        shared = self._shared
+        if excluded is not None:
+            seeds = seeds.join(_excluded_lists(join_lookup(excluded, self._ids, "match_id", "left_semi")), "id", "left")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = read_vectors(shared.value).bands() if shared.value.num_rows else []
-        for batch in filter(len, batches):
-            yield from best_matches(pa.Table.from_batches([batch]), bands, rule).to_batches()
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bands = read_vectors(shared.value).bands() if shared.value.num_rows else []
+            for batch in filter(len, batches):
+                yield from best_matches(pa.Table.from_batches([batch]), bands, rule).to_batches()
 
-    return spread(seeds).mapInArrow(search, _LIST_SCHEMA)
+        return spread(seeds).mapInArrow(score, _LIST_SCHEMA)
+
+
+def search_broadcast(seeds: DataFrame, candidates: DataFrame, rule: Rule, excluded: DataFrame | None) -> DataFrame:
+    """A single search of :class:`BroadcastCandidates`."""
+    return BroadcastCandidates(candidates).search(seeds, rule, excluded)
 
 
 def search_without_copies(
@@ -116,6 +129,14 @@ def as_tile_rows(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     return both.withColumn("is_candidate", ~F.col("is_seed"))
 
 
+def as_mutual_tiles(rows: DataFrame) -> DataFrame:
+    """Turn each row's ``block`` and ``partner`` into a ``tile`` per unordered pair, which serves both directions."""
+    block, partner, later = F.col("block"), F.col("partner"), F.greatest("block", "partner")
+    tile = F.shiftright(later * (later + 1), 1) + F.least(block, partner)
+    roles = {"is_seed": block <= partner, "is_candidate": block >= partner, "is_mutual": block != partner}
+    return rows.withColumns({"tile": tile, **roles}).drop("block", "partner")
+
+
 def search_tiles(rows: DataFrame, rule: Rule, tile: Sequence[str], n_tasks: int) -> DataFrame:
     """The best matches within each tile, for tiles known to fit a task."""
     return group_evenly(rows, tile, n_tasks).applyInArrow(lambda table: search_tile(table, rule), _MATCH_SCHEMA)
@@ -124,19 +145,24 @@ def search_tiles(rows: DataFrame, rule: Rule, tile: Sequence[str], n_tasks: int)
 def search_long_tiles(rows: DataFrame, rule: Rule, n_entries: int, n_copies: int) -> DataFrame:
     """:func:`search_tiles` by the column ``tile``, for sparse vectors that may be too long for one task.
 
-    The rows hold up to ``n_copies`` of each of ``n_entries``. Tiles found to be oversized, such as those of a movie
-    that most users rated, are sliced by dimension, and the scores of the slices are added up.
+    The rows hold up to ``n_copies`` of each of ``n_entries``. Tiles found to be oversized are sliced by dimension. One
+    task adds up a tile's slices in turn, and still emits only ``k`` matches per seed. Only if a row is marked
+    ``is_long``, as those of a movie that most users rated are, do the slices of its tile go to several tasks.
     """
     limit, per_wave = Limits.of(rows.sparkSession).tile_entries, task_count(rows.sparkSession)
     n_tasks = per_wave * (n_entries * n_copies // (_ENTRIES_PER_TASK * per_wave) + 1)
     if n_entries <= limit:
         return search_tiles(rows, rule, ["tile"], n_tasks)
-    sizes = rows.groupBy("tile").agg(F.ceil(F.sum(F.array_size("weights")) / limit).alias("n_slices"))
+    n_slices = F.ceil(F.sum(F.array_size("weights")) / limit).alias("n_slices")
+    sizes = rows.groupBy("tile").agg(n_slices, F.bool_or("is_long").alias("has_long"))
     oversized = materialize(sizes.where(F.col("n_slices") > 1))
     if oversized.isEmpty():
         return search_tiles(rows, rule, ["tile"], n_tasks)
     whole = search_tiles(join_lookup(rows, oversized, "tile", "left_anti"), rule, ["tile"], n_tasks)
-    return whole.unionByName(_search_in_slices(rows, oversized, rule))
+    in_turn = deal(_slice(rows, oversized.where("NOT has_long")), F.col("tile"), n_tasks)
+    summed = in_turn.sortWithinPartitions("tile", "slice").mapInArrow(partial(best_of_slices, rule=rule), _MATCH_SCHEMA)
+    shared = oversized.where("has_long")
+    return whole.union(summed if shared.isEmpty() else summed.union(_search_across_tasks(rows, shared, rule)))
 
 
 def search_index(
@@ -203,7 +229,15 @@ def _excluded_lists(pairs: DataFrame, *within: str) -> DataFrame:
     return pairs.groupBy(F.col("seed_id").alias("id"), *within).agg(F.collect_set("match_id").alias("excluded"))
 
 
-def _search_in_slices(rows: DataFrame, oversized: DataFrame, rule: Rule) -> DataFrame:
+def _slice(rows: DataFrame, oversized: DataFrame) -> DataFrame:
+    """The rows of the given tiles, each with the ``slice`` of its dimension."""
+    rows = join_lookup(rows, oversized.select("tile", "n_slices"), "tile")
+    if isinstance(rows.schema["dims"].dataType, ArrayType):
+        rows = rows.select(*rows.drop("dims", "weights").columns, F.inline(F.arrays_zip("dims", "weights")))
+    return rows.withColumn("slice", bucket_of(F.col("n_slices"), "dims")).drop("n_slices")
+
+
+def _search_across_tasks(rows: DataFrame, oversized: DataFrame, rule: Rule) -> DataFrame:
     """All scores of the oversized tiles. Each task takes an equal run of slices, and adds up those of the same tile.
 
     So the partial sums that are shuffled grow with the tiles and the tasks, not with the length of the vectors.
@@ -211,14 +245,9 @@ def _search_in_slices(rows: DataFrame, oversized: DataFrame, rule: Rule) -> Data
     n_tasks = task_count(rows.sparkSession)
     slices = oversized.select("tile", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
     runs = cut_sorted(slices, ["tile", "slice"], math.ceil(slices.count() / n_tasks), "run")
-
-    rows = join_lookup(rows, oversized, "tile")
-    if isinstance(rows.schema["dims"].dataType, ArrayType):
-        rows = rows.select(*rows.drop("dims", "weights").columns, F.inline(F.arrays_zip("dims", "weights")))
-    sliced = rows.withColumn("slice", bucket_of(F.col("n_slices"), "dims")).join(runs, ["tile", "slice"])
-    dealt = deal(sliced.drop("n_slices"), F.col("run"), n_tasks)
-    partial = dealt.sortWithinPartitions("tile", "slice").mapInArrow(partial_scores, f"{_MATCH_SCHEMA}, tile bigint")
-    matches = partial.groupBy("tile", "seed_id", "match_id").agg(F.sum("score").alias("score")).drop("tile")
+    dealt = deal(_slice(rows, oversized).join(runs, ["tile", "slice"]), F.col("run"), n_tasks)
+    sums = dealt.sortWithinPartitions("tile", "slice").mapInArrow(partial_scores, f"{_MATCH_SCHEMA}, tile bigint")
+    matches = sums.groupBy("tile", "seed_id", "match_id").agg(F.sum("score").alias("score")).drop("tile")
     if rule.skip_self:
         matches = matches.where(F.col("seed_id") != F.col("match_id"))
     return matches.where(F.col("score") > 0) if rule.positive_only else matches

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame
@@ -27,6 +29,19 @@ def answer_requests(
     404. Either gives a single row at ``pos`` 0. A user is scored once, however often they ask.
     ``unrounded`` is as in :func:`reelwise.operators.recommend.by_factors`.
     """
+    return prepare_answers(model, catalogue, unrounded)(requests)
+
+
+def prepare_answers(
+    model: FactorModel, catalogue: DataFrame, unrounded: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`answer_requests` for many batches of requests. The movie vectors are broadcast or indexed now, once."""
+    return partial(_answer, model, catalogue, recommend.prepare_by_factors(model.movies, unrounded))
+
+
+def _answer(
+    model: FactorModel, catalogue: DataFrame, best_movies: Callable[[DataFrame, int], DataFrame], requests: DataFrame
+) -> DataFrame:
     top_n = F.coalesce("top_n", F.lit(recommend.LIST_LENGTH))
     requests = materialize(requests.select("request_id", "user_id", top_n.alias("top_n")).distinct())
     is_valid = F.isnotnull("user_id") & F.col("top_n").between(1, MAX_LIST_LENGTH)
@@ -34,7 +49,7 @@ def answer_requests(
 
     longest = valid.groupBy("user_id").agg(F.max("top_n").alias("longest"))
     k = valid.agg(F.max("top_n")).first()[0] or 1
-    lists = recommend.by_factors(model.for_users(valid), k, unrounded=unrounded)
+    lists = best_movies(model.for_users(valid).users, k)
     needed = lists.join(longest, "user_id").where(F.col("pos") <= F.col("longest")).drop("longest")
     entries = join_lookup(valid, materialize(attach_titles(needed, catalogue)), "user_id")
     unknown = join_lookup(valid, model.users.select(F.col("id").alias("user_id")), "user_id", "left_anti")

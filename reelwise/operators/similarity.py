@@ -13,7 +13,7 @@ from reelwise.functions.vectors import unit
 from reelwise.operators.content import buckets_of, feature_rows, values_of
 from reelwise.operators.joins import join_lookup
 from reelwise.operators.search.approximate import QUALITY, approximate_cosines
-from reelwise.operators.search.dense import top_products
+from reelwise.operators.search.dense import top_mutual_cosines
 from reelwise.operators.search.kernels import Rule
 from reelwise.operators.search.sparse import UnitVectors, top_sparse_cosines
 from reelwise.operators.search.terms import top_term_cosines, unit_term_vectors
@@ -50,7 +50,7 @@ def similar_by_ratings(
 def similar_by_factors(movies: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """Neighbours by a model's movie vectors."""
     vectors = movies.select("id", unit("features").alias("weights"))
-    return top_products(vectors, vectors, Rule(k, skip_self=True)).toDF(*_MOVIE_COLUMNS)
+    return top_mutual_cosines(vectors, Rule(k, skip_self=True)).toDF(*_MOVIE_COLUMNS)
 
 
 def nearest_users(matrix: DataFrame, k: int = N_NEIGHBORS, positive_only: bool = False) -> DataFrame:

@@ -1,4 +1,9 @@
-"""The cleaned views of a data folder that most queries start from."""
+"""The cleaned views of a data folder that most queries start from.
+
+Every query on stored vectors takes ``models_dir`` and ``n_factors``. ``models_dir`` is a folder that a training run
+deployed to, or any folder with the vector tables; by default they are read from the data folder. Vectors count if they
+have ``n_factors`` numbers. A deployed model brings its own length.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import cleaning, content
 from reelwise.operators.factors import FactorModel
-from reelwise.sources.models import load_model
-from reelwise.sources.runs import load_deployed_model
+from reelwise.settings import AlsParams
+from reelwise.sources import files
+from reelwise.sources.models import CATALOGUE, MOVIE_FACTORS, load_model, load_vectors
+from reelwise.sources.runs import deployed_model
 from reelwise.sources.scratch import materialize
-from reelwise.sources.tables import read_table
+from reelwise.sources.tables import read_table, table_path
 
 # 2023-07-01 00:00 UTC, when the stored model was exported. Backtests cut the history here by default.
 EXPORT_TIME = 1_688_169_600
+N_FACTORS = AlsParams.n_factors
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +44,31 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_catalogue(read_table(spark, data_dir, "movies"))
 
 
-def titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def titles(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The catalogue that serving uses, which needs no genres."""
-    return cleaning.titled_movies(read_table(spark, data_dir, "movies"))
+    return cleaning.titled_movies(read_table(spark, titles_folder(spark, data_dir, models_dir), CATALOGUE))
+
+
+def titles_folder(spark: SparkSession, data_dir: str, models_dir: str | None) -> str:
+    """The model's folder if a catalogue was saved with it, else the data folder."""
+    folder, _ = locate_model(spark, data_dir, models_dir)
+    return folder if files.exists(spark, table_path(folder, CATALOGUE)) else data_dir
+
+
+def locate_model(
+    spark: SparkSession, data_dir: str, models_dir: str | None, n_factors: int = N_FACTORS
+) -> tuple[str, int]:
+    """The folder with the vector tables, and the length that their vectors must have."""
+    return (deployed_model(spark, models_dir) if models_dir else None) or (models_dir or data_dir, n_factors)
+
+
+def model(spark: SparkSession, data_dir: str, models_dir: str | None, n_factors: int) -> FactorModel:
+    return load_model(spark, *locate_model(spark, data_dir, models_dir, n_factors))
 
 
-def model(spark: SparkSession, data_dir: str, models_dir: str | None) -> FactorModel:
-    """The model deployed in ``models_dir`` if that is given, else the vector tables of the data folder."""
-    return load_deployed_model(spark, models_dir) if models_dir else load_model(spark, data_dir)
+def movie_vectors(spark: SparkSession, data_dir: str, models_dir: str | None, n_factors: int) -> DataFrame:
+    folder, n_factors = locate_model(spark, data_dir, models_dir, n_factors)
+    return load_vectors(spark, folder, MOVIE_FACTORS, n_factors)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -14,7 +14,7 @@ from reelwise.operators.matrix import keep_popular_movies
 from reelwise.plans import inputs, sql
 from reelwise.settings import Settings
 from reelwise.sources.csv import parse_movie_lines, parse_rating_lines
-from reelwise.sources.scratch import new_folder
+from reelwise.sources.scratch import materialize, new_folder
 from reelwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ DEDUP_CATALOGUE_SQL = f"WITH {sql.CATALOGUE} SELECT * FROM catalogue"
 
 def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean rating of a catalogued movie, with its title and genres."""
-    return join_catalogue(inputs.clean_ratings(spark, data_dir), inputs.catalogue(spark, data_dir))
+    raw = inputs.ratings(spark, data_dir)
+    return join_catalogue(cleaning.clean_ratings(raw), inputs.catalogue(spark, data_dir), sample_from=raw)
 
 
 RATINGS_WITH_TITLES_SQL = f"WITH {sql.CLEAN}, {sql.CATALOGUE} SELECT * FROM clean JOIN catalogue USING (movie_id)"
@@ -90,7 +91,8 @@ def split_ratings_one_pass(spark: SparkSession, data_dir: str, settings: Setting
 
 def split_ratings_two_stage(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every valid rating with its set in the training run's split, and whether the refit uses it."""
-    labelled = splits.split_two_stage(inputs.valid_ratings(spark, data_dir), settings.shares, settings.seed)
+    ratings = inputs.valid_ratings(spark, data_dir)
+    labelled = materialize(splits.split_two_stage(ratings, settings.shares, settings.seed))
     log.info("Split sizes: %s", splits.split_sizes(labelled).first().asDict())
     return labelled.withColumn("in_refit", F.col("split") != splits.TEST)
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import evaluation, metrics, recommend
 from reelwise.plans import inputs, sql
-from reelwise.sources.models import MOVIE_FACTORS, load_model, load_vectors
 
 
-def predict_ratings_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings_from_factors(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, n_factors: int = inputs.N_FACTORS
+) -> DataFrame:
     """Every valid rating beside the stored model's prediction, which is null for cold users and movies."""
-    return load_model(spark, data_dir).predict(inputs.valid_ratings(spark, data_dir))
+    return inputs.model(spark, data_dir, models_dir, n_factors).predict(inputs.valid_ratings(spark, data_dir))
 
 
 PREDICT_RATINGS_FROM_FACTORS_SQL = f"""
@@ -19,17 +20,22 @@ WITH {sql.VALID}, {sql.VECTORS} SELECT valid.*, {sql.PREDICTION} AS prediction F
 """
 
 
-def stored_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_error(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, n_factors: int = inputs.N_FACTORS
+) -> DataFrame:
     """RMSE and MAE of the stored model over all valid ratings that it can predict."""
-    return metrics.prediction_errors(_predictions(spark, data_dir))
+    return metrics.prediction_errors(_predictions(spark, data_dir, models_dir, n_factors))
 
 
 STORED_MODEL_ERROR_SQL = f"WITH {sql.VALID}, {sql.VECTORS} SELECT {sql.ERRORS} FROM valid {sql.WITH_VECTORS}"
 
 
-def stored_model_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_error_by_genre(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, n_factors: int = inputs.N_FACTORS
+) -> DataFrame:
     """The stored model's errors per genre, to find where it predicts worst."""
-    return metrics.errors_by_genre(_predictions(spark, data_dir), inputs.catalogue(spark, data_dir))
+    predictions = _predictions(spark, data_dir, models_dir, n_factors)
+    return metrics.errors_by_genre(predictions, inputs.catalogue(spark, data_dir))
 
 
 STORED_MODEL_ERROR_BY_GENRE_SQL = f"""
@@ -38,9 +44,16 @@ SELECT genre, {sql.ERRORS} FROM valid JOIN pieces USING (movie_id) {sql.WITH_VEC
 """
 
 
-def recommendation_precision(spark: SparkSession, data_dir: str, cut: int = inputs.EXPORT_TIME) -> DataFrame:
+def recommendation_precision(
+    spark: SparkSession,
+    data_dir: str,
+    cut: int = inputs.EXPORT_TIME,
+    models_dir: str | None = None,
+    n_factors: int = inputs.N_FACTORS,
+) -> DataFrame:
     """Per user, precision and recall of the stored model's top ten against what they liked after its export."""
-    return evaluation.model_precision(load_model(spark, data_dir), inputs.valid_ratings(spark, data_dir), cut)
+    model = inputs.model(spark, data_dir, models_dir, n_factors)
+    return evaluation.model_precision(model, inputs.valid_ratings(spark, data_dir), cut)
 
 
 RECOMMENDATION_PRECISION_SQL = f"""
@@ -56,9 +69,11 @@ FROM relevant SEMI JOIN user_vectors USING (user_id) LEFT JOIN lists USING (user
 """
 
 
-def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_coverage(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, n_factors: int = inputs.N_FACTORS
+) -> DataFrame:
     """How much of each genre the stored model's top-ten lists reach."""
-    lists = recommend.by_factors(load_model(spark, data_dir))
+    lists = recommend.by_factors(inputs.model(spark, data_dir, models_dir, n_factors))
     return metrics.coverage_by_genre(lists, inputs.catalogue(spark, data_dir))
 
 
@@ -87,9 +102,11 @@ FROM lists LEFT JOIN liked USING (user_id, match_id)
 """
 
 
-def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_report(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, n_factors: int = inputs.N_FACTORS
+) -> DataFrame:
     """How much of the catalogue the stored model and rating neighbours can serve, and what only content can."""
-    vectors = load_vectors(spark, data_dir, MOVIE_FACTORS)
+    vectors = inputs.movie_vectors(spark, data_dir, models_dir, n_factors)
     return metrics.catalogue_reach(inputs.catalogue(spark, data_dir), inputs.clean_ratings(spark, data_dir), vectors)
 
 
@@ -102,5 +119,6 @@ FROM counts LEFT JOIN movie_vectors USING (movie_id) GROUP BY 1, 2
 """
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_model(spark, data_dir).predict(inputs.valid_ratings(spark, data_dir).drop("ts"))
+def _predictions(spark: SparkSession, data_dir: str, models_dir: str | None, n_factors: int) -> DataFrame:
+    model = inputs.model(spark, data_dir, models_dir, n_factors)
+    return model.predict(inputs.valid_ratings(spark, data_dir).drop("ts"))

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.als import fit_als
-from reelwise.operators.factors import FactorModel, artifact_health, normalize_vectors
+from reelwise.operators.factors import FactorModel, normalize_vectors
+from reelwise.operators.health import artifact_health
 from reelwise.operators.serving import answer_requests
 from reelwise.plans import inputs, sql
-from reelwise.settings import AlsParams
+from reelwise.settings import Settings
 from reelwise.sources import files
-from reelwise.sources.models import MOVIE_FACTORS, USER_FACTORS, load_model, save_model
-from reelwise.sources.runs import deployed_model_folder
+from reelwise.sources.models import CATALOGUE, MOVIE_FACTORS, USER_FACTORS, load_model, save_model
 from reelwise.sources.scratch import new_folder, scratch_scope
-from reelwise.sources.tables import read_table, read_table_if_present, write_table
+from reelwise.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ FROM embeddings WHERE embedding IS NOT NULL
 
 
 def convert_factor_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_factors: int = AlsParams.n_factors
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_factors: int = inputs.N_FACTORS
 ) -> DataFrame:
     """Turn exported user and movie vectors into checked tables that serving can load, and return their rows."""
     return _convert(spark, data_dir, output_dir or new_folder(spark, "model"), n_factors).both_sides()
@@ -49,10 +50,9 @@ SELECT 'movie', movie_id, movie_vector::FLOAT[] FROM movie_vectors
 
 
 def check_serving_artifacts(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    """Whether both vector tables and the catalogue are present, complete and of matching shape."""
-    folder = deployed_model_folder(spark, models_dir) if models_dir else data_dir
-    vectors = (read_table_if_present(spark, folder, name) if folder else None for name in (USER_FACTORS, MOVIE_FACTORS))
-    return artifact_health(spark, *vectors, read_table_if_present(spark, data_dir, "movies"))
+    """Whether both vector tables and the catalogue are present, readable, complete and of matching shape."""
+    folder, _ = inputs.locate_model(spark, data_dir, models_dir)
+    return _health(spark, folder, inputs.titles_folder(spark, data_dir, models_dir))
 
 
 _VECTOR_HEALTH = """count(*) AS n_rows,
@@ -70,11 +70,15 @@ SELECT *, n_rows > 0 AND n_bad = 0 AND (artifact = 'movies' OR (SELECT count(n)
 
 
 def serve_recommendation_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    n_factors: int = inputs.N_FACTORS,
 ) -> DataFrame:
     """Validate every request, answer it with titled movies from the stored vectors, and write the answers."""
-    model = inputs.model(spark, data_dir, models_dir)
-    answers = answer_requests(read_table(spark, data_dir, "rec_requests"), model, inputs.titles(spark, data_dir))
+    model, titles = inputs.model(spark, data_dir, models_dir, n_factors), inputs.titles(spark, data_dir, models_dir)
+    answers = answer_requests(read_table(spark, data_dir, "rec_requests"), model, titles)
     return write_table(answers, output_dir or new_folder(spark, "answers"), "answers")
 
 
@@ -93,16 +97,18 @@ SELECT request_id, 0, status, NULL, NULL, NULL FROM requests WHERE status <> 200
 """
 
 
-def retrain_and_serve_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_and_serve_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """A full release: retrain, export, convert and check the artifacts, then answer all requests from those files."""
     release = output_dir or new_folder(spark, "release")
     requests, titles = read_table(spark, data_dir, "rec_requests"), inputs.titles(spark, data_dir)
     with scratch_scope(spark):
-        exported = save_model(fit_als(inputs.valid_ratings(spark, data_dir)), f"{release}/export")
+        exported = save_model(fit_als(inputs.valid_ratings(spark, data_dir), settings=settings), f"{release}/export")
         model = _convert(spark, f"{release}/export", release, exported.n_factors)
-        catalogue = write_table(titles, release, "movies")
+        catalogue = write_table(titles, release, CATALOGUE)
 
-        health = [row.asDict() for row in artifact_health(spark, exported.users, exported.movies, catalogue).collect()]
+        health = [row.asDict() for row in _health(spark, f"{release}/export", release).collect()]
         files.write_json(spark, f"{release}/health.json", health)
         damaged = [artifact for artifact in health if artifact["n_rows"] and not artifact["ok"]]
         if damaged:
@@ -110,6 +116,11 @@ def retrain_and_serve_requests(spark: SparkSession, data_dir: str, output_dir: s
         return write_table(answer_requests(requests, model, catalogue, unrounded=True), release, "answers")
 
 
+def _health(spark: SparkSession, vectors_dir: str, catalogue_dir: str) -> DataFrame:
+    places = (vectors_dir, USER_FACTORS), (vectors_dir, MOVIE_FACTORS), (catalogue_dir, CATALOGUE)
+    return artifact_health(spark, *(partial(read_table, spark, *place) for place in places))
+
+
 def _convert(spark: SparkSession, export_dir: str, output_dir: str, n_factors: int) -> FactorModel:
     """Write the usable vectors of an export, and ``conversion.json`` with what was kept and refused per side."""
     model = save_model(load_model(spark, export_dir, n_factors), output_dir)

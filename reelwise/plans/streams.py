@@ -86,10 +86,14 @@ FROM clean GROUP BY movie_id HAVING n_ratings >= 50
 
 
 def stream_model_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    n_factors: int = inputs.N_FACTORS,
 ) -> DataFrame:
     """Watch the stored model's daily error and cold-start count on delivered ratings."""
-    lines, model = stream_table(spark, data_dir, "rating_lines"), inputs.model(spark, data_dir, models_dir)
+    lines, model = stream_table(spark, data_dir, "rating_lines"), inputs.model(spark, data_dir, models_dir, n_factors)
     return ratings.track_model_error(lines, model, _folder(spark, output_dir)).catch_up()
 
 
@@ -101,11 +105,15 @@ FROM valid_lines {sql.WITH_VECTORS} WHERE ts BETWEEN 0 AND 253402300799 GROUP BY
 
 
 def stream_serve_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    n_factors: int = inputs.N_FACTORS,
 ) -> DataFrame:
     """Answer requests from the stored vectors as they arrive, each exactly once."""
-    model = inputs.model(spark, data_dir, models_dir)
-    requests, titles = stream_table(spark, data_dir, "rec_requests"), inputs.titles(spark, data_dir)
+    model = inputs.model(spark, data_dir, models_dir, n_factors)
+    requests, titles = stream_table(spark, data_dir, "rec_requests"), inputs.titles(spark, data_dir, models_dir)
     return serving.serve_requests(requests, model, titles, _folder(spark, output_dir)).catch_up()
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 SEED = 42
 N_BUCKETS = 4096
+MLLIB, SPLIT = SOLVERS = ("mllib", "split")
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,8 @@ class Settings:
         n_factors, reg_params, max_iters: the axes of the parameter grid.
         refit: fit the winning parameters again on train plus validation.
         nonnegative: keep every factor at or above zero.
+        solver: ``"mllib"``, or ``"split"`` to spread the ratings of a hot user or movie over several tasks.
+        n_blocks: MLlib's blocks per side. Like the solver and the seed, it decides the starting vectors.
         n_buckets: width of the hashed text features.
         stop_words: ``"english"`` for MLlib's list, ``"none"``, or the path of a Parquet table with a ``word`` column.
         multiline_titles: quoted catalogue fields may hold line breaks. Spark cannot split such files.
@@ -62,6 +65,8 @@ class Settings:
     max_iters: tuple[int, ...] = (10, 15)
     refit: bool = True
     nonnegative: bool = True
+    solver: str = MLLIB
+    n_blocks: int = 8
     n_buckets: int = N_BUCKETS
     stop_words: str = "english"
     multiline_titles: bool = False
@@ -71,8 +76,10 @@ class Settings:
         Shares(self.train_share, self.val_share)
         if not self.grid:
             raise ValueError("The parameter grid is empty")
-        if self.n_buckets < 1 or self.parallel_trials < 1:
-            raise ValueError("n_buckets and parallel_trials must be at least 1")
+        if min(self.n_blocks, self.n_buckets, self.parallel_trials) < 1:
+            raise ValueError("n_blocks, n_buckets and parallel_trials must be at least 1")
+        if self.solver not in SOLVERS:
+            raise ValueError(f"The solver must be one of {', '.join(SOLVERS)}")
 
     @property
     def shares(self) -> Shares:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -62,13 +63,35 @@ def write_json(spark: SparkSession, path: str, content: Any, replace: bool = Fal
     An existing document is an error unless ``replace`` is set.
     """
     system, location = resolve(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}"
+    stream = system.create(resolve(spark, draft)[1], False)
     try:
         stream.write(bytearray(json.dumps(content, indent=2, ensure_ascii=False), "utf-8"))
     finally:
         stream.close()
+    _rename(spark, draft, path, replace)
+
+
+def claim(spark: SparkSession, path: str, inputs: dict, what_else: str) -> None:
+    """Record what a resumable job works on. Raises ``ValueError`` if an earlier run recorded something else there."""
+    if not exists(spark, path):
+        write_json(spark, path, inputs)
+    elif read_json(spark, path) != json.loads(json.dumps(inputs)):
+        raise ValueError(f"{path} belongs to {what_else}")
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Unless ``folder`` exists, let ``write`` fill a draft, which gets that name when it is complete."""
+    if not exists(spark, folder):
+        parent, _, name = folder.rpartition("/")
+        draft = f"{parent}/draft-{uuid.uuid4().hex}-{name}"
+        write(draft)
+        _rename(spark, draft, folder)
+    return folder
+
+
+def _rename(spark: SparkSession, draft: str, path: str, replace: bool = False) -> None:
+    (system, source), (_, target), hadoop = resolve(spark, draft), resolve(spark, path), spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)

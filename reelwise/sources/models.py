@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators.factors import FactorModel, normalize_vectors, usable_vectors
 from reelwise.settings import AlsParams
 from reelwise.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 USER_FACTORS = "user_factors"
 MOVIE_FACTORS = "movie_factors"
+CATALOGUE = "movies"
 CONTENT_FEATURES = "content_features"
 RATING_MATRIX = "rating_matrix"
 MATRIX_MOVIES = "rating_matrix_movies"
@@ -22,8 +27,12 @@ def save_model(model: FactorModel, folder: str) -> FactorModel:
 
 
 def load_vectors(spark: SparkSession, folder: str, name: str, n_factors: int = AlsParams.n_factors) -> DataFrame:
-    """The usable vectors of one stored table, whatever its columns are called."""
-    return usable_vectors(normalize_vectors(read_table(spark, folder, name)), n_factors)
+    """The usable vectors of one stored table, whatever its columns are called. Warns if none of its rows is one."""
+    stored = normalize_vectors(read_table(spark, folder, name))
+    usable = usable_vectors(stored, n_factors)
+    if usable.isEmpty() and not stored.isEmpty():
+        log.warning("%s in %s has no vector of %d finite numbers; check n_factors", name, folder, n_factors)
+    return usable
 
 
 def load_model(spark: SparkSession, folder: str, n_factors: int = AlsParams.n_factors) -> FactorModel:

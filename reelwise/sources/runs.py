@@ -18,10 +18,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.limits import task_count
-from reelwise.operators.factors import FactorModel
 from reelwise.settings import Settings
 from reelwise.sources import files
-from reelwise.sources.models import load_model
 
 _DEPLOYED_METRICS = "deployed/metrics.json"
 _ARCHIVE_SCHEMA = """
@@ -71,21 +69,13 @@ def deployed_metrics(spark: SparkSession, models_dir: str) -> dict:
     return files.read_json(spark, path)
 
 
-def deployed_model_folder(spark: SparkSession, models_dir: str) -> str | None:
-    """The folder with the deployed model's tables, or None if nothing is deployed."""
+def deployed_model(spark: SparkSession, models_dir: str) -> tuple[str, int] | None:
+    """The folder with the deployed model's tables and the length of its vectors, or None if nothing is deployed."""
     if not files.exists(spark, f"{models_dir}/{_DEPLOYED_METRICS}"):
         return None
-    return _model_folder(spark, models_dir, deployed_metrics(spark, models_dir))
-
-
-def load_deployed_model(spark: SparkSession, models_dir: str) -> FactorModel:
-    """The deployed model's vectors. Raises ``FileNotFoundError`` if nothing has been trained."""
     metrics = deployed_metrics(spark, models_dir)
-    return load_model(spark, _model_folder(spark, models_dir, metrics), metrics["best_params"]["n_factors"])
-
-
-def _model_folder(spark: SparkSession, models_dir: str, metrics: dict) -> str:
-    return Run(spark, models_dir, metrics["run_id"], metrics["started_at"]).model_folder
+    run = Run(spark, models_dir, metrics["run_id"], metrics["started_at"])
+    return run.model_folder, metrics["best_params"]["n_factors"]
 
 
 def archive_trials(trials: DataFrame, folder: str) -> None:

@@ -3,29 +3,54 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.functions.numbers import bucket_of
+from reelwise.limits import task_count
 from reelwise.sources import files
 
-# Labels of the commits that stand in for earlier ones: for all of them, and for all since the last snapshot.
+# Labels of the commits that stand in for earlier ones: for all of them, and for the latest few.
 _SNAPSHOT = "snapshot"
 _DIGEST = "digest"
 _MAX_LIVE_COMMITS = 16
+_BUCKET = "key_bucket"
+
+
+class _Log:
+    """The finished commits, each named ``<number>-<earlier commits that stay live>-<buckets>-<random>-<label>``."""
+
+    def __init__(self, commits: Iterable[str], n_buckets: int) -> None:
+        self.all: list[str] = []
+        self.live: list[str] = []
+        self.labels: set[str] = set()
+        self.n_buckets = n_buckets
+        for commit in commits:
+            self.add(commit)
+
+    def add(self, commit: str) -> None:
+        _, n_kept, n_buckets, _, label = commit.split("-", 4)
+        self.all.append(commit)
+        self.labels.add(label)
+        self.live[int(n_kept) :], self.n_buckets = [commit], int(n_buckets)
+
+    def new_name(self, n_kept: int, label: str) -> str:
+        return f"{len(self.all):09d}-{n_kept}-{self.n_buckets}-{uuid.uuid4().hex[:12]}-{label}"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered commits, for one writer at a time.
+    """A folder of numbered commits, for one writer at a time. The writer lists them once.
 
     A commit is a Parquet folder that counts only once its empty marker file exists, so a job that stops midway
     changes nothing. With a ``key``, a commit's rows replace earlier rows of the same key; without one they are
-    appended. Nothing is ever removed: superseded folders are left to the store's retention rules.
+    appended. Keyed commits are partitioned by a hash of the key, into as many buckets as the session had shuffle
+    partitions at the first commit. Nothing is ever removed: superseded folders are left to the store's retention rules.
     """
 
     spark: SparkSession
@@ -33,77 +58,99 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self._fields.names
 
     def is_new(self) -> bool:
         """Whether no commit has finished yet."""
-        return not self._commits()
+        return not self._log.all
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
-        return any(_label(commit) == label for commit in self._commits())
+        return label in self._log.labels
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Add rows, at most one per key."""
-        self._write(rows, label)
-        if self.key and len(self._live_commits()) > _MAX_LIVE_COMMITS:
+        self._write(rows, len(self._log.live), label)
+        if len(self._log.live) > _MAX_LIVE_COMMITS:
             self._compact()
 
     def read(self) -> DataFrame:
-        """The current rows. While the changes since the last snapshot are few, the snapshot is not shuffled."""
-        commits = self._live_commits()
-        if not self.key or len(commits) < 2:
-            return self._scan(commits)
-        base, *later = commits
-        unchanged = self._scan([base]).join(self._scan(later).select(*self.key), list(self.key), "left_anti")
-        return self._latest_rows(later).unionByName(unchanged)
+        """The current rows, also those that another job has just written."""
+        return self._merged(self._read_log().live)
 
     def read_first(self) -> DataFrame:
         """The rows that the table started with."""
-        return self._scan(self._commits()[:1])
+        return self._merged(self._log.all[:1])
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``."""
-        return self.read().join(rows.select(*self.key), list(self.key), "left_semi")
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        commit = f"{len(self._commits()):09d}-{uuid.uuid4().hex[:12]}-{label}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{commit}")
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit}")
-
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
-
-    def _live_commits(self) -> list[str]:
-        live: list[str] = []
-        for commit in self._commits():
-            n_kept = {_SNAPSHOT: 0, _DIGEST: 1}.get(_label(commit), len(live))
-            live[n_kept:] = [commit]
-        return live
+        """The current rows whose key occurs in the stored ``rows``. Only the buckets of those keys are read."""
+        if self.is_new():
+            return self._merged([])
+        keys = rows.select(*(F.col(name).cast(self._fields[name].dataType) for name in self.key))
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        versions = self._scan(self._log.live).where(F.col(_BUCKET).isin(buckets))
+        return self._latest(versions.join(keys, list(self.key), "left_semi"), len(self._log.live))
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @cached_property
+    def _log(self) -> _Log:
+        return self._read_log()
+
+    def _read_log(self) -> _Log:
+        return _Log(files.list_names(self.spark, f"{self.path}/_commits"), task_count(self.spark))
+
+    def _bucket(self) -> Column:
+        return bucket_of(self._log.n_buckets, *self.key).cast("int")
+
+    def _write(self, rows: DataFrame, n_kept: int, label: str) -> None:
+        commit, rows = self._log.new_name(n_kept, label), rows.to(self._fields)
+        if self.key:
+            rows = rows.withColumn(_BUCKET, self._bucket()).repartitionById(self._log.n_buckets, _BUCKET)
+        rows.write.parquet(f"{self.path}/{commit}", partitionBy=_BUCKET if self.key else None)
+        marker = f"{self.path}/_commits/{commit}"
+        try:
+            files.create_marker(self.spark, marker)
+        finally:
+            # A store may report a failure after it has created the file.
+            if files.exists(self.spark, marker):
+                self._log.add(commit)
 
     def _compact(self) -> None:
-        """Fold the changes into one commit. The whole table is rewritten only once they have grown to its size."""
-        base, *later = self._live_commits()
-        sizes = [files.size_of(self.spark, f"{self.path}/{commit}") for commit in (base, *later)]
-        if sum(sizes[1:]) < sizes[0]:
-            self._write(self._latest_rows(later), _DIGEST)
-        else:
-            self._write(self.read(), _SNAPSHOT)
-
-    def _latest_rows(self, commits: Sequence[str]) -> DataFrame:
-        if len(commits) == 1:
-            return self._scan(commits)
-        numbered = (self._scan([commit]).withColumn("_commit", F.lit(n)) for n, commit in enumerate(commits))
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-        return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").select(self.columns)
-
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
+        """Fold the latest commits into one. A commit is rewritten only once the later ones have grown to its size."""
+        live = self._log.live
+        sizes = [files.size_of(self.spark, f"{self.path}/{commit}") for commit in live]
+        n_kept = next((n for n in range(len(live) - 2) if sizes[n] <= sum(sizes[n + 1 :])), len(live) - 2)
+        self._write(self._merged(live[n_kept:]), n_kept, _DIGEST if n_kept else _SNAPSHOT)
+
+    def _merged(self, commits: Sequence[str]) -> DataFrame:
+        """The rows that a run of commits leaves. Buckets that only the first of them has are not shuffled."""
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit}" for commit in commits))
-
+        if not self.key:
+            return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit}" for commit in commits))
+        base, later = self._scan(commits[:1]), commits[1:]
+        if not later:
+            return base.select(self.columns)
+        names = {name for commit in later for name in files.list_names(self.spark, f"{self.path}/{commit}")}
+        is_touched = F.col(_BUCKET).isin([int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET)])
+        changes = self._scan(later)
+        unchanged = base.where(is_touched).join(changes.select(*self.key), list(self.key), "left_anti")
+        kept = unchanged.unionByName(base.where(~is_touched)).select(self.columns)
+        return self._latest(changes, len(later)).union(kept)
+
+    def _latest(self, versions: DataFrame, n_commits: int) -> DataFrame:
+        if n_commits > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+            versions = versions.withColumn("_age", age).where("_age = 1")
+        return versions.select(self.columns)
 
-def _label(commit: str) -> str:
-    return commit.split("-", 2)[2]
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
+        """All rows of some keyed commits, with their bucket and their commit's place among those."""
+        reader = self.spark.read.schema(f"{self.schema}, {_BUCKET} int")
+        scans = (reader.parquet(f"{self.path}/{name}").withColumn("_commit", F.lit(n)) for n, name in enumerate(commits))
+        return reduce(DataFrame.union, scans)

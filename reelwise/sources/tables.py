@@ -16,12 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, table_path(folder, name), f"table '{name}'"))
 
 
-def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read a table, or return None if it is missing or an unfinished write left it without data files."""
-    names = files.list_names(spark, table_path(folder, name))
-    return read_table(spark, folder, name) if any(not entry.startswith(("_", ".")) for entry in names) else None
-
-
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table and return a scan of it. An existing table is an error, never overwritten."""
     path = table_path(folder, name)

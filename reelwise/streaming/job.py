@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelwise.operators.arrays import distinct_rows
 from reelwise.sources.scratch import materialize, scratch_scope
 from reelwise.sources.stored_table import StoredTable
 
@@ -61,11 +61,10 @@ class StreamJob:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. For use with :func:`commit_batches`.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines them before the
-    shuffle. In a stream, the current time is that of the batch, and a replayed batch keeps its time.
+    The rows seen so far are Spark's state, which is versioned by batch number. Copies are first dropped within each
+    Arrow batch, so that a flood of them does not all go to one task.
     """
-    arrivals = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return arrivals.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
 
 
 def append_to_files(stream: DataFrame, folder: str, *partition_by: str) -> StreamJob:
@@ -76,12 +75,18 @@ def append_to_files(stream: DataFrame, folder: str, *partition_by: str) -> Strea
 
 
 def commit_batches(
-    stream: DataFrame, folder: str, key: Sequence[str] = (), step: Step | None = None, schema: str | None = None
+    stream: DataFrame,
+    folder: str,
+    key: Sequence[str] = (),
+    step: Step | None = None,
+    schema: str | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
     """Commit each micro-batch to a stored table: as upserts if there is a ``key``, else as new rows.
 
-    ``step`` turns a batch and the table so far into the rows to commit, which have the given ``schema``. Commits are
-    labelled with their batch number, so a batch that is replayed after a stop is not stored again.
+    ``step`` turns a batch and the table so far into the rows to commit, which have the given ``schema``. It gets a
+    stored copy of the batch, or of what ``condense`` reduces the batch to. Commits are labelled with their batch
+    number, so a batch that is replayed after a stop is not stored again.
     """
     spark = stream.sparkSession
     table = StoredTable(spark, f"{folder}/table", schema or stream.schema.toNullable().toDDL(), key)
@@ -96,7 +101,7 @@ def commit_batches(
         else:
             with scratch_scope(spark):
                 # Read back in the job's own session, as a stream's session has adaptive execution turned off.
-                table.commit(step(materialize(batch, spark), table), label)
+                table.commit(step(materialize(condense(batch), spark), table), label)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
     return StreamJob(spark, writer.foreachBatch(commit), table.read)

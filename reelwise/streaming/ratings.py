@@ -66,13 +66,15 @@ def track_genres_by_year(ratings: DataFrame, catalogue: DataFrame, folder: str)
     key = ["genre", "rating_year"]
     dated = valid_ratings(ratings).select("movie_id", "rating", utc_year(F.col("ts")).alias("rating_year"))
 
-    def add_batch(batch: DataFrame, table: StoredTable) -> DataFrame:
-        per_movie = statistics.rating_totals(batch, "movie_id", "rating_year")
+    def condense(batch: DataFrame) -> DataFrame:
+        return statistics.rating_totals(batch, "movie_id", "rating_year")
+
+    def add_batch(per_movie: DataFrame, table: StoredTable) -> DataFrame:
         new = materialize(statistics.genre_totals(per_movie, catalogue, "rating_year"))
         return statistics.add_totals(new.unionByName(table.read_matching(new)), *key)
 
     schema = "genre string, rating_year int, n_ratings bigint, rating_sum double"
-    job = commit_batches(drop_incomplete(dated, "rating_year"), folder, key, add_batch, schema)
+    job = commit_batches(drop_incomplete(dated, "rating_year"), folder, key, add_batch, schema, condense)
     return job.viewed_as(statistics.with_mean)
 
 

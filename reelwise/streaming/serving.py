@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from reelwise.operators.cleaning import drop_incomplete
 from reelwise.operators.content import TfIdf, feature_rows
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.serving import ANSWER_SCHEMA, answer_requests
+from reelwise.operators.serving import ANSWER_SCHEMA, prepare_answers
 from reelwise.sources.csv import parse_movie_lines
+from reelwise.sources.scratch import materialize
 from reelwise.streaming.job import StreamJob, append_to_files, commit_batches, first_arrivals
 
 
 def serve_requests(requests: DataFrame, model: FactorModel, catalogue: DataFrame, folder: str) -> StreamJob:
-    """Append the answer to each request, once, however late or often that request is logged."""
+    """Append the answer to each request, once, however late or often it is logged. The model is prepared only once."""
+    answer = prepare_answers(model, materialize(catalogue.select("movie_id", "title")))
     first_seen = first_arrivals(requests.select("request_id", "user_id", "top_n"))
-    return commit_batches(
-        first_seen, folder, step=lambda batch, _: answer_requests(batch, model, catalogue), schema=ANSWER_SCHEMA
-    )
+    return commit_batches(first_seen, folder, step=lambda batch, _: answer(batch), schema=ANSWER_SCHEMA)
 
 
 def featurize_lines(lines: DataFrame, weights: TfIdf, folder: str) -> StreamJob:

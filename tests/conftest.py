@@ -1,11 +1,11 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelwise.limits import CONF_PREFIX
 from tests import odd_tables
-from tests.support import SCHEMAS, write_tables
+from tests.support import SCHEMAS, plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,19 @@ def no_broadcast(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1}, hot_key_rows=20)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every frame that is written during the test, intermediate tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -61,6 +74,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())

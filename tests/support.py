@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -54,6 +55,15 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(*plans):
+    """No plan has a cross join or a row-at-a-time Python function."""
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:

@@ -1,16 +1,18 @@
 """Fitted values are not fixed, so these tests check held-out accuracy and what must hold for any fit."""
 
 from collections import Counter
+from dataclasses import fields
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from reelwise.limits import Limits
 from reelwise.operators.als import TrainingSet, fit_als
 from reelwise.operators.metrics import prediction_errors
 from reelwise.operators.splits import select_splits, split_one_pass
 from reelwise.plans import inputs, serving, sql, training
-from reelwise.settings import AlsParams
+from reelwise.settings import SOLVERS, AlsParams, Settings
 from reelwise.sources.models import load_model
 from tests.support import assert_matches_sql, assert_same_rows, best_lists, frame, rows_of, run_sql
 
@@ -41,16 +43,28 @@ def rmse(rows):
     return np.sqrt(np.mean([(row.prediction - row.rating) ** 2 for row in rows]))
 
 
-@pytest.mark.parametrize("limits", [{}, {"als_block_rows": 10}], ids=["mllib", "blocked"])
-def test_planted_matrix_is_recovered(spark, configure, limits):
-    configure(**limits)
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_planted_matrix_is_recovered(spark, solver):
     labelled = split_one_pass(frame(spark, "ratings", PLANTED))
-    model = fit_als(select_splits(labelled, "train"), AlsParams(4, 0.01, 10))
+    model = fit_als(select_splits(labelled, "train"), AlsParams(4, 0.01, 10), Settings(solver=solver))
     errors = prediction_errors(model.predict(select_splits(labelled, "test"))).first()
     assert errors.n_scored == errors.n_ratings > 100
     assert errors.rmse < 0.2
 
 
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_no_limit_changes_the_model(spark, configure, caplog, solver):
+    def fit():
+        ratings = frame(spark, "ratings", PLANTED[:400])
+        return rows_of(fit_als(ratings, AlsParams(3, 0.1, 1), Settings(solver=solver)).movies)
+
+    first = fit()
+    assert not caplog.text
+    configure(**{limit.name: 30 for limit in fields(Limits)})
+    assert_same_rows(fit(), first, 1e-5)
+    assert ("solver = 'split'" in caplog.text) == ("n_blocks = 14" in caplog.text) == (solver == "mllib")
+
+
 def test_fit_follows_the_seed_but_not_the_partitioning(spark):
     ratings, params = frame(spark, "ratings", PLANTED), AlsParams(3, 0.1, 2)
     prepared = TrainingSet(ratings)

@@ -2,12 +2,31 @@
 
 import pytest
 
+from reelwise.operators.search import dense, sparse, tiles
 from reelwise.plans import exploration, neighbors, recommendations, sql
 from tests.support import rows_of, run_sql
 
 ALL_USERS_MATRIX = "matrix AS (SELECT movie_id, user_id, avg(rating) AS avg_rating FROM clean GROUP BY ALL)"
 
 
+@pytest.fixture
+def no_exact_search(monkeypatch):
+    """Make an exact search fail for more seeds than an audit takes."""
+    search, one_way_tiles, make_blocks = dense.ProductIndex.search, sparse._one_way_tiles, sparse.Blocks.__init__
+
+    def refuse(*arguments):
+        raise AssertionError("The full exact search ran")
+
+    def blocks(self, vectors):
+        make_blocks(self, vectors)
+        self.n_vectors = vectors.n_vectors
+
+    monkeypatch.setattr(sparse.Blocks, "__init__", blocks)
+    monkeypatch.setattr(sparse, "_mutual_tiles", refuse)
+    monkeypatch.setattr(sparse, "_one_way_tiles", lambda *a: (one_way_tiles if a[0].n_vectors <= 256 else refuse)(*a))
+    monkeypatch.setattr(dense.ProductIndex, "search", lambda *a: (search if a[1].count() <= 256 else refuse)(*a))
+
+
 @pytest.mark.parametrize(
     ("query", "cosines"),
     [
@@ -17,23 +36,44 @@ ALL_USERS_MATRIX = "matrix AS (SELECT movie_id, user_id, avg(rating) AS avg_rati
     ],
     ids=["content", "ratings", "users"],
 )
-@pytest.mark.parametrize(("tables", "block_vectors"), [("medium_dir", 20), ("odd_dir", 1000)])
-def test_approximate_neighbors(spark, request, configure, query, cosines, tables, block_vectors):
-    configure(block_vectors=block_vectors)
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_approximate_neighbors(spark, request, tmp_path, no_exact_search, query, cosines, tables):
     data_dir = request.getfixturevalue(tables)
-    found = rows_of(query(spark, data_dir))
-    best = sql.nearest(10, "cosines WHERE similarity > 0")
-    _, exact = run_sql(data_dir, f"WITH {sql.CLEAN}, {cosines} SELECT seed_id, match_id, similarity FROM {best}")
-    truth = {(seed, match): similarity for seed, match, similarity in exact}
-    assert len({(seed, match) for seed, _, match, _ in found}) == len(found)
-    assert all(seed != match and 1 <= pos <= 10 and score > 0 for seed, pos, match, score in found)
-    assert all(abs(truth.get((seed, match), score) - score) < 1e-9 for seed, _, match, score in found)
-    assert 0.9 <= sum(row[3] for row in found) / sum(truth.values()) <= 1 + 1e-9
+    query(spark, data_dir).toDF("seed_id", "place", "match_id", "listed").write.parquet(f"{tmp_path}/found")
+    statement = f"""
+        WITH {sql.CLEAN}, {cosines}
+        SELECT seed_id, place, match_id, listed, similarity,
+            (SELECT sum(similarity) FROM {sql.nearest(10, "cosines WHERE similarity > 0")})
+        FROM '{tmp_path}/found/*.parquet' LEFT JOIN cosines USING (seed_id, match_id)
+    """
+    seeds, places, matches, listed, true, (best, *_) = zip(*run_sql(data_dir, statement)[1])
+    assert len(set(zip(seeds, matches)) - set(zip(seeds, seeds))) == len(seeds)
+    assert 1 <= min(places) and max(places) <= 10 and min(listed) > 0
+    assert listed == pytest.approx(true, abs=1e-9)
+    assert 0.9 <= sum(listed) / best <= 1 + 1e-9
+
+
+def test_approximate_rating_neighbors_score_fewer_pairs_than_the_exact_search(spark, large_dir, monkeypatch):
+    scored, search_tiles = [], tiles.search_tiles
+
+    def counting(rows, *arguments):
+        ids = "explode(id) AS id" if dict(rows.dtypes)["id"].startswith("array") else "id"
+        members = rows.selectExpr("tile", "int(is_seed) AS seeds", "int(is_candidate) AS candidates", ids).distinct()
+        scored.extend(a * b for _, a, b in members.groupBy("tile").sum("seeds", "candidates").collect())
+        return search_tiles(rows, *arguments)
+
+    def run(query):
+        scored.clear()
+        return query(spark, large_dir).groupBy().sum("similarity").first()[0], sum(scored)
+
+    monkeypatch.setattr(tiles, "search_tiles", counting)
+    best, all_pairs = run(neighbors.similar_movies_by_ratings)
+    found, pairs = run(neighbors.approx_similar_movies_by_ratings)
+    assert 0.9 <= found / best < 1 and pairs < all_pairs
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_approximate_recommendations(spark, request, configure, tables):
-    configure(broadcast_entries=100, head_vectors=128, cone_cell_vectors=64)
+def test_approximate_recommendations(spark, request, no_exact_search, tables):
     data_dir = request.getfixturevalue(tables)
     found = rows_of(recommendations.approx_recommend_from_factors(spark, data_dir))
     _, exact = run_sql(data_dir, recommendations.RECOMMEND_FROM_FACTORS_SQL)

@@ -16,9 +16,10 @@ from reelwise.jobs.evaluate import evaluate
 from reelwise.jobs.explore import explore
 from reelwise.jobs.load import load
 from reelwise.jobs.train import train
+from reelwise.operators.als import TrainingSet
 from reelwise.operators.content import feature_rows
 from reelwise.operators.splits import SPLITS, split_sizes
-from reelwise.plans import exploration, features, inputs, preparation, serving, sql, study, training
+from reelwise.plans import exploration, features, inputs, preparation, recommendations, serving, sql, study, training
 from reelwise.settings import Settings
 from reelwise.sources.csv import MOVIE_FIELDS, RATING_FIELDS
 from reelwise.sources.tables import read_table
@@ -40,7 +41,7 @@ def csv_dir(small_dir, tmp_path_factory):
 def trained(spark, small_dir, csv_dir, tmp_path_factory):
     """A models folder after one training run, that run's folder, and its summary."""
     models_dir = tmp_path_factory.mktemp("models")
-    settings = replace(QUICK, seed=7, train_share=0.7, stop_words=f"{small_dir}/stop_words.parquet")
+    settings = replace(QUICK, seed=7, train_share=0.7, n_blocks=2, stop_words=f"{small_dir}/stop_words.parquet")
     summary = train(spark, csv_dir, str(models_dir), settings).first()
     (run_folder,) = (models_dir / "runs").iterdir()
     return models_dir, run_folder, summary
@@ -117,6 +118,13 @@ def test_health_check_follows_the_deployment(spark, small_dir, trained, tmp_path
         assert [row.ok for row in health.where("artifact <> 'movies'").collect()] == [expected, expected]
 
 
+def test_a_trained_model_is_served_with_its_own_catalogue(spark, small_dir, csv_dir, trained):
+    titles = dict(rows_of(inputs.titles(spark, small_dir).select("movie_id", "title")))
+    lists = recommendations.recommend_from_factors(spark, csv_dir, str(trained[0])).collect()
+    assert lists and all(row.title == titles.get(row.movie_id, f"movieId={row.movie_id}") for row in lists)
+    assert all(row.ok for row in serving.check_serving_artifacts(spark, csv_dir, str(trained[0])).collect())
+
+
 def test_evaluation_needs_a_trained_model(spark, csv_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="train a model first"):
         evaluate(spark, csv_dir, str(tmp_path))
@@ -161,7 +169,18 @@ def test_a_new_run_is_served_and_the_old_one_kept(spark, small_dir, csv_dir, tra
     assert_same_rows(rows_of(answers.where("status = 200").drop("status", "title")), expected)
 
 
-def test_study_saves_three_models_and_compares_them(spark, odd_dir, tmp_path):
+def test_study_saves_three_models_and_compares_them_despite_stops(spark, odd_dir, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    for module, step in ((study.models, "save_rating_matrix"), (study.evaluation, "compare_methods")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(module, step, stop)
+            study.recommender_study(spark, odd_dir, str(tmp_path), QUICK)
+    with pytest.raises(ValueError, match="other settings"):
+        study.recommender_study(spark, odd_dir, str(tmp_path), replace(QUICK, refit=False))
+    for owner, finished_step in ((TrainingSet, "fit"), (study, "write_exploration"), (study, "_lists")):
+        monkeypatch.setattr(owner, finished_step, stop)
     findings = {row[:3]: row.value for row in study.recommender_study(spark, odd_dir, str(tmp_path), QUICK).collect()}
     assert {stage for stage, _, _ in findings} == {"exploration", "split", "tuning", "test", "comparison"}
     assert findings["tuning", "trial_02", "is_best"] == 1

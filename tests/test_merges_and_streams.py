@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 
-from reelwise.plans import preparation, streams
+from reelwise.plans import inputs, preparation, streams
 from reelwise.sources import files
+from reelwise.sources.models import load_model
 from reelwise.sources.tables import stream_table
-from reelwise.streaming import ratings
+from reelwise.streaming import ratings, serving
 from tests import odd_tables
 from tests.support import arrow_table, assert_matches_sql, rows_of, write_tables
 
@@ -82,6 +84,17 @@ def test_stream_survives_a_stop_during_a_batch(spark, tmp_path, monkeypatch, aft
     assert_matches_sql(result, arrivals.data_dir, streams.STREAM_POPULAR_MOVIES_SQL)
 
 
+def test_three_batches_of_requests_share_one_broadcast_of_the_model(spark, tmp_path, monkeypatch):
+    arrivals, shared, broadcast = Arrivals(tmp_path, "rec_requests", 3), [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *arguments: shared.append(1) or broadcast(*arguments))
+    for _ in range(3):
+        arrivals.deliver()
+    requests, titles = stream_table(spark, arrivals.data_dir, "rec_requests", 1), inputs.titles(spark, arrivals.data_dir)
+    job = serving.serve_requests(requests, load_model(spark, arrivals.data_dir), titles, f"{tmp_path}/output")
+    assert_matches_sql(job.catch_up(), arrivals.data_dir, streams.STREAM_SERVE_REQUESTS_SQL)
+    assert len(shared) == 1 and len(list(tmp_path.glob("output/table/*-batch-*"))) == 3
+
+
 def test_running_ingest_files_every_line_once(spark, tmp_path):
     arrivals = Arrivals(tmp_path, "rating_lines", 3)
     arrivals.deliver()

@@ -1,12 +1,11 @@
 """Every query that has a SQL statement returns what that statement does."""
 
-import re
 import sys
 
 import pytest
 
 from reelwise.commands import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable, plan_of
 
 STATEMENTS = {
     name: statement
@@ -14,17 +13,14 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
-UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, capsys, name, tables):
+def test_query_matches_its_sql(spark, request, written_plans, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
-    result.explain()
-    assert not UNSCALABLE_OPERATORS.search(capsys.readouterr().out)
+    assert_scalable(*written_plans, plan_of(result))
 
 
 @pytest.mark.parametrize(
@@ -78,6 +74,11 @@ def test_named_ids_get_their_part_of_the_full_result(spark, odd_dir, name, argum
     assert_matches_sql(result, odd_dir, f"FROM ({STATEMENTS[name]}) WHERE {condition}")
 
 
+def test_ratings_are_not_copied_to_find_their_hot_movies(spark, odd_dir, no_broadcast, written_plans):
+    QUERIES["ratings_with_titles"](spark, odd_dir)
+    assert not written_plans
+
+
 def test_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="user_factors"):
         QUERIES["serve_recommendation_requests"](spark, str(tmp_path))

@@ -9,10 +9,11 @@ from hypothesis.extra.numpy import arrays
 
 from reelwise.functions.numbers import UNROUNDED_SCALE
 from reelwise.operators.search import approximate, tiles
-from reelwise.operators.search.dense import top_products
+from reelwise.operators.search.dense import prepare_products, top_mutual_cosines, top_products
 from reelwise.operators.search.kernels import Rule, best_matches, read_vectors
 from reelwise.operators.search.sparse import UnitVectors, top_sparse_cosines
 from reelwise.operators.search.terms import top_term_cosines, unit_term_vectors
+from reelwise.sources.scratch import scratch_scope
 from tests.support import assert_same_rows, best_lists, rows_of, unit_rows
 
 INDEXED = {
@@ -124,6 +125,25 @@ def test_dense_search(spark, configure, limits, excluding):
     assert_same_rows(rows_of(top_products(vectors, vectors, rule, excluded)), expected_lists(matrix, rule, pairs))
 
 
+@pytest.mark.parametrize("cell_vectors", [7, 60])
+def test_dense_search_in_symmetric_tiles(spark, configure, cell_vectors):
+    configure(broadcast_entries=10, cone_cell_vectors=cell_vectors)
+    matrix, rule = unit_rows(clustered_matrix(150, 6, 5)), Rule(5, skip_self=True)
+    matrix[100:], matrix[5:8] = matrix[20], 0
+    found = top_mutual_cosines(spark.createDataFrame(dense_table(matrix)), rule)
+    assert_same_rows(rows_of(found), expected_lists(matrix, rule))
+
+
+def test_a_prepared_index_outlives_the_scratch_tables_of_a_search(spark, configure):
+    configure(**INDEXED)
+    matrix = clustered_matrix(100, 6, 5)
+    vectors = spark.createDataFrame(dense_table(matrix))
+    search = prepare_products(vectors)
+    for rule in (Rule(2), Rule(7)):
+        with scratch_scope(spark):
+            assert_same_rows(rows_of(search(vectors, rule)), expected_lists(matrix, rule))
+
+
 @pytest.mark.parametrize("limits", [{"scan_vectors": 10}, INDEXED], ids=["thinned", "indexed"])
 @pytest.mark.parametrize(
     ("rule", "excluding"),
@@ -163,6 +183,23 @@ def test_sparse_search_for_chosen_seeds(spark, configure):
     assert_same_rows(rows_of(top_sparse_cosines(unit_entries(spark, matrix), rule, seed_ids)), expected)
 
 
+def test_pairs_shuffled_beside_a_hot_movie_grow_linearly(spark, configure, monkeypatch):
+    configure(tile_entries=400)
+    shuffled, keep_best, rule = [], tiles.keep_best, Rule(5, skip_self=True)
+
+    def counting(matches, rule):
+        shuffled.append(matches.count())
+        return keep_best(matches, rule)
+
+    monkeypatch.setattr(tiles, "keep_best", counting)
+    for n_movies in (100, 400):
+        matrix = np.random.default_rng(7).integers(1, 6, (n_movies, 150)).astype(float)
+        matrix[1:, 1:] *= np.random.default_rng(8).random((n_movies - 1, 149)) < 0.035
+        found = top_sparse_cosines(unit_entries(spark, matrix), rule)
+        assert_same_rows(rows_of(found), expected_lists(unit_rows(matrix), rule))
+        assert shuffled.pop() <= (rule.k + 2) * n_movies
+
+
 @pytest.fixture
 def visits(monkeypatch):
     """The number of visits of a seed to a cell, for each step of an indexed search."""

@@ -2,18 +2,22 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelwise.operators import merge
 from reelwise.operators.cleaning import valid_ratings
 from reelwise.operators.tuning import logged_trials
-from reelwise.plans import features, serving
+from reelwise.plans import features, recommendations, serving
 from reelwise.sources import csv, files, scratch, stored_table
 from reelwise.sources.runs import archive_trials, read_archive
 from reelwise.sources.stored_table import StoredTable
 from reelwise.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 # Damaged lines, made up for the test, and the valid rating that each gives.
 RATING_LINES = {
@@ -51,6 +55,13 @@ def test_catalogue_fields_are_found_by_header(spark, tmp_path):
         csv.scan_ratings_csv(spark, str(path))
 
 
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("userId,movieId,rating,timestamp\n1,100,4.0,10\n")
+    (tmp_path / "b.csv").write_text("movieId,userId,rating,timestamp\n300,3,5.0,10\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="(?s)[ab].csv.*header does not conform"):
+        csv.scan_ratings_csv(spark, str(tmp_path)).collect()
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
@@ -94,6 +105,30 @@ def test_compaction_keeps_the_latest_rows(spark, tmp_path, monkeypatch, n_starti
     assert table.read_first().count() == n_starting_rows
 
 
+def test_appended_rows_are_compacted_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MAX_LIVE_COMMITS", 3)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for batch in range(8):
+        table.commit(spark.range(batch, batch + 2, numPartitions=1), f"batch-{batch}")
+    assert sorted(row.id for row in table.read().collect()) == sorted([*range(8), *range(1, 9)])
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+
+
+def test_a_delivery_of_one_row_reads_one_bucket(spark, tmp_path):
+    table = merge.current_ratings_table(spark, str(tmp_path))
+    merge.start_ratings(table, frame(spark, "ratings", [(user, 1, 3.0, 10) for user in range(100)]))
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/*/*.parquet")}
+    others = {path: data for path, data in others.items() if 7 not in pq.read_table(path)["user_id"].to_pylist()}
+    assert len(others) == 3
+    # Made-up damage: reading any other bucket would fail.
+    for path, data in others.items():
+        path.write_bytes(bytes(len(data)))
+    merge.merge_ratings(table, frame(spark, "ratings", [(7, 1, 5.0, 20)]))
+    for path, data in others.items():
+        path.write_bytes(data)
+    assert sorted(rows_of(table.read())) == [(7, 1, 5.0, 20) if n == 7 else (n, 1, 3.0, 10) for n in range(100)]
+
+
 def test_unfinished_commit_is_invisible(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     with pytest.raises(PySparkException):
@@ -140,3 +175,46 @@ def test_conversion_reports_refused_vectors_and_never_overwrites(spark, odd_dir,
     assert dict(rows_of(health)) == {"user_factors": True, "movie_factors": True, "movies": False}
     with pytest.raises(FileExistsError):
         serving.convert_factor_exports(spark, odd_dir, str(tmp_path))
+
+
+@pytest.fixture
+def export_dir(tmp_path):
+    """A sound export of a model with ten factors, its catalogue and one request."""
+    return write_tables(
+        tmp_path,
+        user_factors=[(1, [1.0] * 10)],
+        movie_factors=[(5, [0.25] * 10), (6, [0.5] * 10)],
+        movies=[(6, "Six", "Drama")],
+        rec_requests=[(9, None, 1, 1)],
+    )
+
+
+def test_an_export_of_ten_factors_is_converted_checked_and_served(spark, export_dir, caplog):
+    converted = f"{export_dir}/converted"
+    assert serving.convert_factor_exports(spark, export_dir, converted, n_factors=10).count() == 3
+    assert all(row.ok for row in serving.check_serving_artifacts(spark, export_dir, converted).collect())
+    answers = serving.serve_recommendation_requests(spark, export_dir, models_dir=converted, n_factors=10)
+    assert rows_of(answers) == [(9, 1, 200, 6, "Six", 5.0)] and "check n_factors" not in caplog.text
+    assert recommendations.recommend_from_factors(spark, export_dir).isEmpty() and "check n_factors" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("columns", "n_bytes", "expected"),
+    [
+        ({"id": [1], "features": [[1.0] * 10]}, 100, (0, 0, None, None, False)),
+        ({"userId": [1], "factors": [[1.0] * 10]}, None, (1, 0, 10, 10, True)),
+        ({"id": [1, 2]}, None, (2, 2, None, None, False)),
+        ({"id": [1], "features": ["text"]}, None, (1, 1, None, None, False)),
+    ],
+    ids=["truncated", "other names", "no vectors", "wrong type"],
+)
+def test_health_check_reports_a_damaged_artifact(spark, export_dir, columns, n_bytes, expected):
+    # The damage is made up for the test.
+    path = Path(export_dir, "user_factors.parquet")
+    pq.write_table(pa.table(columns), path)
+    path.write_bytes(path.read_bytes()[:n_bytes])
+    assert rows_of(serving.check_serving_artifacts(spark, export_dir)) == [
+        ("user_factors", *expected),
+        ("movie_factors", 2, 0, 10, 10, True),
+        ("movies", 1, 0, None, None, True),
+    ]

@@ -1,13 +1,15 @@
 """A catalogue and ratings small enough to work out by hand."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import IDF
 
-from reelwise.operators import content, distribution, matrix, metrics, recommend, similarity, statistics
-from reelwise.operators.factors import FactorModel, artifact_health, normalize_vectors
+from reelwise.operators import content, distribution, evaluation, matrix, metrics, recommend, similarity, statistics
+from reelwise.operators.factors import FactorModel, normalize_vectors
+from reelwise.operators.health import artifact_health
 from reelwise.operators.joins import attach_titles
 from reelwise.operators.serving import answer_requests
 from tests.support import assert_same_rows, frame, rows_of
@@ -30,6 +32,8 @@ RATINGS = [
     (3, 4, 0.5, 978_307_600),
     (4, 4, 3.0, 978_307_700),
 ]
+# The squared weight of a term or genre that one, two or three of the five movies have.
+IN_ONE, IN_TWO, IN_THREE = (math.log(6 / (n + 1)) ** 2 for n in (1, 2, 3))
 
 
 @pytest.fixture
@@ -113,6 +117,82 @@ def test_scores_are_unclipped_and_ties_go_to_the_smallest_id(model, movies):
     assert sorted(rows_of(lists)) == expected
 
 
+def test_hybrid_falls_back_on_the_favorite_for_unknown_users(model, ratings, movies):
+    lists = recommend.hybrid(model, statistics.favorite_movies(ratings), content.tfidf_features(movies), k=1)
+    harbor, lamp, say_hi = 4 * IN_TWO + IN_THREE, 2 * IN_ONE + 2 * IN_TWO, 4 * IN_ONE + IN_TWO + IN_THREE
+    same_year, same_genre = IN_TWO / math.sqrt(lamp * harbor), IN_TWO / math.sqrt(lamp * say_hi)
+    by_content = [(3, 1, "content", 1, same_year), (4, 1, "content", 3, same_genre)]
+    assert_same_rows(rows_of(lists), [(1, 1, "factors", 1, 5.5), (2, 1, "factors", 3, 4.5), *by_content])
+
+
+def test_user_neighbors_vote_for_unseen_movies(ratings):
+    one_two, one_three, three_four = 40 / math.sqrt(51 * 32), 4.5 / math.sqrt(51 * 20.5), 0.5 / math.sqrt(20.5)
+    expected = [
+        (1, 1, 4, 0.5 * one_three, 1),
+        (2, 1, 3, one_two, 1),
+        (3, 1, 1, 5 * one_three, 1),
+        (3, 2, 2, 5 * one_three, 1),
+        (4, 1, 3, 4.5 * three_four, 1),
+    ]
+    assert_same_rows(rows_of(recommend.by_user_neighbors(matrix.full_matrix(ratings))), expected)
+
+
+def test_movie_neighbors_name_the_largest_contribution(ratings):
+    harbor_lamp, lamp_say_hi = 5 / math.sqrt(41 * 21.25), 2.25 / math.sqrt(21.25 * 9.25)
+    expected = [
+        (1, 1, 4, lamp_say_hi, 3),
+        (2, 1, 3, 8 * harbor_lamp, 1),
+        (3, 1, 1, 4.5 * harbor_lamp, 3),
+        (3, 2, 2, 4.5 * harbor_lamp, 3),
+        (4, 1, 3, 3 * lamp_say_hi, 4),
+    ]
+    assert_same_rows(rows_of(recommend.by_movie_neighbors(matrix.full_matrix(ratings))), expected)
+    # Without their first rating of the sequel, user 2 likes it better than the original, which ends the tie.
+    untied = recommend.by_movie_neighbors(matrix.full_matrix(ratings.where("ts <> 978307300")))
+    assert untied.where("user_id = 2").first().because_id == 2
+
+
+def test_genre_profiles_come_from_liked_movies(ratings, movies):
+    drama = IN_THREE / (IN_TWO + IN_THREE)
+    expected = [(1, 1, 4, drama), (1, 2, 5, 0.0), (2, 1, 4, drama), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
+    assert_same_rows(rows_of(recommend.by_genre_profile(ratings, movies, k=2)), expected)
+
+
+def test_a_cold_movie_borrows_the_mean_vector_of_its_nearest_donors(model, movies):
+    borrowed = similarity.borrow_vectors(content.tfidf_features(movies), model.movies, k=2)
+    assert_same_rows(rows_of(borrowed), [(4, 1, (1 + 5.5) / 2, 2), (4, 2, (2 + 0) / 2, 2)])
+
+
+def test_precision_counts_later_likes_among_unseen_movies(model, ratings):
+    per_user = evaluation.model_precision(model, ratings, cut=946_684_800, k=2)
+    assert_same_rows(rows_of(per_user), [(1, 1, 1, 0.5, 1.0), (2, 2, 1, 0.5, 0.5)])
+
+
+def test_precision_of_the_favorites_neighbors(spark):
+    past = [(user, movie, 6.0 - movie, 1) for user in range(50) for movie in (1, 2, 3)] + [(99, 7, 5.0, 1)]
+    later = [(user, 2, 4.0 if user < 10 else 3.5, 2) for user in range(15)] + [(20, 3, 5.0, 2), (99, 2, 5.0, 2)]
+    summary = evaluation.favorite_neighbor_precision(frame(spark, "ratings", past + later), cut=2, k=1)
+    assert rows_of(summary) == [(51, 50, 50, 10, 1, 0.2)]
+
+
+def test_coverage_counts_listed_catalogue_movies(model, movies):
+    coverage = metrics.coverage_by_genre(recommend.by_factors(model, 2), movies)
+    listed = [("Action", 2, 1, 2, 0.5), ("Drama", 3, 1, 2, 1 / 3), ("Comedy", 2, 1, 1, 0.5)]
+    assert_same_rows(rows_of(coverage), [*listed, ("(no genres listed)", 1, 0, 0, 0.0)])
+
+
+def test_cold_start_groups(model, ratings, movies):
+    reach = metrics.catalogue_reach(movies, ratings, model.movies, min_ratings=3)
+    assert_same_rows(rows_of(reach), [(True, True, 1, 3, 0.2), (True, False, 2, 4, 0.4), (False, False, 2, 2, 0.4)])
+
+
+def test_errors_by_genre_leave_out_cold_ratings(model, ratings, movies):
+    misses = [0.5, 4, 1.25, 0.5, 2.5]
+    errors = math.sqrt(sum(miss**2 for miss in misses) / 5), sum(misses) / 5
+    expected = [("Action", 5, 5, *errors), ("Drama", 7, 5, *errors), ("Comedy", 4, 1, 0.0, 0.0)]
+    assert_same_rows(rows_of(metrics.errors_by_genre(model.predict(ratings), movies)), expected)
+
+
 def test_lists_survive_nesting(model):
     lists = recommend.by_factors(model)
     nested = recommend.nest_lists(lists)
@@ -137,8 +217,13 @@ def test_errors_equal_mllib_evaluator(spark):
 
 
 def test_health_check(spark, model, movies):
-    def verdicts(*artifacts):
-        return {row.artifact: row.ok for row in artifact_health(spark, *artifacts).collect()}
+    def load(table):
+        if table is None:
+            raise FileNotFoundError
+        return table
+
+    def verdicts(*tables):
+        return {row.artifact: row.ok for row in artifact_health(spark, *(partial(load, t) for t in tables)).collect()}
 
     longer = model.movies.union(frame(spark, "movie_factors", [(4, [1, 2, 3])]))
     assert verdicts(model.users, model.movies, movies) == {"user_factors": True, "movie_factors": True, "movies": True}
