@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
@@ -15,9 +15,9 @@ from reelwise.settings import Settings
 from reelwise.sources.scratch import scratch_scope
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Command] = JOBS | QUERIES) -> None:
     """Run one command, then show or save its result. Master and resources come from ``spark-submit``."""
-    parser = build_parser()
+    parser = build_parser(commands)
     options = vars(parser.parse_args(argv))
     command, result_path, n_shown = options.pop("command"), options.pop("save_result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -35,11 +35,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"reelwise: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Command]) -> argparse.ArgumentParser:
     """One subcommand per job and query, with an option for each of its function's parameters."""
-    parser = argparse.ArgumentParser(prog="reelwise", description="Ratings analytics and movie recommendation.")
+    parser = argparse.ArgumentParser(prog="reelwise", description="Run a job or query on a data folder.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, command in (JOBS | QUERIES).items():
+    for name, command in commands.items():
         description = inspect.getdoc(command)
         sub = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         sub.set_defaults(command=command)

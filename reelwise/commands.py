@@ -25,7 +25,7 @@ from reelwise.plans import (
 Command = Callable[..., DataFrame]
 
 
-def _commands_in(*modules: ModuleType) -> dict[str, Command]:
+def commands_in(*modules: ModuleType) -> dict[str, Command]:
     return {
         name: function
         for module in modules
@@ -37,7 +37,7 @@ def _commands_in(*modules: ModuleType) -> dict[str, Command]:
     }
 
 
-JOBS = _commands_in(load, explore, train, evaluate)
-QUERIES = _commands_in(
+JOBS = commands_in(load, explore, train, evaluate)
+QUERIES = commands_in(
     preparation, exploration, features, neighbors, recommendations, training, quality, serving, study, streams
 )

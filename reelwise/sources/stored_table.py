@@ -152,5 +152,5 @@ class StoredTable:
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         """All rows of some keyed commits, with their bucket and their commit's place among those."""
         reader = self.spark.read.schema(f"{self.schema}, {_BUCKET} int")
-        scans = (reader.parquet(f"{self.path}/{name}").withColumn("_commit", F.lit(n)) for n, name in enumerate(commits))
-        return reduce(DataFrame.union, scans)
+        scans = (reader.parquet(f"{self.path}/{commit}") for commit in commits)
+        return reduce(DataFrame.union, (scan.withColumn("_commit", F.lit(n)) for n, scan in enumerate(scans)))

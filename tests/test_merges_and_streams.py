@@ -89,7 +89,8 @@ def test_three_batches_of_requests_share_one_broadcast_of_the_model(spark, tmp_p
     monkeypatch.setattr(SparkContext, "broadcast", lambda *arguments: shared.append(1) or broadcast(*arguments))
     for _ in range(3):
         arrivals.deliver()
-    requests, titles = stream_table(spark, arrivals.data_dir, "rec_requests", 1), inputs.titles(spark, arrivals.data_dir)
+    requests = stream_table(spark, arrivals.data_dir, "rec_requests", 1)
+    titles = inputs.titles(spark, arrivals.data_dir)
     job = serving.serve_requests(requests, load_model(spark, arrivals.data_dir), titles, f"{tmp_path}/output")
     assert_matches_sql(job.catch_up(), arrivals.data_dir, streams.STREAM_SERVE_REQUESTS_SQL)
     assert len(shared) == 1 and len(list(tmp_path.glob("output/table/*-batch-*"))) == 3
