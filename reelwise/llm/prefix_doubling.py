@@ -8,6 +8,7 @@ al., "Better External Memory Suffix Array Construction", 2008).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.llm.frames import store
-from reelwise.llm.packed import Packed, bounds_of
-from reelwise.operators.joins import join_lookup
+from reelwise.operators.arrays import flatten
 
 
 def repeated_prefixes(suffixes: DataFrame, min_length: int) -> DataFrame:
@@ -47,25 +47,37 @@ def rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort rows by their 64-bit keys, drop the unique ones, and replace the keys by ``rank``.
 
     The rank is the first position with the same keys. The position is part of the sort order, so a run of equal keys
-    may spread over many tasks. Runs at the border of a batch carry their keys along and are joined up afterwards.
+    may spread over many partitions. Their first and last rows, two per partition, are collected to join such runs up.
     """
-    carried = rows.drop(*keys).schema
-    schema = StructType([*carried]).add("rank", "long").add("border", "binary")
+    schema = StructType([*rows.schema.toNullable()]).add("rank", "long").add("is_repeated", "boolean")
+    ordered = rows.repartitionByRange(*keys, "position").sortWithinPartitions(*keys, "position")
+    ranked, pieces = store(ordered.mapInArrow(lambda batches: _rank_runs(batches, keys), schema)), defaultdict(set)
+    for rank, *values in ranked.where(F.col(keys[0]).isNotNull()).select("rank", *keys).collect():
+        pieces[tuple(values)].add(rank)
+    whole = {rank: min(ranks) for ranks in pieces.values() if len(ranks) > 1 for rank in ranks}
+    renamed = pa.table({"rank": pa.array(whole, pa.int64()), "whole": pa.array(whole.values(), pa.int64())})
+    joined = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(renamed)), "rank", "left")
+    repeated = joined.where(F.col("is_repeated") | F.col("whole").isNotNull())
+    return repeated.withColumn("rank", F.coalesce("whole", "rank")).drop(*keys, "is_repeated", "whole")
 
-    def rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            values = np.column_stack([batch[key].to_numpy() for key in keys])
-            begins = np.append(True, np.logical_or.reduce([column[1:] != column[:-1] for column in values.T]))
-            run = np.cumsum(begins) - 1
-            at_border = (run == 0) | (run == run[-1])
-            borders = Packed(values[at_border].ravel().view(np.uint8), bounds_of(at_border * values[0].nbytes))
-            ranks = batch["position"].to_numpy()[begins][run]
-            columns = [*batch.select(carried.names).columns, ranks, borders.to_arrow().cast(pa.binary())]
-            yield pa.record_batch(columns, schema.names).filter(at_border | (np.bincount(run)[run] > 1))
 
-    ordered = rows.repartitionByRange(*keys, "position").sortWithinPartitions(*keys, "position")
-    ranked, at_border = store(ordered.mapInArrow(rank_runs, schema)), F.length("border") > 0
-    runs = ranked.where(at_border).groupBy("border").agg(F.min("position").alias("rank"), F.count("*").alias("n"))
-    whole_runs = store(runs.where(F.col("n") > 1).drop("n"))
-    joined_up = join_lookup(ranked.where(at_border).drop("rank"), whole_runs, "border")
-    return ranked.where(~at_border).unionByName(joined_up).drop("border")
+def _rank_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The repeated rows of a sorted partition, and its first and last row. Only those two keep their keys."""
+    held, is_first = None, True
+    for batch in filter(len, batches):
+        # Whether a batch's last row is repeated may only show in the next batch, so it is held back with its rank.
+        batch = batch.append_column("rank", batch["position"])
+        batch = batch if held is None else pa.concat_batches([held.drop_columns("is_repeated"), batch])
+        begins = np.append(True, np.logical_or.reduce([np.diff(flatten(batch[key])) != 0 for key in keys]))
+        ranks = flatten(batch["rank"])[begins][np.cumsum(begins) - 1]
+        is_repeated = (ranks != flatten(batch["position"])) | np.append(~begins[1:], False)
+        batch = batch.drop_columns("rank").append_column("rank", ranks).append_column("is_repeated", is_repeated)
+        batch, held = batch[:-1], batch[-1:]
+        if is_first and len(batch):
+            yield batch[:1]
+            batch, is_first = batch[1:], False
+        batch = batch.filter(batch["is_repeated"])
+        no_keys = dict.fromkeys(keys, pa.nulls(len(batch), pa.int64()))
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | no_keys)
+    if held is not None:
+        yield pa.record_batch(held.columns, held.column_names)
