@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import new_folder, scratch_scope
 
 SLICE_SIZE = 1 << 20
 _ARROW_BATCH_BYTES = 4 << 20
@@ -38,7 +38,9 @@ def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(column)]))
 
 
-def batch_function(function: Callable[..., pa.Array], result_type: str, size: int = SLICE_SIZE) -> Callable[..., Column]:
+def batch_function(
+    function: Callable[..., pa.Array], result_type: str, size: int = SLICE_SIZE
+) -> Callable[..., Column]:
     """A column function that runs ``function`` on slices of Arrow arrays, sized by its first argument."""
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -72,15 +74,23 @@ def restore_rows(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return held.withColumns({key: F.col(name)[key] for key in results}).drop(name)
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared folder, and let Spark free the shuffle files that led to it."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    spark = frame.sparkSession
+    path, before = path or new_folder(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(frame)
+        frame.write.parquet(path)
     finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the intermediate tables that it wrote on the way."""
+    path = new_folder(spark, "table")
+    with scratch_scope(spark):
+        return store(compute(), path)
 
 
 def store_numbered(frame: DataFrame) -> DataFrame:

@@ -103,8 +103,9 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` unsigned 32-bit values, the index of its smallest; the first one on a tie."""
     keyed = np.empty((len(values), 2), "<u4")
     keyed[:, 0], keyed[:, 1] = np.arange(len(values), dtype=np.uint32), values
-    least, covered = keyed.view("<u8").ravel(), 1
+    least, spare, covered = keyed.view("<u8").ravel(), np.empty(len(values), "<u8"), 1
     while covered < width:
         step = min(covered, width - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        least, spare = np.minimum(least[:-step], least[step:], out=spare[: len(least[step:])]), least
+        covered += step
     return least.astype(np.uint32)

@@ -1,46 +1,68 @@
 """Suffix ranking by distributed prefix doubling.
 
-A suffix is a row with a ``position``, the ``length`` of the prefix compared so far and a ``rank``. Suffixes have the
-same rank exactly if those prefixes are equal. Each step pairs a suffix's rank with that of the suffix ``offset`` bytes
-on, sorts the pairs and ranks them anew. A suffix leaves once it is unique or its prefix is long enough (Dementiev et
-al., "Better External Memory Suffix Array Construction", 2008).
+A suffix has a ``position``, the ``length`` of the prefix compared so far and a ``rank``. Suffixes have the same rank
+exactly if those prefixes are equal. Each step brings the ranks back into text order, pairs each with that of the suffix
+``offset`` bytes on, and has Spark sort the pairs to rank them anew. A suffix is done once it is unique or its prefix is
+long enough (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
+
+A position is the number of a block of text followed by an offset of ``OFFSET_BITS``. No prefix leaves its block.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.llm.frames import store
-from reelwise.operators.arrays import flatten
+from reelwise.operators.arrays import as_lists, flatten
+
+OFFSET_BITS = 16
+NO_RANK = -1
+_BLOCKS_PER_GROUP_BITS = 8
+
+Columns = dict[str, np.ndarray]
 
 
-def repeated_prefixes(suffixes: DataFrame, min_length: int) -> DataFrame:
-    """Double the prefixes of ranked suffixes, and return those that are still not unique at ``min_length`` or beyond.
+def double_prefixes(suffixes: DataFrame, min_length: int) -> DataFrame:
+    """Double the prefixes of ranked suffixes until each is unique or at least ``min_length`` long.
 
-    ``offset`` must point into the suffix's compared prefix and depend only on that prefix's content.
+    ``offset`` must point into the suffix's compared prefix and depend only on that prefix's content. Returns one row
+    per block, in which every column is a list by position. ``rank`` is ``NO_RANK`` unless the suffix is still repeated.
     """
-    finished = [suffixes.where(F.col("length") >= min_length)]
-    while not (growing := suffixes.where(F.col("length") < min_length)).isEmpty():
-        later = reduce(DataFrame.unionByName, finished, growing).alias("later")
-        joined = growing.alias("own").join(later, F.col("own.position") + F.col("own.offset") == F.col("later.position"))
-        pairs = joined.select(
-            "own.position",
-            (F.col("own.offset") + F.col("later.length")).alias("length"),
-            (F.col("own.offset") + F.col("later.offset")).alias("offset"),
-            F.col("own.rank").alias("own_rank"),
-            F.col("later.rank").alias("later_rank"),
-        )
-        suffixes = rerank(pairs, ["own_rank", "later_rank"])
-        finished.append(suffixes.where(F.col("length") >= min_length))
-    return reduce(DataFrame.unionByName, finished)
+    fields = [*suffixes.dtypes, ("later_rank", "bigint")]
+    schema = ", ".join(["n_pairs bigint", *(f"{name} array<{kind}>" for name, kind in fields)])
+
+    def in_groups(frame: DataFrame, position: Column) -> GroupedData:
+        return frame.withColumn("group", F.shiftright(position, OFFSET_BITS + _BLOCKS_PER_GROUP_BITS)).groupBy("group")
+
+    def first_step(ranked: pa.Table) -> pa.Table:
+        return _pair_up(columns_of(ranked.drop_columns("group")), min_length)
+
+    def next_step(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
+        columns = columns_of(blocks.drop_columns(["group", "n_pairs"]))
+        columns["rank"][columns["later_rank"] != NO_RANK] = NO_RANK
+        columns["rank"][np.searchsorted(columns["position"], flatten(ranked["position"]))] = flatten(ranked["rank"])
+        return _pair_up(columns, min_length)
+
+    blocks = store(in_groups(suffixes, F.col("position")).applyInArrow(first_step, schema))
+    while not (growing := blocks.where(F.col("n_pairs") > 0)).isEmpty():
+        pairs = growing.select(F.inline(F.arrays_zip("position", "rank", "later_rank")))
+        ranked = rerank(pairs.toDF("position", "own", "later").where(F.col("later") != NO_RANK), ["own", "later"])
+        together = in_groups(blocks, F.col("position")[0]).cogroup(in_groups(ranked, F.col("position")))
+        blocks = store(together.applyInArrow(next_step, schema))
+    return blocks.select(suffixes.columns)
+
+
+def columns_of(suffixes: pa.Table | pa.RecordBatch) -> Columns:
+    """Suffixes, given as rows or as lists, as arrays in order of position."""
+    order = np.argsort(flatten(suffixes["position"]), kind="stable")
+    return {name: flatten(suffixes[name])[order] for name in suffixes.column_names}
 
 
 def rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,23 +83,38 @@ def rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return repeated.withColumn("rank", F.coalesce("whole", "rank")).drop(*keys, "is_repeated", "whole")
 
 
+def _pair_up(columns: Columns, min_length: int) -> pa.Table:
+    """Extend each short prefix by that of the later suffix. If that one is unique or missing, so is the result."""
+    position, rank, length, offset = (columns[name] for name in ("position", "rank", "length", "offset"))
+    later, is_short = np.searchsorted(position, position + offset).clip(max=len(position) - 1), length < min_length
+    paired = is_short & (rank != NO_RANK) & (position[later] == position + offset) & (rank[later] != NO_RANK)
+    columns = columns | {
+        "rank": np.where(is_short & ~paired, NO_RANK, rank),
+        "later_rank": np.where(paired, rank[later], NO_RANK),
+        "length": np.where(paired, offset + length[later], length),
+        "offset": np.where(paired, offset + offset[later], offset),
+    }
+    _, firsts, sizes = np.unique(position >> OFFSET_BITS, return_index=True, return_counts=True)
+    lists = {name: as_lists(values, sizes) for name, values in columns.items()}
+    return pa.table({"n_pairs": np.add.reduceat(paired, firsts, dtype=np.int64), **lists})
+
+
 def _rank_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The repeated rows of a sorted partition, and its first and last row. Only those two keep their keys."""
     held, is_first = None, True
     for batch in filter(len, batches):
-        # Whether a batch's last row is repeated may only show in the next batch, so it is held back with its rank.
-        batch = batch.append_column("rank", batch["position"])
-        batch = batch if held is None else pa.concat_batches([held.drop_columns("is_repeated"), batch])
-        begins = np.append(True, np.logical_or.reduce([np.diff(flatten(batch[key])) != 0 for key in keys]))
-        ranks = flatten(batch["rank"])[begins][np.cumsum(begins) - 1]
-        is_repeated = (ranks != flatten(batch["position"])) | np.append(~begins[1:], False)
-        batch = batch.drop_columns("rank").append_column("rank", ranks).append_column("is_repeated", is_repeated)
-        batch, held = batch[:-1], batch[-1:]
-        if is_first and len(batch):
-            yield batch[:1]
-            batch, is_first = batch[1:], False
-        batch = batch.filter(batch["is_repeated"])
-        no_keys = dict.fromkeys(keys, pa.nulls(len(batch), pa.int64()))
-        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | no_keys)
+        columns = dict(zip(batch.column_names, map(flatten, batch.columns)), rank=flatten(batch["position"]))
+        if held is not None:
+            columns = {name: np.append(flatten(held[name]), values) for name, values in columns.items()}
+        begins = np.append(True, np.logical_or.reduce([np.diff(columns[key]) != 0 for key in keys]))
+        columns["rank"] = columns["rank"][begins][np.cumsum(begins) - 1]
+        columns["is_repeated"] = (columns["rank"] != columns["position"]) | np.append(~begins[1:], False)
+        keyed = pa.record_batch(columns)
+        # Whether the last row is repeated may only show in the next batch, so it is held back with its rank.
+        inner, held = pa.record_batch(columns | dict.fromkeys(keys, pa.nulls(len(keyed), pa.int64())))[:-1], keyed[-1:]
+        if is_first and len(inner):
+            yield keyed[:1]
+            inner, is_first = inner[1:], False
+        yield inner.filter(inner["is_repeated"])
     if held is not None:
-        yield pa.record_batch(held.columns, held.column_names)
+        yield held

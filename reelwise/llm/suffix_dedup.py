@@ -2,15 +2,14 @@
 
 Ranking the suffix at every byte would shuffle over a hundred times the corpus. So the suffix array is sparse:
 
-1. *Anchors* are positions chosen by the content around them (minimisers), about one in 37. Equal strings have their
+1. *Anchors* are positions chosen by the content around them (minimisers), about one in 45. Equal strings have their
    anchors in the same places. An anchor's first rank comes from a 128-bit digest of its first bytes.
 2. Prefix doubling extends the anchors that are not unique until they are unique or past the threshold. This settles
    each repeat from its first anchor to its last.
 3. A repeat's ends fall between anchors. Only there are the suffixes at all bytes ranked, in one last sort by the rank
    of their anchor and a digest of their bytes. The result is therefore that of the full suffix array.
 
-Texts are cut into overlapping blocks, so that every *window* of the threshold's length lies in exactly one block. A
-position is a block's number followed by an offset of 16 bits.
+Texts are cut into overlapping blocks, so that every *window* of the threshold's length lies in exactly one block.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +30,19 @@ from reelwise.llm.frames import (
     restore_rows,
     slices,
     store,
+    store_result,
     text_of,
     whole_row,
 )
 from reelwise.llm.packed import Packed, bounds_of, ranges, sliding_argmin, starts_character
-from reelwise.llm.prefix_doubling import repeated_prefixes, rerank
+from reelwise.llm.prefix_doubling import NO_RANK, OFFSET_BITS, Columns, columns_of, double_prefixes, rerank
 from reelwise.operators.arrays import as_lists, flatten, list_sizes
 from reelwise.operators.joins import join_lookup
 
 MIN_LENGTH = 200
 _GRAM_BYTES = 8
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_OFFSET_BITS, _BLOCK_BITS, _PARTITION_BITS = 16, 26, 21
-_BLOCKS_PER_GROUP_BITS = 8
+_BLOCK_BITS, _PARTITION_BITS = 26, 21
 _SLICE_BYTES = 1 << 17
 _SETTLED, _UNSETTLED, _WITNESS = range(3)
 
@@ -58,7 +56,7 @@ class _Sampling:
     @property
     def span(self) -> int:
         """Every stretch of this many bytes chooses one anchor."""
-        return 2 * self.window // 5
+        return 12 * self.window // 25
 
     @property
     def first_length(self) -> int:
@@ -67,7 +65,7 @@ class _Sampling:
 
     @property
     def block_windows(self) -> int:
-        return (1 << _OFFSET_BITS) - self.window
+        return (1 << OFFSET_BITS) - self.window
 
 
 def cut_repeats(
@@ -81,18 +79,20 @@ def cut_repeats(
     ``whole_characters``, runs grow to character boundaries and ``kept`` is valid UTF-8. Null and empty texts have no
     bytes, and texts of any length are compared whole.
     """
-    if not 32 <= min_length <= 1 << _OFFSET_BITS - 2:
-        raise ValueError(f"min_length must be from 32 to {1 << _OFFSET_BITS - 2}")
+    if not 32 <= min_length <= 1 << OFFSET_BITS - 2:
+        raise ValueError(f"min_length must be from 32 to {1 << OFFSET_BITS - 2}")
     limit_arrow_batches(docs.sparkSession)
     sampling, content = _Sampling(min_length), text_of(F.col("row")[text_col]).cast("binary")
     rows = _number_blocks(docs.select(whole_row()), content, sampling)
     start = F.col("index") * sampling.block_windows
     blocks = _per_block(rows.select("first_block", "n_blocks", content.alias("bytes")))
-    blocks = blocks.select("block", F.substring("bytes", start + 1, (1 << _OFFSET_BITS) - 1).alias("bytes"))
-    spans = _repeated_spans(blocks.where(F.length("bytes") >= min_length), sampling)
+    blocks = blocks.select("block", F.substring("bytes", start + 1, (1 << OFFSET_BITS) - 1).alias("bytes"))
+    blocks = blocks.where(F.length("bytes") >= min_length)
+    stretches = store_result(docs.sparkSession, lambda: _stretches_by_doubling(blocks, sampling))
+    spans = store_result(docs.sparkSession, lambda: _repeated_spans(stretches, blocks, min_length))
 
-    placed = spans.join(_per_block(rows.drop("row")), F.shiftright("start", _OFFSET_BITS) == F.col("block"))
-    shift = start - F.shiftleft("block", _OFFSET_BITS)
+    placed = spans.join(_per_block(rows.drop("row")), F.shiftright("start", OFFSET_BITS) == F.col("block"))
+    shift = start - F.shiftleft("block", OFFSET_BITS)
     in_text = F.struct((F.col("start") + shift).alias("start"), (F.col("end") + shift).alias("end"))
     by_text = store(placed.groupBy("first_block").agg(F.collect_list(in_text).alias("spans")))
     cut = batch_function(
@@ -121,29 +121,33 @@ def _per_block(rows: DataFrame) -> DataFrame:
     return indexed.withColumn("block", F.col("first_block") + F.col("index"))
 
 
-def _repeated_spans(blocks: DataFrame, sampling: _Sampling) -> DataFrame:
-    """Spans of positions, ``start`` and ``end``, whose union is that of all repeated windows."""
-    schema = "position bigint, length int, offset int, before int, after int, high bigint, low bigint"
+def _stretches_by_doubling(blocks: DataFrame, sampling: _Sampling) -> DataFrame:
+    schema = "position bigint, offset int, before int, after int, high bigint, low bigint"
     anchors = rerank(blocks.mapInArrow(lambda batches: _anchors(batches, sampling), schema), ["high", "low"])
-    repeats = repeated_prefixes(anchors.drop("before", "after"), sampling.window)
+    first_prefixes = anchors.withColumns({"length": F.lit(sampling.first_length), "anchor_rank": F.col("rank")})
+    return double_prefixes(first_prefixes, sampling.window).mapInArrow(
+        lambda batches: (_stretches(columns_of(batch), sampling) for batch in filter(len, batches)),
+        "kind bigint, start bigint, end bigint, anchor_rank bigint",
+    )
 
-    marks = anchors.drop("offset").unionByName(repeats.drop("offset"), allowMissingColumns=True)
-    groups = marks.withColumn("group", F.shiftright("position", _OFFSET_BITS + _BLOCKS_PER_GROUP_BITS)).groupBy("group")
-    schema = "kind bigint, start bigint, end bigint, anchor_rank bigint"
-    stretches = store(groups.applyInArrow(lambda group: _stretches(group, sampling), schema))
-    settled, unsettled, witnesses = (stretches.where(F.col("kind") == k) for k in (_SETTLED, _UNSETTLED, _WITNESS))
 
+def _repeated_spans(stretches: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
+    """Spans of positions, ``start`` and ``end``, whose union is that of all repeated windows."""
+    settled, unsettled, witnesses = (stretches.where(F.col("kind") == k) for k in (_SETTLED, _UNSETTLED, _WITNESS))
     witnesses = join_lookup(witnesses, store(unsettled.select("anchor_rank").distinct()), "anchor_rank", "left_semi")
-    located = unsettled.unionByName(witnesses).join(blocks, F.shiftright("start", _OFFSET_BITS) == F.col("block"))
-    content = F.substring("bytes", F.col("start") % (1 << _OFFSET_BITS) + 1, F.col("end") - F.col("start"))
+    located = unsettled.unionByName(witnesses).join(blocks, F.shiftright("start", OFFSET_BITS) == F.col("block"))
+    content = F.substring("bytes", F.col("start") % (1 << OFFSET_BITS) + 1, F.col("end") - F.col("start"))
     pieces = store(located.select("start", "anchor_rank", content.alias("bytes")))
-    schema = "position bigint, anchor_rank bigint, high bigint, low bigint"
-    windows = pieces.mapInArrow(lambda batches: _windows(batches, sampling.window), schema)
+
+    ordered = pieces.repartitionByRange("anchor_rank", "start").sortWithinPartitions("anchor_rank")
+    schema = "position bigint, end bigint, high bigint, low bigint"
+    compared = store(ordered.mapInArrow(lambda batches: _compare_windows(batches, window), schema))
+    undecided = compared.where(F.col("end").isNull()).drop("end")
     # Windows that start this close together overlap, so the first and the last stand for all.
-    neighbours = F.shiftright("position", sampling.window.bit_length() - 1)
-    ends = rerank(windows, ["anchor_rank", "high", "low"]).groupBy(neighbours)
-    ends = ends.agg(F.min("position").alias("start"), (F.max("position") + sampling.window).alias("end"))
-    return settled.select("start", "end").union(ends.select("start", "end"))
+    neighbours = rerank(undecided, ["high", "low"]).groupBy(F.shiftright("position", window.bit_length() - 1))
+    rest = neighbours.agg(F.min("position").alias("start"), (F.max("position") + window).alias("end"))
+    found = compared.where(F.col("end").isNotNull()).select("position", "end")
+    return settled.select("start", "end").union(found).union(rest.select("start", "end"))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], sampling: _Sampling) -> Iterator[pa.RecordBatch]:
@@ -166,39 +170,37 @@ def _anchors(batches: Iterator[pa.RecordBatch], sampling: _Sampling) -> Iterator
         fits = places + length <= blocks.bounds[block + 1]
         places, block, chosen_from, limits = places[fits], block[fits], chosen_from[fits], limits[fits]
         columns = {
-            "position": (flatten(batch["block"])[block] << _OFFSET_BITS) + places - blocks.bounds[block],
-            "length": np.full(len(places), length, np.int32),
+            "position": (flatten(batch["block"])[block] << OFFSET_BITS) + places - blocks.bounds[block],
             "offset": (choices[places + length - span] - places).astype(np.int32),
             "before": (places - chosen_from).astype(np.int32),
             "after": (limits - sampling.window - places).astype(np.int32),
         }
-        yield pa.record_batch(columns | _digests(blocks, places, length))
+        high, low = _digests(blocks, places, length).T
+        yield pa.record_batch(columns | {"high": high, "low": low})
 
 
-def _stretches(marks: pa.Table, sampling: _Sampling) -> pa.Table:
+def _stretches(anchors: Columns, sampling: _Sampling) -> pa.RecordBatch:
     """Sort the bytes of some blocks by what prefix doubling has shown about them.
 
     *Settled* stretches are repeated. The others hold windows with one first anchor and no unique anchor. They are
     *unsettled* if they reach beyond the settled bytes. If not, they may still be the only *witness* that an unsettled
     window elsewhere is repeated, unless they are known to copy earlier bytes.
     """
-    marks, window = marks.sort_by("position"), sampling.window
-    anchors, repeats = marks.filter(pc.field("length") < window), marks.filter(pc.field("length") >= window)
-    position, rank, before, after = (flatten(anchors[name]) for name in ("position", "rank", "before", "after"))
-    starts, stops = position - before, position + after
+    position, rank, window = anchors["position"], anchors["anchor_rank"], sampling.window
+    starts, stops = position - anchors["before"], position + anchors["after"]
     # Where the next anchor is repeated too, the windows run on up to those of that anchor or to the end of the chain.
     chained = np.append(stops[:-1] + window - sampling.first_length == position[1:], False)
     chain_stops = np.minimum.accumulate(np.where(chained, stops[-1], stops)[::-1])[::-1]
     stops = np.where(chained, np.minimum(np.roll(starts, -1), chain_stops), stops)
     starts, ends, rank = starts[stops > starts], stops[stops > starts] + window - 1, rank[stops > starts]
 
-    found = flatten(repeats["position"])
-    found_ends, distances = found + flatten(repeats["length"]), found - flatten(repeats["rank"])
+    found, lengths, origins = (anchors[name][anchors["rank"] != NO_RANK] for name in ("position", "length", "rank"))
+    found_ends, distances = found + lengths, found - origins
     settled, is_copy = _merge(found, found_ends), distances > 0
     copies = _merge(found[is_copy], found_ends[is_copy], distances[is_copy])
     kinds = np.where(_within(starts, ends, *settled), _WITNESS, _UNSETTLED)
     needed = ~_within(starts, ends, *copies)
-    return pa.table(
+    return pa.record_batch(
         {
             "kind": np.append(np.full(len(settled[0]), _SETTLED), kinds[needed]),
             "start": np.append(settled[0], starts[needed]),
@@ -208,20 +210,33 @@ def _stretches(marks: pa.Table, sampling: _Sampling) -> pa.Table:
     )
 
 
-def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[rows] for whole in batches for rows in slices(whole["bytes"], _SLICE_BYTES)):
-        pieces = Packed.of(batch["bytes"])
-        counts = pieces.sizes - window + 1
-        columns = {
-            "position": ranges(flatten(batch["start"]), counts),
-            "anchor_rank": np.repeat(flatten(batch["anchor_rank"]), counts),
-        }
-        yield pa.record_batch(columns | _digests(pieces, ranges(pieces.bounds[:-1], counts), window))
+def _compare_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Find the equal windows in pieces of text that are sorted by the rank of their anchor.
 
-
-def _digests(texts: Packed, starts: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts.substrings(starts, starts + length))), "<i8")
-    return {"high": halves[::2], "low": halves[1::2]}
+    Yields their spans. The first and last rank of a slice may go on in other slices and tasks, so each of their
+    distinct windows is also passed on, with its digest and without an end.
+    """
+    for batch in (whole[rows] for whole in filter(len, batches) for rows in slices(whole["bytes"])):
+        pieces, ranks = Packed.of(batch["bytes"]), flatten(batch["anchor_rank"])
+        counts = pieces.sizes - window + 1
+        positions = ranges(flatten(batch["start"]), counts)
+        digests = _digests(pieces, ranges(pieces.bounds[:-1], counts), window)
+        distinct, which = Packed(digests.ravel().view(np.uint8), 16 * np.arange(len(digests) + 1)).distinct()
+        repeated = np.sort(positions[np.bincount(which)[which] > 1])
+        starts, ends = _merge(repeated, repeated + window)
+        nothing = pa.nulls(len(starts), pa.int64())
+        yield pa.record_batch({"position": starts, "end": ends, "high": nothing, "low": nothing})
+
+        examples = np.empty(len(distinct), np.int64)
+        examples[which] = np.arange(len(which))
+        examples = examples[np.repeat((ranks == ranks[0]) | (ranks == ranks[-1]), counts)[examples]]
+        (high, low), nothing = digests[examples].T, pa.nulls(len(examples), pa.int64())
+        yield pa.record_batch({"position": positions[examples], "end": nothing, "high": high, "low": low})
+
+
+def _digests(texts: Packed, starts: np.ndarray, length: int) -> np.ndarray:
+    digests = b"".join(map(xxhash.xxh3_128_digest, texts.substrings(starts, starts + length)))
+    return np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray, labels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reelwise.llm import queries
-from reelwise.llm.prefix_doubling import repeated_prefixes, rerank
+from reelwise.llm.prefix_doubling import NO_RANK, double_prefixes, rerank
 from reelwise.llm.suffix_dedup import cut_repeats
 from tests.llm.support import assert_clashes_pass_through, awkward_rows, documents, prose, sample_rows, with_clashes
 
@@ -36,7 +36,8 @@ def assert_exact(rows, texts, length):
 
 def patchwork(rng, length):
     """Texts glued from slices of a few originals, so that repeats of all lengths overlap in all ways."""
-    originals = [prose(n, length) for n in range(40)] + ["".join(rng.choices("ab", [9, 1], k=9 * length)), "xyz" * length]
+    originals = [prose(n, length) for n in range(40)]
+    originals += ["".join(rng.choices("ab", [9, 1], k=9 * length)), "xyz" * length]
     slices = (
         original[(start := rng.randrange(len(original))) : start + rng.randint(length // 2, 2 * length)]
         for original in rng.choices(originals, k=600)
@@ -79,14 +80,14 @@ def test_empty_table_and_bad_threshold(spark):
 def test_doubling_from_single_bytes_ranks_by_first_occurrence(spark):
     text = "abracadabra cadabra abrac"
     rows = spark.createDataFrame([(at, ord(c)) for at, c in enumerate(text)], "position bigint, byte bigint")
-    found = repeated_prefixes(rerank(rows.selectExpr("*", "1 AS length", "1 AS offset"), ["byte"]), 4).collect()
+    (found,) = double_prefixes(rerank(rows.selectExpr("*", "1 AS length", "1 AS offset"), ["byte"]), 4).collect()
     grams = [text[at : at + 4] for at in range(len(text) - 3)]
     expected = {at: grams.index(gram) for at, gram in enumerate(grams) if grams.count(gram) > 1}
-    assert {row.position: row.rank for row in found} == expected
+    assert {at: rank for at, rank in zip(found.position, found.rank) if rank != NO_RANK} == expected
 
 
 def test_report_on_sample_data(spark, small_dir):
     rows = sample_rows(small_dir)
     expected = brute_force([text for _, text in rows], 200)
-    report = {row.doc_id: (row.n_spans, row.kept_sha256) for row in queries.repeated_passages(spark, small_dir).collect()}
+    report = {row.doc_id: row[3:] for row in queries.repeated_passages(spark, small_dir).collect()}
     assert report == {n: (len(expected[text][0]), hashlib.sha256(expected[text][1]).hexdigest()) for n, text in rows}
