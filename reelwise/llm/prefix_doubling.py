@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from reelwise.llm.frames import store
 from reelwise.operators.arrays import as_lists, flatten
 
-OFFSET_BITS = 16
+OFFSET_BITS = 14
 NO_RANK = -1
 _BLOCKS_PER_GROUP_BITS = 8
 

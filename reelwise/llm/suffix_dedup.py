@@ -42,7 +42,7 @@ from reelwise.operators.joins import join_lookup
 MIN_LENGTH = 200
 _GRAM_BYTES = 8
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_BITS, _PARTITION_BITS = 26, 21
+_BLOCK_BITS, _PARTITION_BITS = 27, 22
 _SLICE_BYTES = 1 << 17
 _SETTLED, _UNSETTLED, _WITNESS = range(3)
 

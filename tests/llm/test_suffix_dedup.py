@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reelwise.llm import queries
-from reelwise.llm.prefix_doubling import NO_RANK, double_prefixes, rerank
+from reelwise.llm.prefix_doubling import NO_RANK, OFFSET_BITS, double_prefixes, rerank
 from reelwise.llm.suffix_dedup import cut_repeats
 from tests.llm.support import assert_clashes_pass_through, awkward_rows, documents, prose, sample_rows, with_clashes
 
@@ -54,7 +54,9 @@ def test_overlapping_repeats_match_brute_force(spark, configure, length):
 
 def test_awkward_rows_and_repeats_at_the_threshold_and_at_block_borders(spark):
     long, short = prose("blocks", 30_000, "bcdfghjk"), prose("threshold", 200, "bcdfghjk")
-    planted = [long, long[65_200:65_400], long[65_336:65_536], long[130_600:130_900], long[-200:], short]
+    block = 2**OFFSET_BITS - 200
+    at_borders = [long[block - 1 :][:200], long[2 * block :][:200], long[3 * block - 400 :][:900]]
+    planted = [long, *at_borders, long[-200:], short]
     planted += [f"<{short[:199]}>", f"<{short[300:500]}>"]
     rows = [*awkward_rows(), *enumerate(planted, 100)]
     result = cut_repeats(with_clashes(documents(spark, rows), "kept", "first_block")).collect()
