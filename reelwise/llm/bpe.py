@@ -26,8 +26,8 @@ from reelwise.operators.arrays import as_lists, list_sizes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _NO_MERGE = np.iinfo(np.int32).max
-# Merging all fragments in step takes one pass per merge, which only pays for short ones.
-_LONG_FRAGMENT = 48
+# Merging all fragments in step takes one pass per merge. The few that need more are finished one by one.
+_PASSES_IN_STEP = 32
 
 
 @dataclass(frozen=True)
@@ -118,20 +118,21 @@ class ByteBpe:
             if (at := distinct.index(token).as_py()) >= 0:
                 ids[starts[at] : starts[at] + sizes[at]] = [number] + [-1] * (len(token) - 1)
                 sizes[at] = 0
-        long = sizes > _LONG_FRAGMENT
-        self._merge_in_step(ids, starts[~long], sizes[~long])
-        if long.any():
+        if unfinished := self._merge_in_step(ids, starts, sizes):
             rank_of = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
-            for start, end in zip(starts[long], (starts + sizes)[long]):
-                ids[start:end] = self._merge_by_heap(ids[start:end].tolist(), rank_of)
+            for places in unfinished:
+                ids[places] = self._merge_by_heap(ids[places].tolist(), rank_of)
         places = np.flatnonzero(ids >= 0)
         return ids[places], np.searchsorted(places, fragments.bounds)
 
-    def _merge_in_step(self, result: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
-        """Merge fragments of ``result`` in place. Each pass applies every unfinished fragment's best merge."""
+    def _merge_in_step(self, result: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        """Merge fragments of ``result`` in place. Each pass applies every unfinished fragment's best merge.
+
+        Returns the places of the tokens of each fragment that the passes did not finish.
+        """
         places, owner = ranges(starts, sizes), owners(bounds_of(sizes))
         ranks, stale = np.full(len(places), _NO_MERGE, np.int32), np.arange(len(places))
-        while len(places):
+        for _ in range(_PASSES_IN_STEP):
             stale = stale[(stale >= 0) & (stale < len(places) - 1)]
             stale = stale[owner[stale] == owner[stale + 1]]
             ranks[stale] = self._ranks(result[places[stale]], result[places[stale + 1]])
@@ -149,6 +150,9 @@ class ByteBpe:
             places, owner, ranks = places[kept], owner[kept], ranks[kept]
             merged = np.flatnonzero(ranks < 0)
             ranks[merged], stale = _NO_MERGE, np.concatenate([merged - 1, merged])
+            if not len(places):
+                return []
+        return np.split(places, np.flatnonzero(np.diff(owner)) + 1)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         encoded = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
