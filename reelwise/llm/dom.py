@@ -24,7 +24,9 @@ _BLOCKS = PARAGRAPHS | set(
 )
 _CONTROLS = frozenset("button input select textarea".split())
 _RAW_TEXT = frozenset("script style".split())
-_UNSHOWN = _RAW_TEXT | set("audio button canvas iframe noscript object select svg template textarea title video".split())
+_UNSHOWN = _RAW_TEXT | set(
+    "audio button canvas iframe noscript object select svg template textarea title video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},

@@ -57,7 +57,8 @@ def measure(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
 
     has_cue = np.array([0 < len(text) < _CUE_MAX_CHARS and bool(_CUE.search(text.lower())) for text in forest.texts])
     first_block = np.append(np.flatnonzero(is_text), 0)[np.cumsum(is_text) - is_text]
-    _, look, look_counts = np.unique(forest.parents * len(tags) + forest.shapes, return_inverse=True, return_counts=True)
+    siblings_alike = forest.parents * len(tags) + forest.shapes
+    _, look, look_counts = np.unique(siblings_alike, return_inverse=True, return_counts=True)
     landmarks = (has_tag("h1"), has_tag("article"), has_tag("main"), has_tag("nav", "footer", "aside"), forest.controls)
     to_headline, to_core = _relation(forest, headline[page]), _relation(forest, core[page])
     levels = [

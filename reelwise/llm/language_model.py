@@ -89,7 +89,8 @@ def fit_language_model(
         rare_words = counts.where((counts.n < last["n"]) | ((counts.n == last["n"]) & (counts.word > last["word"])))
 
     class_counts, class_sizes = np.zeros((2, N_CLASSES), np.int64)
-    for last_byte, total, size in rare_words.groupBy(F.substring("word", -2, 1)).agg(F.sum("n"), F.count("*")).collect():
+    classes = rare_words.groupBy(F.substring("word", -2, 1))
+    for last_byte, total, size in classes.agg(F.sum("n"), F.count("*")).collect():
         class_counts[last_byte[0]], class_sizes[last_byte[0]] = total, size
     words = frequent["word"].combine_chunks().cast(pa.large_binary())
 

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,7 @@ def _blocks_per_period(weights: Sequence[float]) -> list[int]:
 
 def _with_lanes(docs: DataFrame, mixture: Mixture, source_col: str) -> DataFrame:
     """The rows with ``lane``, the index of their source's weight."""
-    names = pa.table({"name": pa.array(list(mixture.weights), pa.string()), "index": pa.arange(0, len(mixture.weights))})
+    names = pa.table({"name": pa.array([*mixture.weights], pa.string()), "index": np.arange(len(mixture.weights))})
     rows = docs.select(whole_row(), "doc_id", F.col(source_col).cast("string").alias("source"))
     named = rows.join(F.broadcast(docs.sparkSession.createDataFrame(names)), F.expr("source <=> name"), "left")
     return named.select("row", "doc_id", F.coalesce("index", F.lit(len(names))).alias("lane"))

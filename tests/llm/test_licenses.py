@@ -10,11 +10,12 @@ from tests.support import plan_of, rows_of
 
 # The copyright holders are made up for the test.
 COMMENTED = textwrap.indent(textwrap.fill(MIT, 31), " * ")
+WHOLE_TEXT = [("text", 1, "MIT")]
 CASES = {
-    MIT: [("text", 1, "MIT")],
-    f"The MIT Licence\r\n\r\nCopyright (c) 2021 Ada Sample\r\nAll rights reserved.\r\n{MIT.upper()}": [("text", 1, "MIT")],
+    MIT: WHOLE_TEXT,
+    f"The MIT Licence\r\n\r\nCopyright (c) 2021 Ada Sample\r\nAll rights reserved.\r\n{MIT.upper()}": WHOLE_TEXT,
     f"/*\n * © Sample & Co\n{COMMENTED}\n */": [("paragraph", 1, "MIT"), ("text", 1, "MIT")],
-    MIT.replace("sublicense", "sub-\nlicence").replace(" and ", " & ").replace("HOLDERS", "owners"): [("text", 1, "MIT")],
+    MIT.replace("sublicense", "sub-\nlicence").replace(" and ", " & ").replace("HOLDERS", "owners"): WHOLE_TEXT,
     f"Intro\n\n\n{COMMENTED}\n\ncode()": [("paragraph", 2, "MIT")],
     "one\n// SPDX-License-Identifier: Apache-2.0\nAll Rights Reserved": [
         ("line", 2, "Apache-2.0"),
@@ -41,9 +42,10 @@ def test_every_built_in_wording_names_its_own_license(spark):
 
 
 def test_awkward_rows_against_a_large_and_untidy_catalogue(spark, no_broadcast):
-    known = spark.createDataFrame([("B", "One."), ("A", "ONE"), ("C", None), ("D", "...")], "license string, text string")
+    known = spark.createDataFrame([("B", "One."), ("A", "ONE"), ("C", None), ("D", "...")], ["license", "text"])
     rows = [*awkward_rows(), *[(3, "one")] * 40]
-    report = scan_licenses(with_clashes(documents(spark, rows), "licenses"), known, keep=["doc_id", "unit", "row"]).collect()
+    docs = with_clashes(documents(spark, rows), "licenses")
+    report = scan_licenses(docs, known, keep=["doc_id", "unit", "row"]).collect()
     expected = Counter((n, "unit", "row", *["A"] * (text == "one")) for n, text in rows)
     assert Counter((*row[:3], *row.licenses) for row in report) == expected
     assert {row.canonical_sha256 for row in report if row.doc_id in (0, 1, 2)} == {hashlib.sha256().hexdigest()}

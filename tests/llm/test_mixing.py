@@ -52,9 +52,11 @@ def test_mixture_ends_when_a_source_runs_out_whatever_the_partitioning(spark, co
 
 
 def test_blocks_and_further_passes(spark):
-    rows = mix_sources(corpus(spark, large=200, small=10), Mixture({"large": 2}, other=1), block_rows=4, epochs=3).collect()
+    docs = corpus(spark, large=200, small=10)
+    rows = mix_sources(docs, Mixture({"large": 2}, other=1), block_rows=4, epochs=3).collect()
     assert_fair(order_of(rows), {"large": 2, "small": 1})
-    assert Counter((row.source, row.epoch) for row in rows) == {("large", 0): 200, **{("small", n): 10 for n in range(3)}}
+    passes = Counter((row.source, row.epoch) for row in rows)
+    assert passes == {("large", 0): 200, ("small", 0): 10, ("small", 1): 10, ("small", 2): 10}
     assert sorted(Counter(row.slot for row in rows if row.source == "small").values()) == [2] * 3 + [4] * 6
 
 

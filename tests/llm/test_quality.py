@@ -50,7 +50,8 @@ def test_counts_match_brute_force(pieces):
 def test_held_out_documents_are_judged_accurately_and_with_calibrated_probabilities(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = fit_quality(docs, labels.where("doc_id % 2 = 0"), max_rows=150)
-    held_out = judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").toPandas()
+    judged = judge_quality(docs, model).where("NOT base_failed")
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert (held_out.kept == held_out.quality).mean() > 0.98 > held_out.quality.mean()
     assert np.mean((held_out.quality_probability - held_out.quality) ** 2) < 0.02
     assert held_out.quality_probability.mean() == pytest.approx(held_out.quality.mean(), abs=0.04)
@@ -58,12 +59,14 @@ def test_held_out_documents_are_judged_accurately_and_with_calibrated_probabilit
 
 def test_awkward_rows_and_labels(spark):
     training = [(n, junk(n) if n % 3 == 0 else prose(n, 40)) for n in range(100, 160)]
-    labels = [(n, int(n % 3 > 0)) for n, _ in training] * 2 + [(None, 0), (7, None), (99, 0), (99, 1), (0, 0), (5000, 1)]
+    labels = [(n, int(n % 3 > 0)) for n, _ in training] * 2
+    labels += [(None, 0), (7, None), (99, 0), (99, 1), (0, 0), (5000, 1)]
     docs = with_clashes(documents(spark, [*awkward_rows(), *training, (200, junk(200))]), "kept", "label", "features")
     model = fit_quality(docs, label_table(spark, labels))
     rows = judge_quality(docs, model).collect()
     assert [tuple(row[name] for name in COUNTS) for row in rows] == [brute_force(row.text or "") for row in rows]
-    assert [(row.kept, row.quality_tier) for row in rows if row.doc_id in (7, 99, 200)] == [(True, "high")] * 3 + [(False, "low")]
+    verdicts = [(row.kept, row.quality_tier) for row in rows if row.doc_id in (7, 99, 200)]
+    assert verdicts == [(True, "high")] * 3 + [(False, "low")]
     assert_clashes_pass_through(rows)
     alone = judge_quality(docs.where("doc_id = 101"), model).where("kept")
     assert alone.first().quality_probability == next(row.quality_probability for row in rows if row.doc_id == 101)
@@ -72,7 +75,8 @@ def test_awkward_rows_and_labels(spark):
 
 def test_without_labels_only_the_rules_decide(spark):
     model = fit_quality(documents(spark, []), label_table(spark, []))
-    assert [row.kept for row in judge_quality(documents(spark, [(1, junk(1)), (2, None)]), model).collect()] == [True, False]
+    docs = documents(spark, [(1, junk(1)), (2, None)])
+    assert [row.kept for row in judge_quality(docs, model).collect()] == [True, False]
     assert not judge_quality(documents(spark, []), model).collect()
 
 

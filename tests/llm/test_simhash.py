@@ -66,7 +66,7 @@ def test_components_of_a_chain_and_a_hub(spark, no_broadcast):
 
 def test_groups_of_awkward_rows_match_brute_force(spark, written_plans):
     found = rows_of(near_duplicate_groups(with_clashes(documents(spark, corpus()), "simhash", "component_id")))
-    assert Counter((n, simhash % 2**64, component) for n, simhash, component in found) == Counter(expected_groups(corpus()))
+    assert Counter((n, simhash % 2**64, group) for n, simhash, group in found) == Counter(expected_groups(corpus()))
     assert_scalable(*written_plans)
 
 

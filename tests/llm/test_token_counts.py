@@ -29,7 +29,8 @@ def brute_force(tokenizer, text, sections, rule):
 
 @pytest.mark.parametrize("rule", RULES)
 def test_any_spans_match_brute_force(spark, tokenizer, vocabulary, rule):
-    rng, rows = random.Random(1), [(None, [(0, 5)]), ("no sections", None), ("nulls", [None, (None, 3), (1, None), (2, 4)])]
+    rng = random.Random(1)
+    rows = [(None, [(0, 5)]), ("no sections", None), ("nulls", [None, (None, 3), (1, None), (2, 4)])]
     for seed in range(150):
         text = prose(seed, 6) + rng.choice(["", " 漢字😀é", " internationalization<|endoftext|>"])
         starts = [rng.randint(-3, len(text) + 3) for _ in range(rng.randint(0, 14))]
@@ -46,7 +47,8 @@ def test_fields_share_a_token_that_forms_across_them(spark, vocabulary):
 
 
 def test_sentences_of_awkward_rows_take_all_tokens(spark, tokenizer, vocabulary):
-    docs = documents(spark, [*awkward_rows(), (77, "Één. 3.5 two!\nthree\nfour")]).withColumn("sections", split_sections())
+    docs = documents(spark, [*awkward_rows(), (77, "Één. 3.5 two!\nthree\nfour")])
+    docs = docs.withColumn("sections", split_sections())
     rows = count_tokens(with_clashes(docs, "n_tokens"), vocabulary).collect()
     assert len(rows) == len(awkward_rows()) + 1
     assert all(sum(row.section_tokens) == row.n_tokens == len(tokenizer.encode(row.text or "")) for row in rows)
