@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelwise.llm.frames import batch_function, limit_arrow_batches, slices, text_of
 from reelwise.llm.packed import Packed, bounds_of, ranges, sliding_argmin
@@ -45,8 +44,8 @@ def measure_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         yield pa.record_batch({"level": np.arange(ENTROPY_LEVELS), "n": counts[:-1]})
 
     limit_arrow_batches(docs.sparkSession)
-    partial, totals = docs.select(text_of(text_col)).mapInArrow(count_levels, "level bigint, n bigint"), {}
-    totals.update(partial.groupBy("level").sum("n").collect())
+    partial = docs.select(text_of(text_col)).mapInArrow(count_levels, "level bigint, n bigint")
+    totals = dict(partial.groupBy("level").sum("n").collect())
     return np.argsort(sorted(range(ENTROPY_LEVELS), key=lambda level: (totals.get(level, 0), -level)))
 
 
