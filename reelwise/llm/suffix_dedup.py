@@ -6,8 +6,8 @@ Ranking the suffix at every byte would shuffle over a hundred times the corpus.
    anchors in the same places. An anchor's first rank comes from a 128-bit digest of its first bytes.
 2. Prefix doubling extends the anchors that are not unique until they are unique or past the threshold. This settles
    each repeat from its first anchor to its last.
-3. A repeat's ends fall between anchors. Only there are the suffixes at all bytes ranked, in one last sort by the rank
-   of their anchor and a digest of their bytes. The result is therefore that of the full suffix array.
+3. A repeat's ends fall between anchors. Only there are the suffixes at all bytes looked at: they are sorted by the
+   rank of their anchor and compared by digest. The result is therefore that of the full suffix array.
 
 Texts are cut into overlapping blocks, so that every *window* of the threshold's length lies in exactly one block.
 """
@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.limits import task_count
 from reelwise.llm.frames import (
     as_struct,
     batch_function,
@@ -44,6 +45,8 @@ _GRAM_BYTES = 8
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_BITS, _PARTITION_BITS = 27, 22
 _SLICE_BYTES = 1 << 17
+_PIECES_PER_BUCKET = 50_000
+_SPAN_SCHEMA = "start bigint, end bigint"
 _SETTLED, _UNSETTLED, _WITNESS = range(3)
 
 
@@ -127,7 +130,7 @@ def _stretches_by_doubling(blocks: DataFrame, sampling: _Sampling) -> DataFrame:
     first_prefixes = anchors.withColumns({"length": F.lit(sampling.first_length), "anchor_rank": F.col("rank")})
     return double_prefixes(first_prefixes, sampling.window).mapInArrow(
         lambda batches: (_stretches(columns_of(batch), sampling) for batch in filter(len, batches)),
-        "kind bigint, start bigint, end bigint, anchor_rank bigint",
+        f"kind bigint, {_SPAN_SCHEMA}, anchor_rank bigint",
     )
 
 
@@ -139,15 +142,16 @@ def _repeated_spans(stretches: DataFrame, blocks: DataFrame, window: int) -> Dat
     content = F.substring("bytes", F.col("start") % (1 << OFFSET_BITS) + 1, F.col("end") - F.col("start"))
     pieces = store(located.select("start", "anchor_rank", content.alias("bytes")))
 
+    n_buckets = task_count(pieces.sparkSession) + pieces.count() // _PIECES_PER_BUCKET
     ordered = pieces.repartitionByRange("anchor_rank", "start").sortWithinPartitions("anchor_rank")
-    schema = "position bigint, end bigint, high bigint, low bigint"
-    compared = store(ordered.mapInArrow(lambda batches: _compare_windows(batches, window), schema))
-    undecided = compared.where(F.col("end").isNull()).drop("end")
-    # Windows that start this close together overlap, so the first and the last stand for all.
-    neighbours = rerank(undecided, ["high", "low"]).groupBy(F.shiftright("position", window.bit_length() - 1))
-    rest = neighbours.agg(F.min("position").alias("start"), (F.max("position") + window).alias("end"))
-    found = compared.where(F.col("end").isNotNull()).select("position", "end")
-    return settled.select("start", "end").union(found).union(rest.select("start", "end"))
+    schema = f"{_SPAN_SCHEMA}, bucket bigint, positions array<bigint>, digests array<bigint>"
+    compared = store(ordered.mapInArrow(lambda batches: _compare_windows(batches, window, n_buckets), schema))
+
+    def compare_bucket(rows: pa.Table) -> pa.Table:
+        return _equal_windows(flatten(rows["positions"]), flatten(rows["digests"]), window)[0]
+
+    rest = compared.where(F.isnull("start")).groupBy("bucket").applyInArrow(compare_bucket, _SPAN_SCHEMA)
+    return rest.union(compared.select(rest.columns).dropna()).union(settled.select(rest.columns))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], sampling: _Sampling) -> Iterator[pa.RecordBatch]:
@@ -210,28 +214,33 @@ def _stretches(anchors: Columns, sampling: _Sampling) -> pa.RecordBatch:
     )
 
 
-def _compare_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Find the equal windows in pieces of text that are sorted by the rank of their anchor.
+def _compare_windows(batches: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The spans of equal windows in pieces of text that are sorted by the rank of their anchor.
 
-    Yields their spans. The first and last rank of a slice may go on in other slices and tasks, so each of their
-    distinct windows is also passed on, with its digest and without an end.
+    The first and last rank of a slice may go on in other slices and tasks, as that of a frequent passage does. Their
+    distinct windows are therefore also passed on, spread over buckets by digest.
     """
     for batch in (whole[rows] for whole in filter(len, batches) for rows in slices(whole["bytes"])):
         pieces, ranks = Packed.of(batch["bytes"]), flatten(batch["anchor_rank"])
         counts = pieces.sizes - window + 1
         positions = ranges(flatten(batch["start"]), counts)
         digests = _digests(pieces, ranges(pieces.bounds[:-1], counts), window)
-        distinct, which = Packed(digests.ravel().view(np.uint8), 16 * np.arange(len(digests) + 1)).distinct()
-        repeated = np.sort(positions[np.bincount(which)[which] > 1])
-        starts, ends = _merge(repeated, repeated + window)
-        nothing = pa.nulls(len(starts), pa.int64())
-        yield pa.record_batch({"position": starts, "end": ends, "high": nothing, "low": nothing})
-
-        examples = np.empty(len(distinct), np.int64)
-        examples[which] = np.arange(len(which))
-        examples = examples[np.repeat((ranks == ranks[0]) | (ranks == ranks[-1]), counts)[examples]]
-        (high, low), nothing = digests[examples].T, pa.nulls(len(examples), pa.int64())
-        yield pa.record_batch({"position": positions[examples], "end": nothing, "high": high, "low": low})
+        spans, passed = _equal_windows(positions, digests, window)
+
+        passed = passed[np.repeat((ranks == ranks[0]) | (ranks == ranks[-1]), counts)[passed]]
+        passed = passed[np.argsort(digests[passed, 0] % n_buckets)]
+        buckets, sizes = np.unique(digests[passed, 0] % n_buckets, return_counts=True)
+        lists = as_lists(positions[passed], sizes), as_lists(digests[passed].ravel(), 2 * sizes)
+        by_bucket = pa.table([buckets, *lists], ["bucket", "positions", "digests"])
+        yield from pa.concat_tables([spans, by_bucket], promote_options="default").to_batches()
+
+
+def _equal_windows(positions: np.ndarray, digests: np.ndarray, window: int) -> tuple[pa.Table, np.ndarray]:
+    """The spans of the windows whose digest occurs more than once, and the index of one window for each digest."""
+    distinct, which = Packed(digests.ravel().view(np.uint8), 16 * np.arange(len(positions) + 1)).distinct()
+    repeated, examples = np.sort(positions[np.bincount(which)[which] > 1]), np.empty(len(distinct), np.int64)
+    examples[which] = np.arange(len(which))
+    return pa.table(_merge(repeated, repeated + window), ["start", "end"]), examples
 
 
 def _digests(texts: Packed, starts: np.ndarray, length: int) -> np.ndarray:
