@@ -5,7 +5,7 @@ Every fingerprint emits all such variants, 2,081 for a radius of 4, and equal va
 
 The shuffle key is a variant's leading bits, its *cell*. All variants of one fingerprint in one cell travel as a single
 row, which the receiving task writes out. A cell with too many variants for a task is divided by further bits, if need
-be down to a single variant. Every variant is still compared, but some fifty times fewer rows are shuffled.
+be down to a single variant. Every variant is still compared, but far fewer rows are shuffled.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def _bounded_cells(fingerprints: DataFrame, reach: int, limit: int) -> DataFrame
     """Rows of a ``simhash`` and a ``variant`` whose first ``width`` bits are settled and name its ``cell``."""
     n_variants = fingerprints.count() * _ball_size(_BITS, reach)
     settled, width = 0, min(max((4 * n_variants // limit).bit_length(), 1), _BITS)
-    rows, finished = fingerprints.select("simhash", F.col("simhash").alias("variant")), []
+    # Fingerprints take few bytes and so few partitions, but each is about to become dozens of rows.
+    spread = fingerprints.repartition(task_count(fingerprints.sparkSession), "simhash")
+    rows, finished = spread.select("simhash", F.col("simhash").alias("variant")), []
     while True:
         flips = _by_flips_left(reach, [F.lit(_masks(_BITS - width, _BITS - settled, n)) for n in range(reach + 1)])
         rows = rows.select("simhash", "variant", F.explode(flips).alias("flip"))
