@@ -9,7 +9,7 @@ import numpy as np
 from reelwise.llm.dom import HEADINGS, PARAGRAPHS, TEXT, Forest
 from reelwise.llm.packed import owners
 
-N_MEASUREMENTS = 13
+N_MEASUREMENTS = 15
 LEVELS_PER_MEASUREMENT = 256
 _STEM_LETTERS = 5
 _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
@@ -49,11 +49,13 @@ def measure(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     # The core of a page is the element with the most text in its own paragraphs.
     holders = np.where(is_paragraph[forest.parents], forest.parents[forest.parents], forest.parents)[is_text]
     core = _best_per_page(np.bincount(holders, plain[is_text], len(page)), page, bounds)
+    # Its headline is the heading that the title repeats, or else the h1 nearest to the core.
     in_title = np.zeros(len(page), bool)
     for node in np.flatnonzero(is_text & has_tag(*HEADINGS)[forest.parents]):
         text, title = forest.texts[node], forest.titles[page[node]]
         in_title[forest.parents[node]] |= 2 * len(text) >= len(title) and text in title
-    headline = _best_per_page(2 * in_title + (has_tag("h1") & (plain > 0)), page, bounds)
+    nearness = 1 / (1 + np.abs(np.arange(len(page)) - core[page]))
+    headline = _best_per_page(2 * in_title + (has_tag("h1") & (plain > 0)) * nearness, page, bounds)
 
     has_cue = np.array([0 < len(text) < _CUE_MAX_CHARS and bool(_CUE.search(text.lower())) for text in forest.texts])
     first_block = np.append(np.flatnonzero(is_text), 0)[np.cumsum(is_text) - is_text]
@@ -61,6 +63,8 @@ def measure(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     _, look, look_counts = np.unique(siblings_alike, return_inverse=True, return_counts=True)
     landmarks = (has_tag("h1"), has_tag("article"), has_tag("main"), has_tag("nav", "footer", "aside"), forest.controls)
     to_headline, to_core = _relation(forest, headline[page]), _relation(forest, core[page])
+    own_paragraphs = np.bincount(holders, plain[is_text] > 0, len(page))
+    blocks_with_headline = np.where(headline < 0, 0, total(is_text & (plain > 0))[forest.parents[headline]])
     levels = [
         _doublings(chars),
         _doublings(n_blocks),
@@ -75,6 +79,8 @@ def measure(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         to_headline,
         to_core,
         to_headline * 9 + to_core,
+        to_headline * 5 + np.minimum(own_paragraphs, 4),
+        to_headline * 5 + np.minimum(blocks_with_headline[page], 4),
     ]
     return 3 * np.column_stack(levels).astype(np.int64) + (is_text + 2 * is_paragraph)[:, None], share
 

@@ -28,9 +28,10 @@ _LABEL = re.compile(rf"""{LABEL_ATTRIBUTE}=["']?([01])""")
 # Which states (columns) a node may have under each state of its parent (rows).
 _ALLOWED = np.array([[1, 0, 0], [1, 1, 1], [1, 1, 1]])
 _FIRST_WORD = N_MEASUREMENTS * LEVELS_PER_MEASUREMENT
-_PAGES_PER_STEP, _STEPS, _LEARNING_RATE, _L2 = 16, 240, 0.5, 1e-3
-# A word is one feature against many measurements, and says more when it is there.
-_WORD_VALUE = 3.0
+_PAGES_PER_STEP, _STEPS, _LEARNING_RATE, _L2 = 16, 400, 0.3, 1e-3
+# How the rows of a word's weights add up. A word outweighs a measurement, and what it says under a wrapper carries
+# over in part to what it says under content, and back.
+_WORD_MIX = np.array([[3, 0, 0, 0], [0, 3, 1.5, 0], [0, 1.5, 3, 0], [0, 0, 0, 3]])
 _SLICE_BYTES = 1 << 18
 
 
@@ -70,8 +71,7 @@ class _Features:
         The former add up to 1 under each state of the parent. Children therefore sway their parent only by their
         evidence, and not by their number.
         """
-        by_shape = np.zeros((len(self.forest.markup), *weights.shape[1:]))
-        np.add.at(by_shape, self.word_shapes, _WORD_VALUE * weights[self.word_ids])
+        by_shape = _sums(self.word_shapes[:, None], _WORD_MIX @ weights[self.word_ids], len(self.forest.markup))
         scores = sum((weights.take(ids, axis=0) for ids in self.measured.T), by_shape[self.forest.shapes])
         logits = np.where(_ALLOWED, scores[:, :3], -np.inf)
         links = np.exp(logits - logits.max(axis=2, keepdims=True))
@@ -83,17 +83,13 @@ class _Features:
         surplus = -pair_marginals(self.forest.parents, self.forest.depths, links, evidence)
         surplus[np.arange(len(states)), np.append(states, WRAPPER)[self.forest.parents], states] += 1
         by_link = surplus - links * surplus.sum(axis=2, keepdims=True)
-        by_score = np.hstack([by_link.reshape(-1, 9), surplus.sum(axis=1) * self.shares[:, None]])
-        return np.column_stack([self._per_feature(values, len(weights)) for values in by_score.T]).reshape(-1, 4, 3)
+        by_node = np.hstack([by_link, (surplus.sum(axis=1) * self.shares[:, None])[:, None]])
+        by_shape = _sums(self.forest.shapes[:, None], by_node, len(self.forest.markup))
+        by_word = _sums(self.word_ids[:, None], _WORD_MIX.T @ by_shape[self.word_shapes], len(weights))
+        return by_word + _sums(self.measured, by_node, len(weights))
 
-    def _per_feature(self, values: np.ndarray, n_features: int) -> np.ndarray:
-        """For each feature, the sum of the values of the nodes that have it."""
-        by_shape = np.bincount(self.forest.shapes, values, len(self.forest.markup))
-        by_word = np.bincount(self.word_ids, _WORD_VALUE * by_shape[self.word_shapes], n_features)
-        return by_word + np.bincount(self.measured.ravel(), np.repeat(values, N_MEASUREMENTS), n_features)
 
-
-def fit_content_model(labelled: DataFrame, max_pages: int = 1000, html_col: str = "html") -> ContentModel:
+def fit_content_model(labelled: DataFrame, max_pages: int = 2000, html_col: str = "html") -> ContentModel:
     """Maximise the conditional likelihood of at most ``max_pages`` labelled pages, drawn by a hash of their HTML.
 
     A page is labelled in its markup: ``data-main="1"`` on an element makes it content, and ``data-main="0"`` makes an
@@ -110,13 +106,15 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 1000, html_col: str
     batches = [(_Features.of(forest, words), _true_states(forest)) for forest in forests]
 
     weights = np.zeros((_FIRST_WORD + len(words), 4, 3))
-    squares = np.ones_like(weights)
+    squares, late_sum = np.ones_like(weights), np.zeros_like(weights)
     for step in range(_STEPS):
         features, states = batches[step % len(batches)]
         gradient = features.gradient(weights, states) - _L2 * weights
         squares += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
-    return ContentModel(words, weights)
+        late_sum += weights * (2 * step >= _STEPS)
+    # The mean over the second half of the steps depends far less on the order of the pages than the last step does.
+    return ContentModel(words, late_sum / (_STEPS // 2))
 
 
 def extract_main_text(
@@ -160,6 +158,12 @@ def pair_marginals(parents: np.ndarray, depths: np.ndarray, links: np.ndarray, e
     return pairs
 
 
+def _sums(ids: np.ndarray, tables: np.ndarray, n_ids: int) -> np.ndarray:
+    """For each id, the sum of the weight tables whose row of ``ids`` lists it."""
+    sums = [np.bincount(ids.ravel(), np.repeat(values, ids.shape[1]), n_ids) for values in tables.reshape(-1, 12).T]
+    return np.column_stack(sums).reshape(n_ids, 4, 3)
+
+
 def _true_states(forest: Forest) -> np.ndarray:
     labels, is_content = [_LABEL.search(attributes) for _, attributes in forest.markup], []
     for parent, shape in zip(forest.parents.tolist(), forest.shapes.tolist()):
