@@ -49,7 +49,7 @@ class Hmm:
         then applied in turn, which gives the same value as a single pass over the sequence.
         """
         segments, firsts = _segments(symbols, bounds, len(self.emissions))
-        emissions = np.vstack([self.emissions, np.ones(len(self.transitions))])
+        emissions = np.ascontiguousarray(np.vstack([self.emissions, np.ones(len(self.transitions))]))
         parts = [self._transfer(block, emissions) for _, block in _blocks(segments)]
         matrices, logs = map(np.concatenate, zip(*parts))
         scores, beliefs = group_sums(logs, firsts, float), np.tile(self.start[0], (len(firsts) - 1, 1))
