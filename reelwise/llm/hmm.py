@@ -1,7 +1,9 @@
-"""A hidden Markov model over numbered symbols: distributed Baum-Welch training and exact scoring.
+"""A hidden Markov model over numbered symbols: distributed Baum-Welch training, and scoring.
 
 The recursions are those of Rabiner, "A Tutorial on Hidden Markov Models" (1989). To run them for many sequences in
-step, and in bounded memory, sequences are laid out as segments of a fixed length.
+step, and in bounded memory, sequences are laid out as segments of a fixed length. The forward recursion first goes
+through every segment from each state that it could begin in. Chaining the resulting matrices links the segments up, so
+all results are those of a single pass over the whole sequence.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ class Hmm:
     """Probabilities by state, or during training the expected counts that they are estimated from.
 
     Attributes:
-        start: of each state at the start of a sequence (row 0), and of a later training segment (row 1).
+        start: of each state at the start of a sequence.
         transitions: from the row's state to the column's.
         emissions: of the row's symbol in the column's state.
     """
@@ -43,82 +45,77 @@ class Hmm:
     emissions: np.ndarray
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The exact likelihood of each whole sequence, by the scaled forward recursion.
-
-        The recursion runs through every segment from each state that it could begin in. The resulting matrices are
-        then applied in turn, which gives the same value as a single pass over the sequence.
-        """
+        """The exact likelihood of each sequence, by the scaled forward recursion."""
         segments, firsts = _segments(symbols, bounds, len(self.emissions))
-        emissions = np.ascontiguousarray(np.vstack([self.emissions, np.ones(len(self.transitions))]))
-        parts = [self._transfer(block, emissions) for _, block in _blocks(segments)]
-        matrices, logs = map(np.concatenate, zip(*parts))
-        scores, beliefs = group_sums(logs, firsts, float), np.tile(self.start[0], (len(firsts) - 1, 1))
-        active, step = np.arange(len(beliefs)), 0
-        while len(active := active[firsts[active] + step < firsts[active + 1]]):
-            moved = np.einsum("nji,ni->nj", matrices[firsts[active] + step], beliefs[active])
-            scale = moved.sum(axis=1)
-            beliefs[active], step = moved / scale[:, None], step + 1
-            scores[active] += np.log10(scale)
-        return scores
+        *_, logs = self._link(segments, firsts, np.float64)
+        return group_sums(logs, firsts, float)
 
     def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: Hmm) -> float:
-        """The expectation step over independent segments. Returns their log10 likelihood."""
+        """The expectation step, in single precision. Returns the log10 likelihood of all the sequences."""
         n_symbols, n_states = self.emissions.shape
         segments, firsts = _segments(symbols, bounds, n_symbols)
-        is_later = np.isin(np.arange(len(segments)), firsts, invert=True).astype(int)
-        transitions, summing = self.transitions.astype(np.float32), np.ones((n_states, n_states), np.float32)
-        emissions, likelihood = np.vstack([self.emissions, np.ones(n_states)], dtype=np.float32), 0.0
+        before, after, logs = self._link(segments, firsts, np.float32)
+        transitions, emissions = self._padded(np.float32)
+        is_last, summing = np.isin(np.arange(len(segments)) + 1, firsts), np.ones_like(transitions)
         for rows, block in _blocks(segments):
-            evidence = emissions.take(block, axis=0)
-            forward, predicted = np.empty_like(evidence), self.start[is_later[rows]].astype(np.float32)
+            evidence, predicted = emissions.take(block, axis=0), before[rows]
+            forward = np.empty_like(evidence)
             for t in range(len(block)):
-                scale = (predicted * evidence[t]) @ summing
-                evidence[t] /= scale
+                evidence[t] /= (predicted * evidence[t]) @ summing
                 predicted = np.multiply(predicted, evidence[t], out=forward[t]) @ transitions
-                likelihood += np.log10(scale[:, 0]).sum(dtype=float)
             # Going back turns the forward values into each state's posterior probability.
-            backward, is_padding = np.ones_like(predicted), block == n_symbols
-            for t in range(len(block) - 1, 0, -1):
-                ahead = evidence[t] * backward
+            ahead = after[rows] / ((predicted * after[rows]) @ summing)
+            nothing_follows = np.vstack([block[1:] == n_symbols, is_last[rows]])
+            for t in reversed(range(len(block))):
                 backward = ahead @ transitions.T
-                ahead[is_padding[t]] = 0
-                counts.transitions[:] += forward[t - 1].T @ ahead * transitions
-                forward[t - 1] *= backward
-            np.add.at(counts.start, is_later[rows], forward[0])
+                ahead[nothing_follows[t]] = 0
+                counts.transitions[:] += forward[t].T @ ahead * transitions
+                forward[t] *= backward
+                ahead = evidence[t] * backward
             for state, posterior in enumerate(forward.reshape(-1, n_states).T):
                 counts.emissions[:, state] += np.bincount(block.ravel(), posterior, n_symbols + 1)[:-1]
-        return likelihood
+            counts.start[:] += forward[0, np.roll(is_last, 1)[rows]].sum(axis=0)
+        return logs.sum()
 
-    def _transfer(self, block: np.ndarray, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each segment, the scaled matrix from its first state to the state after it, and log10 of the scale."""
-        n_states, n_segments = len(self.transitions), block.shape[1]
-        forward = np.repeat(np.eye(n_states)[:, :, None], n_segments, axis=2)
-        scale, logs = np.ones(n_segments), np.zeros(n_segments)
-        for symbols in block:
-            forward *= np.divide(emissions.take(symbols, axis=0).T, scale, order="C")[:, None, :]
-            forward = (self.transitions.T @ forward.reshape(n_states, -1)).reshape(forward.shape)
-            logs += np.log10(scale)
-            scale = forward.reshape(-1, n_segments).sum(axis=0)
-        return forward.transpose(2, 0, 1), logs
+    def _link(self, segments: np.ndarray, firsts: np.ndarray, dtype: type) -> tuple[np.ndarray, ...]:
+        """What the rest of its sequence tells each segment, and the log10 likelihood that the segment adds.
+
+        From before comes the distribution of its first state, and from after it the relative likelihood of the
+        remaining symbols for each state that may follow it.
+        """
+        transitions, emissions = self._padded(dtype)
+        parts = [_transfer(block, transitions, emissions) for _, block in _blocks(segments)]
+        matrices, logs = map(np.concatenate, zip(*parts))
+        before = np.tile(self.start.astype(dtype), (len(segments), 1))
+        after, early, late, last = np.ones_like(before), firsts[:-1], firsts[1:] - 1, firsts[1:] - 1
+        while (going := early < last).any():
+            early, late, last = early[going] + 1, late[going] - 1, last[going]
+            before[early] = _normalized(np.einsum("nji,ni->nj", matrices[early - 1], before[early - 1]), 1)
+            after[late] = _normalized(np.einsum("nji,nj->ni", matrices[late + 1], after[late + 1]), 1)
+        return before, after, logs + np.log10(np.einsum("nji,ni->n", matrices, before))
+
+    def _padded(self, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """The transitions, and the emissions with a last row for padding, which every state emits for certain."""
+        emissions = np.vstack([self.emissions, np.ones(len(self.start))])
+        return self.transitions.astype(dtype, order="C"), emissions.astype(dtype, order="C")
 
 
 def fit_hmm(sequences: DataFrame, frequencies: np.ndarray, n_states: int, iterations: int, seed: int) -> Hmm:
     """Train on all rows of a stored table whose one column holds lists of symbols with the given frequencies.
 
     In each iteration every partition adds up its expected counts, Spark sums them by parameter, and only the sums are
-    collected. Training, unlike scoring, treats segments as independent. States start out persistent, which lets them
-    specialise in a language or style within a few iterations.
+    collected. States start out persistent, which lets them specialise in a language or style within a few iterations.
     """
     limit_arrow_batches(sequences.sparkSession)
     shares = (frequencies / frequencies.sum())[:, None]
     noise = np.random.default_rng(seed).lognormal(size=(len(shares), n_states))
     transitions = _FIRST_STAY * np.eye(n_states) + (1 - _FIRST_STAY) / n_states
-    model = Hmm(np.full((2, n_states), 1 / n_states), transitions, _normalized(shares * noise, 0))
+    model = Hmm(np.full(n_states, 1 / n_states), transitions, _normalized(shares * noise, 0))
     for iteration in range(iterations):
         counts, likelihood = _expected_counts(sequences, model)
         log.info("Baum-Welch iteration %d began at log10 likelihood %.1f", iteration + 1, likelihood)
         emissions = _normalized(counts.emissions + _PRIOR_PER_SYMBOL * len(shares) * shares, 0)
-        model = Hmm(_normalized(counts.start + 1, 1), _normalized(counts.transitions + 1, 1), emissions)
+        model = Hmm(_normalized(counts.start + 1, 0), _normalized(counts.transitions + 1, 1), emissions)
     return model
 
 
@@ -128,8 +125,8 @@ def _expected_counts(sequences: DataFrame, model: Hmm) -> tuple[Hmm, float]:
 
     def new_counts() -> tuple[np.ndarray, Hmm]:
         """One table for the likelihood, in row 0, and for all counts."""
-        table = np.zeros((3 + n_states + n_symbols, n_states), order="F")
-        return table, Hmm(*np.split(table[1:], [2, 2 + n_states]))
+        table = np.zeros((2 + n_states + n_symbols, n_states), order="F")
+        return table, Hmm(table[1], *np.split(table[2:], [n_states]))
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, counts = new_counts()
@@ -145,8 +142,20 @@ def _expected_counts(sequences: DataFrame, model: Hmm) -> tuple[Hmm, float]:
     return counts, table[0, 0]
 
 
+def _transfer(block: np.ndarray, transitions: np.ndarray, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each segment, the scaled matrix from its first state to the state after it, and log10 of the scale."""
+    n_states, n_segments = len(transitions), block.shape[1]
+    forward = np.repeat(np.eye(n_states, dtype=transitions.dtype)[:, :, None], n_segments, axis=2)
+    scales = np.ones((len(block) + 1, n_segments), transitions.dtype)
+    for t, symbols in enumerate(block):
+        forward *= np.divide(emissions.take(symbols, axis=0).T, scales[t], order="C")[:, None, :]
+        forward = (transitions.T @ forward.reshape(n_states, -1)).reshape(forward.shape)
+        forward.reshape(-1, n_segments).sum(axis=0, out=scales[t + 1])
+    return forward.transpose(2, 0, 1), np.log10(scales[:-1]).sum(axis=0, dtype=float)
+
+
 def _segments(symbols: np.ndarray, bounds: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequences as rows of one length, and the bounds of each one's rows. Padding has probability 1."""
+    """The sequences as rows of one length, and the bounds of each one's rows."""
     sizes = np.diff(bounds)
     firsts = bounds_of(-(-sizes // SEGMENT_SYMBOLS))
     segments = np.full(firsts[-1] * SEGMENT_SYMBOLS, padding, np.int32)

@@ -17,11 +17,11 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def model():
     rng = np.random.default_rng(1)
-    return Hmm(rng.dirichlet(np.ones(3), 2), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(4), 3).T)
+    return Hmm(rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(4), 3).T)
 
 
 def forward(model, symbols):
-    beliefs, score = model.start[0], 0.0
+    beliefs, score = model.start, 0.0
     for symbol in symbols:
         beliefs = beliefs * model.emissions[symbol]
         score += math.log10(beliefs.sum())
@@ -39,20 +39,23 @@ def baseline(counts, text):
     return len(known), sum(map(bool, known)), sum(math.log10((count + 1) / total) for count in known)
 
 
-def test_likelihoods_and_expected_counts_equal_the_sums_over_all_paths(model):
+@pytest.mark.parametrize("segment_symbols", [1, 2, 128])
+def test_likelihoods_and_expected_counts_equal_the_sums_over_all_paths(model, monkeypatch, segment_symbols):
+    monkeypatch.setattr(hmm, "SEGMENT_SYMBOLS", segment_symbols)
+    monkeypatch.setattr(hmm, "_SEGMENTS_AT_ONCE", 2)
     sequences = [[0, 3, 3, 1, 2], [2], [1, 0]]
-    expected, counts = (Hmm(np.zeros((2, 3)), np.zeros((3, 3)), np.zeros((4, 3))) for _ in range(2))
+    expected, counts = (Hmm(np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))) for _ in range(2))
     likelihoods = []
     for symbols in sequences:
         paths = {
-            path: model.start[0, path[0]]
+            path: model.start[path[0]]
             * math.prod(model.transitions[step] for step in pairwise(path))
             * model.emissions[symbols, path].prod()
             for path in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(paths.values()))
         for path, probability in paths.items():
-            expected.start[0, path[0]] += probability / likelihoods[-1]
+            expected.start[path[0]] += probability / likelihoods[-1]
             np.add.at(expected.emissions, (symbols, path), probability / likelihoods[-1])
             for step in pairwise(path):
                 expected.transitions[step] += probability / likelihoods[-1]
