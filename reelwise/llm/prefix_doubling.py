@@ -77,6 +77,8 @@ def rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     for rank, *values in ranked.where(F.col(keys[0]).isNotNull()).select("rank", *keys).collect():
         pieces[tuple(values)].add(rank)
     whole = {rank: min(ranks) for ranks in pieces.values() if len(ranks) > 1 for rank in ranks}
+    # Spark would drop the join to an empty table, and the plan would then depend on where the borders happen to fall.
+    whole[NO_RANK] = NO_RANK
     renamed = pa.table({"rank": pa.array(whole, pa.int64()), "whole": pa.array(whole.values(), pa.int64())})
     joined = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(renamed)), "rank", "left")
     repeated = joined.where(F.col("is_repeated") | F.col("whole").isNotNull())
