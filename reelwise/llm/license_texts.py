@@ -1,4 +1,4 @@
-"""The built-in catalogue of licence wordings, by SPDX identifier. Longer texts are for the user to add."""
+"""The built-in catalogue of licences, by SPDX identifier: the wordings of short ones and the digests of long ones."""
 
 from __future__ import annotations
 
@@ -64,6 +64,10 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+_BSD_AUTHOR_CLAUSE = """
+3. The name of the author may not be used to endorse or promote products derived from this software without specific
+prior written permission.
+"""
 _ZLIB = """
 This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
 for any damages arising from the use of this software.
@@ -112,6 +116,31 @@ _TEXTS = {
     "Zlib": _ZLIB,
 }
 
+# The canonical SHA-256 of the published texts of long licences. Where there are several, the later ones leave out the
+# appendix on how to apply the licence. They must be computed anew whenever the canonical form changes.
+FULL_TEXT_DIGESTS = {
+    "9933ef71419e3300b420750a0db0df3e039a8a615a311b1c6ae6fa93ea8583e3": "Apache-2.0",
+    "e0ff3ddab972fb7fdc1744bf9521f9268c9632e79150fa74c2c43b108f8722b5": "Apache-2.0",
+    "7c883dc079800105a25b2e1d7bc153450aa6f295ef1ab11d100c64ac9336bbf6": "Apache-2.0",
+    "b957a9eaec1e1099a1bd5608d0feda9339117271a9fc102abbc97540c1e790e7": "Artistic-1.0-Perl",
+    "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a": "CC0-1.0",
+    "841188def15254dcceb507df71aa750caca0246b7183d42ed795069211ae4000": "GFDL-1.2-only",
+    "bcea486508fbf96b3b475e252765c55517c226acf19898785425506be6025ad5": "GFDL-1.3-only",
+    "ea017abaec7b9477f674baad169c664fab7fd2acbd371ea8fa97acc9dea0ca81": "GPL-1.0-only",
+    "baf53e1636a78dd34d07571d88f35aeab1e17008db28a7d6fde60313fdb5670c": "GPL-1.0-only",
+    "d2be94ba95883abd38fe7eea1febdcb57d57a5cdc2778990d8a4f55d52366ac8": "GPL-2.0-only",
+    "1de42fc9a1ccf19184cadcf8384afc6358f00854697abbfec5a29a8860e5d7a1": "GPL-2.0-only",
+    "9e9e5510eaee48b97e61778eb314cab34e602482df3e76432cc2f069b3710e81": "GPL-3.0-only",
+    "3c224e5488a88af697271216b752d42d3b6c58e21f3ffbc0f3189ddb7e9779ba": "GPL-3.0-only",
+    "02899523f8e5a61e7460ae885732cdf00d853d0a5cd3092bde353cac9e8f4956": "LGPL-2.0-only",
+    "1bcfb9f5427f7925248939ce5df4b81f7bdc96a2cb2188b6bc14a72953191bb1": "LGPL-2.0-only",
+    "efe88b12c5491bfde66927c6b595fb34173ac9713fa8e2a4f8537d46f5d24629": "LGPL-2.1-only",
+    "0c853e8534174c4ae5dd14d667669e789676f8270c8b068b6c9c7e488b55c37e": "LGPL-2.1-only",
+    "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59": "LGPL-3.0-only",
+    "aeca3b8a75ffa582900f387f98e4010bc42579c7a8f1701629e6d111dc07c93f": "MPL-1.1",
+    "38bce8eda0760db1fee86f8a8e4e2ee4320d1a1f9a228eaf1934c8cc399b2995": "MPL-2.0",
+}
+
 # What each licence is commonly called, besides its identifier.
 _NAMES = {
     "0BSD": ["BSD Zero Clause"],
@@ -150,6 +179,7 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 def known_wordings() -> list[tuple[str, str]]:
     """Pairs of an identifier and a wording: each text with and without a title, and the one-line statements."""
     wordings = [*_TEXTS.items(), (ALL_RIGHTS_RESERVED, "All rights reserved.")]
+    wordings.append(("BSD-3-Clause", _BSD.format(_BSD_AUTHOR_CLAUSE)))
     for license_id in sorted(_TEXTS | _NAMES):
         names = [license_id, *_NAMES.get(license_id, ())]
         for title in (f"{a}{name}{end}" for name in names for a in ("", "a ", "the ") for end in ("", " License")):

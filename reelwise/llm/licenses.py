@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.frames import restore_rows, store, text_of
-from reelwise.llm.license_texts import known_wordings
+from reelwise.llm.license_texts import FULL_TEXT_DIGESTS, known_wordings
 from reelwise.operators.joins import join_lookup
 
 # Spellings that count as the same in a licence, and the one that the canonical form uses.
@@ -34,15 +34,32 @@ EQUIVALENT_SPELLINGS = {
 }
 _MARGIN = r"[^\p{L}\p{N}\n]*"
 # A copyright line has a sign, a year or a placeholder. A wrapped line that merely starts with the word has none.
-_COPYRIGHT_LINE = rf"(?:copyright[ \t]*(?:\(c\)|[©\d\[<])|©|\(c\)[ \t]*\d).*(?:\n{_MARGIN}all rights reserved)?"
+_RESERVATION = rf"\n{_MARGIN}(?:(?:all )?rights )?reserved"
+_COPYRIGHT_LINE = rf"(?:copyright[ \t]*(?:\(c\)|[©\d\[<])|©|\(c\)[ \t]*\d).*(?:{_RESERVATION})?"
+# A text's first line is not wrapped, so there the word is enough if the line is short.
+_OPENING_COPYRIGHT = rf"\Acopyright\b.{{0,100}}$(?:{_RESERVATION})?"
 _LIST_NUMBER = r"\d[.)][ \t]"
-_IGNORED = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+_IGNORED = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_OPENING_COPYRIGHT}|{_LIST_NUMBER})"
+# The places where a licensor fills in their own name, once spaces are gone. All such licences disclaim liability.
+_NAME_SLOT = "(neitherthename|softwareisprovidedby|innoeventshall).{1,120}?(maybeusedtoendorse|asisandany|beliable)"
+_DISCLAIMER = "beliable"
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in wordings as ``(license, text)``. Append rows of your own to recognise more."""
-    license_ids, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"license": license_ids, "text": texts}))
+    """The built-in catalogue: a ``license`` with its ``text`` or, if that is long, only its ``canonical_sha256``."""
+    rows = [(license_id, text, None) for license_id, text in known_wordings()]
+    rows += [(license_id, None, digest) for digest, license_id in FULL_TEXT_DIGESTS.items()]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license", "text", "canonical_sha256"]))
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """More rows for the catalogue, from a folder with one text per file, named ``<license>`` or ``<license>.txt``."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(
+        F.regexp_extract("path", r"([^/]+?)(?:\.txt)?$", 1).alias("license"),
+        F.col("content").cast("string").alias("text"),
+        F.lit(None).cast("string").alias("canonical_sha256"),
+    )
 
 
 def scan_licenses(
@@ -50,17 +67,17 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row: the columns in ``keep``, ``canonical_sha256``, ``licenses`` and ``findings``.
 
-    ``known`` has the columns ``license`` and ``text``. ``licenses`` lists those found, sorted. Each finding has a
-    ``scope`` (text, paragraph or line), its ``number`` there from 1, and its ``license``; a paragraph of one line is
-    reported as a line. Case, punctuation, white space, list numbers, copyright lines and equivalent spellings are
-    ignored. If two licences have one wording, the first in alphabetical order is reported.
+    ``known`` has the columns ``license`` and ``text``, and may have a ``canonical_sha256`` that stands in for the text.
+    ``licenses`` lists those found, sorted; a document that is one licence lists only that, whatever notices it quotes.
+    Each finding has a ``scope`` (text, paragraph or line), its ``number`` there from 1, and its ``license``; a
+    paragraph of one line is reported as a line. Case, punctuation, white space, list numbers, copyright lines,
+    equivalent spellings and the licensor's name in disclaimers are ignored. If two licences have one wording, the first
+    in alphabetical order is reported.
 
     Null and empty texts have the digest of the empty text and no findings. Texts of any length are read whole, and
     repeated rows stay repeated.
     """
-    wordings = known.select("license", _canonical_lines("text").alias("unit")).where(F.col("unit").rlike(r"[^\n]"))
-    digests = store(wordings.groupBy(_digest("unit").alias("digest")).agg(F.min("license").alias("license")))
-
+    digests = store(_known_digests(known))
     canonical = docs.select(
         F.struct(*keep).alias("row"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -78,17 +95,26 @@ def scan_licenses(
 
     is_whole, is_known = F.col("scope") == "text", F.col("license").isNotNull()
     finding = F.when(is_known, F.struct("scope", (F.col("index") + 1).alias("number"), "license"))
+    whole_license = F.max(F.when(is_whole & is_known, F.array("license")))
     # Storing the rows first fixes their ids before a shuffle depends on them.
     by_row = store(looked_up.where(is_whole | is_known)).groupBy("row_id")
     report = by_row.agg(
         F.first("row").alias("row"),
         F.lower(F.hex(F.max(F.when(is_whole, F.col("digest"))))).alias("canonical_sha256"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
+        F.coalesce(whole_license, F.sort_array(F.collect_set("license"))).alias("licenses"),
         F.sort_array(F.collect_list(finding)).alias("findings"),
     )
     return restore_rows(report, {name: F.col(name) for name in ("canonical_sha256", "licenses", "findings")})
 
 
+def _known_digests(known: DataFrame) -> DataFrame:
+    wordings = known.select("license", _canonical_lines("text").alias("unit")).where(F.col("unit").rlike(r"[^\n]"))
+    digests = wordings.select("license", _digest("unit").alias("digest"))
+    if "canonical_sha256" in known.columns:
+        digests = digests.union(known.select("license", F.unhex("canonical_sha256")))
+    return digests.dropna().groupBy("digest").agg(F.min("license").alias("license"))
+
+
 def _canonical_lines(text_col: str) -> Column:
     """Only the lower-case letters and digits that count, and the line breaks between them."""
     text = F.regexp_replace(F.lower(text_of(text_col)), r"\r\n?", "\n")
@@ -101,4 +127,6 @@ def _canonical_lines(text_col: str) -> Column:
 
 
 def _digest(lines: str) -> Column:
-    return F.unhex(F.sha2(F.replace(lines, F.lit("\n")), 256))
+    letters = F.replace(lines, F.lit("\n"))
+    nameless = F.when(letters.contains(_DISCLAIMER), F.regexp_replace(letters, _NAME_SLOT, "$1$2")).otherwise(letters)
+    return F.unhex(F.sha2(nameless, 256))

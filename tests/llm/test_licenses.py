@@ -1,14 +1,26 @@
 import hashlib
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from reelwise.llm import queries
-from reelwise.llm.license_texts import ALL_RIGHTS_RESERVED, MIT
-from reelwise.llm.licenses import built_in_licenses, scan_licenses
+from reelwise.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXT_DIGESTS, MIT, known_wordings
+from reelwise.llm.licenses import built_in_licenses, read_licenses, scan_licenses
 from tests.llm.support import awkward_rows, documents, sample_rows, with_clashes
 from tests.support import plan_of, rows_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+BSD = next(text for license_id, text in known_wordings() if license_id == "BSD-3-Clause")
+
 # The copyright holders are made up for the test.
+SIGNED_BSD = (
+    BSD.replace("the copyright holder", "Sample & Co.")
+    .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SAMPLE\n& CO.")
+    .replace("THE COPYRIGHT HOLDER OR", "ADA SAMPLE OR")
+)
 COMMENTED = textwrap.indent(textwrap.fill(MIT, 31), " * ")
 WHOLE_TEXT = [("text", 1, "MIT")]
 CASES = {
@@ -22,6 +34,10 @@ CASES = {
         ("line", 3, ALL_RIGHTS_RESERVED),
     ],
     "Title\nLicensed under CC BY-NC 4.0.": [("line", 2, "CC-BY-NC-4.0")],
+    f"Copyright Sample Foundation and others\n\n{MIT}": WHOLE_TEXT,
+    f"Copyright 2020 Ada Sample. All\nrights reserved.\n{SIGNED_BSD}": [("text", 1, "BSD-3-Clause")],
+    SIGNED_BSD.replace("without specific", "with no"): [],
+    f"{MIT}\nCopyright law forbids all of this.": [],
     MIT.replace("free of charge", "for a fee"): [],
     f"{MIT}\nIt shall be used for good.": [],
     "It was never released under the MIT License.": [],
@@ -38,7 +54,29 @@ def test_only_entire_wordings_match_and_no_python_runs(spark, written_plans):
 
 def test_every_built_in_wording_names_its_own_license(spark):
     known = built_in_licenses(spark)
-    assert all(row.license in row.licenses for row in scan_licenses(known, known, keep=["license"]).collect())
+    report = scan_licenses(known.where("text IS NOT NULL"), known, keep=["license"]).collect()
+    assert len(report) == len(known_wordings()) and all(row.licenses == [row.license] for row in report)
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licenses_are_known_with_and_without_their_appendix(spark):
+    rows = []
+    for path in filter(lambda path: not path.is_symlink(), SYSTEM_LICENSES.iterdir()):
+        terms, end, appendix = path.read_text().partition(END_OF_TERMS)
+        rows += [(path.name, terms + end + appendix), (path.name, terms + end)]
+        rows += [(path.name, terms)] if path.name == "Apache-2.0" else []
+    report = scan_licenses(spark.createDataFrame(rows, ["name", "text"]), built_in_licenses(spark), ["name"]).collect()
+    assert all(len(row.licenses) == 1 and row.licenses[0].startswith(row.name) for row in report)
+    assert {row.canonical_sha256 for row in report} >= set(FULL_TEXT_DIGESTS)
+
+
+def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
+    # These licences are made up for the test.
+    (tmp_path / "Sample-1.0.txt").write_text("Use it.\n\nShare it.")
+    (tmp_path / "Sample-2.0").write_text("Keep it.")
+    known = built_in_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    report = scan_licenses(documents(spark, enumerate(["USE IT, share it!", "keep it", MIT, "Use it."])), known)
+    assert [row.licenses for row in sorted(report.collect())] == [["Sample-1.0"], ["Sample-2.0"], ["MIT"], []]
 
 
 def test_awkward_rows_against_a_large_and_untidy_catalogue(spark, no_broadcast):
