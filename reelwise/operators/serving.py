@@ -49,10 +49,11 @@ def _answer(
 
     longest = valid.groupBy("user_id").agg(F.max("top_n").alias("longest"))
     k = valid.agg(F.max("top_n")).first()[0] or 1
-    lists = best_movies(model.for_users(valid).users, k)
+    askers = materialize(model.for_users(valid).users)
+    lists = best_movies(askers, k)
     needed = lists.join(longest, "user_id").where(F.col("pos") <= F.col("longest")).drop("longest")
     entries = join_lookup(valid, materialize(attach_titles(needed, catalogue)), "user_id")
-    unknown = join_lookup(valid, model.users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    unknown = join_lookup(valid, askers.select(F.col("id").alias("user_id")), "user_id", "left_anti")
 
     def refusals(refused: DataFrame, status: HTTPStatus) -> DataFrame:
         return refused.select("request_id", F.lit(0).alias("pos"), F.lit(status.value).alias("status"))
