@@ -12,7 +12,7 @@ from reelwise.operators.als import TrainingSet, fit_als
 from reelwise.operators.metrics import prediction_errors
 from reelwise.operators.splits import select_splits, split_one_pass
 from reelwise.plans import inputs, serving, sql, training
-from reelwise.settings import SOLVERS, AlsParams, Settings
+from reelwise.settings import SOLVERS, SPLIT, AlsParams, Settings
 from reelwise.sources.models import load_model
 from tests.support import assert_matches_sql, assert_same_rows, best_lists, frame, rows_of, run_sql
 
@@ -65,6 +65,21 @@ def test_no_limit_changes_the_model(spark, configure, caplog, solver):
     assert ("solver = 'split'" in caplog.text) == ("n_blocks = 14" in caplog.text) == (solver == "mllib")
 
 
+def test_later_fits_of_the_split_solver_store_only_vectors(spark, written_plans):
+    ratings = spark.range(30).selectExpr("id % 5 AS user_id", "id % 6 AS movie_id", "double(1 + id % 4) AS rating")
+    prepared = TrainingSet(ratings, SPLIT)
+    written_plans.clear()
+    model = prepared.fit(AlsParams(n_factors=2, max_iter=1))
+    assert (prepared.n_ratings, model.users.count(), model.movies.count()) == (30, 5, 6)
+    assert len(written_plans) == 2 and all("FlatMapCoGroups" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_no_ratings_give_an_empty_model(spark, empty_dir, solver):
+    sides = TrainingSet(inputs.valid_ratings(spark, empty_dir), solver).fit().both_sides()
+    assert sides.columns == ["side", "id", "n_ratings", "features"] and sides.isEmpty()
+
+
 def test_fit_follows_the_seed_but_not_the_partitioning(spark):
     ratings, params = frame(spark, "ratings", PLANTED), AlsParams(3, 0.1, 2)
     prepared = TrainingSet(ratings)
