@@ -1,30 +1,24 @@
-"""Mixing sources to target weights by Pfair scheduling (Baruah et al., "Proportionate Progress", 1996).
+"""Mixing sources to target weights, so that none is ever a whole block ahead of its share or behind it.
 
-Block ``j`` of a source with the share ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
-Each slot takes the released block with the earliest deadline. After any number ``t`` of slots, every source has then
-given less than one block more or fewer than ``w * t``.
-
-The schedule repeats once every source has had a whole number of blocks. Only that one period is worked out; a block's
-slot follows from its number within its source, which a distributed sort provides.
+A distributed sort numbers the blocks of each source, and a join with the Pfair timetable gives them their slots.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.frames import restore_rows, store_numbered, whole_row
+from reelwise.llm.pfair import Pfair, timetable
 
-MAX_PERIOD = 100_000
 _MIN_NAMED_SHARE = 0.001
 
 
@@ -36,8 +30,8 @@ class Mixture:
     other: float = 0
 
     def __post_init__(self) -> None:
-        if len(self.weights) >= MAX_PERIOD or not all(0 <= w < math.inf for w in (*self.weights.values(), self.other)):
-            raise ValueError(f"A mixture takes under {MAX_PERIOD} weights, all finite and none negative")
+        if not all(0 <= w < math.inf for w in (*self.weights.values(), self.other)):
+            raise ValueError("A mixture's weights must be finite and not negative")
 
 
 def tempered_mixture(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> Mixture:
@@ -68,6 +62,7 @@ def mix_sources(
     epochs: int = 1,
     seed: int = 42,
     source_col: str = "source",
+    range_slots: int = 100_000,
 ) -> DataFrame:
     """Append each document's ``block``, ``epoch``, ``target_share``, ``release``, ``deadline`` and ``slot``.
 
@@ -75,65 +70,54 @@ def mix_sources(
     be short. The mixture ends at the first slot for which a source has no block left after ``epochs`` passes. Every row
     is returned, with a null ``slot`` if the mixture does not use it, and once more for each further pass that does.
 
-    Sources without documents are left out of the weights. Shares are exact if their period is at most ``MAX_PERIOD``
-    blocks, and are otherwise rounded down to that resolution; one that rounds to nothing raises ``ValueError``. Equal
-    deadlines go to the source named first. Rows with the same or a null id are separate documents, in input order.
-    Texts are never read.
+    Sources without documents are left out of the weights. Shares are exact at any size; ``range_slots`` is how many
+    slots a task schedules at once, and does not change the result. Equal deadlines go to the source named first.
+    Rows with the same or a null id are separate documents, in input order. Texts are never read.
     """
-    if block_rows < 1 or epochs < 1:
-        raise ValueError("block_rows and epochs must be at least 1")
+    if min(block_rows, epochs, range_slots) < 1:
+        raise ValueError("block_rows, epochs and range_slots must be at least 1")
     spark, weights = docs.sparkSession, [*mixture.weights.values(), mixture.other]
     rows, sizes = _number_within_lanes(_with_lanes(docs, mixture, source_col), seed)
     n_blocks = [-(-sizes[lane] // block_rows) for lane in range(len(weights))]
-    turns = pfair_period(_blocks_per_period([weight if n else 0 for weight, n in zip(weights, n_blocks)]))
-    period = sum(map(len, turns))
-    lacking = [(slots, *divmod(n * epochs, len(slots))) for slots, n in zip(turns, n_blocks) if slots]
-    end = min((cycle * period + slots[turn] for slots, cycle, turn in lacking), default=0)
-
-    lanes = _small_table(spark, lane=range(len(turns)), n_blocks=n_blocks, n_turns=[len(t) or None for t in turns])
-    timetable = _small_table(
-        spark,
-        lane=[lane for lane, slots in enumerate(turns) for _ in slots],
-        turn=[turn for slots in turns for turn in range(len(slots))],
-        phase=[slot for slots in turns for slot in slots],
-    )
+    pfair = Pfair(_whole_numbers(weights), [min(n, 1) for n in n_blocks])
+    slots = timetable(spark, pfair, [n * epochs for n in n_blocks], range_slots).toDF("lane", "block", "slot")
+
+    lanes = _small_table(spark, lane=range(len(weights)), n_blocks=n_blocks)
     passes = rows.join(lanes, "lane").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     blocks = passes.withColumn("block", F.expr(f"epoch * n_blocks + number div {block_rows}"))
-    timed = blocks.withColumn("turn", F.col("block") % F.col("n_turns")).join(timetable, ["lane", "turn"], "left")
-    slot = F.expr(f"block div n_turns * {period} + phase")
-    results = {
-        "block": F.col("block"),
-        "epoch": F.col("epoch"),
-        "target_share": F.coalesce(F.col("n_turns") / max(period, 1), F.lit(0.0)),
-        "release": F.expr(f"block * {period} div n_turns"),
-        "deadline": F.expr(f"((block + 1) * {period} + n_turns - 1) div n_turns"),
-        "slot": F.when(slot < end, slot),
-    }
-    return restore_rows(timed.where((F.col("epoch") == 0) | (slot < end)), results)
+    timed = blocks.join(slots, ["lane", "block"], "left").where("epoch = 0 OR slot IS NOT NULL")
+    placed = timed.withColumn("terms", _terms(pfair, "lane", "block")).select("row", "block", "epoch", "terms.*", "slot")
+    return restore_rows(placed, {name: F.col(name) for name in placed.columns[1:]})
 
 
 def pfair_period(counts: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets in one period, by earliest deadline first, given its blocks per period."""
-    period, slots = sum(counts), [[] for _ in counts]
-    ready, releases = [], defaultdict(list, {0: [lane for lane, count in enumerate(counts) if count]})
-    for slot in range(period):
-        for lane in releases.pop(slot, ()):
-            deadline = -(-(len(slots[lane]) + 1) * period // counts[lane])
-            heapq.heappush(ready, (deadline, lane))
-        _, lane = heapq.heappop(ready)
-        slots[lane].append(slot)
-        releases[max(len(slots[lane]) * period // counts[lane], slot + 1)].append(lane)
+    pfair, slots = Pfair(counts, [1] * len(counts)), [[] for _ in counts]
+    for source, _, slot in pfair.run([0] * len(counts), 0, pfair.period):
+        slots[source].append(slot)
     return slots
 
 
-def _blocks_per_period(weights: Sequence[float]) -> list[int]:
+def _whole_numbers(weights: Sequence[float]) -> list[int]:
+    """Integers in exactly the proportions of the weights as they are written."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    counts = [int(weight / total * period) for weight in exact]
-    if any(weight and not count for weight, count in zip(exact, counts)):
-        raise ValueError(f"A source's share must be 0 or at least 1/{MAX_PERIOD}; pool smaller ones as 'other'")
-    return counts
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
+
+
+def _terms(pfair: Pfair, tier_col: str, turn_col: str) -> Column:
+    """A turn's ``target_share``, ``release`` and ``deadline``. A time is null without a weight, or beyond 64 bits."""
+
+    def terms(tiers: pa.Array, turns: pa.Array) -> pa.Array:
+        pairs = list(zip(tiers.to_pylist(), turns.to_pylist()))
+        fields = [pa.array([pfair.weights[tier] / max(pfair.period, 1) for tier, _ in pairs], pa.float64())]
+        for time_of in (pfair.release, pfair.deadline):
+            times = (time_of(tier, turn) if pfair.weights[tier] else math.inf for tier, turn in pairs)
+            fields.append(pa.array([time if time < 2**63 else None for time in times], pa.int64()))
+        return pa.StructArray.from_arrays(fields, ["target_share", "release", "deadline"])
+
+    # Products of exact weights can be too long for any of Spark's number types.
+    return F.arrow_udf(terms, "target_share double, release bigint, deadline bigint")(tier_col, turn_col)
 
 
 def _with_lanes(docs: DataFrame, mixture: Mixture, source_col: str) -> DataFrame:

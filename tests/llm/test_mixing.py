@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from reelwise.llm import queries
 from reelwise.llm.mixing import Mixture, mix_sources, pfair_period, tempered_mixture
+from reelwise.llm.pfair import Pfair
 from tests.llm.support import assert_clashes_pass_through, awkward_rows, documents, with_clashes
 from tests.support import rows_of
 
@@ -40,6 +41,44 @@ def test_a_period_is_fair_for_any_weights(counts):
     assert_fair([source for _, source in slots], dict(enumerate(counts)))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 4)), max_size=7), st.integers(1, 60))
+def test_linked_ranges_equal_one_loop_over_single_sources(tiers, range_slots):
+    pfair = Pfair([weight for weight, _ in tiers], [size for _, size in tiers])
+    sources = [(tier, member) for tier, size in enumerate(pfair.sizes) for member in range(size)]
+    period = pfair_period([pfair.weights[tier] for tier, _ in sources])
+    expected = {slot: source for source, slots in zip(sources, period) for slot in slots}
+    counts = [0] * len(tiers)
+    for start in range(0, 3 * pfair.period, range_slots):
+        stop = start + range_slots
+        served = [(tier, turn % pfair.sizes[tier]) for tier, turn, _ in pfair.run([*counts], start, stop)]
+        assert served == [expected[slot % pfair.period] for slot in range(start, stop)]
+        counts = pfair.advance(counts, pfair.try_alone(start, stop), stop)
+
+
+def test_requested_weights_hold_over_several_long_periods(spark):
+    weights = {"a": 70_001, "b": 30_011, "c": 7}
+    period = sum(weights.values())
+    source = f"CASE WHEN id % {period} < 7 THEN 'c' WHEN id % {period} < 30018 THEN 'b' ELSE 'a' END AS source"
+    rows = mix_sources(spark.range(3 * period).selectExpr("id AS doc_id", source), Mixture(weights)).collect()
+    order = order_of(rows)
+    assert_fair(order, weights)
+    assert Counter(order) == {name: 3 * weight for name, weight in weights.items()}
+
+
+def test_the_length_of_the_ranges_changes_nothing(spark):
+    docs, mixture = corpus(spark, a=900, b=200, c=30, d=2), Mixture({"a": 2 / 3, "b": 1 / 7, "c": 1 / 30, "d": 1 / 700})
+    rows = mix_sources(docs, mixture, range_slots=7).collect()
+    assert_fair(order_of(rows), mixture.weights)
+    assert sorted(rows) == sorted(mix_sources(docs, mixture).collect())
+
+
+def test_a_minute_share_is_kept_exactly(spark):
+    rows = sorted(mix_sources(corpus(spark, a=1, b=1), Mixture({"a": 1, "b": 1e-9})).collect())
+    assert [(row.release, row.deadline, row.slot) for row in rows] == [(0, 2, 0), (0, 10**9 + 1, None)]
+    assert rows[1].target_share == 1 / (10**9 + 1)
+
+
 def test_mixture_ends_when_a_source_runs_out_whatever_the_partitioning(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = corpus(spark, web=600, code=90, books=100, unwanted=5)
@@ -78,8 +117,6 @@ def test_empty_table_and_bad_weights(spark):
     assert not mix_sources(corpus(spark), tempered_mixture(corpus(spark))).collect()
     with pytest.raises(ValueError, match="negative"):
         Mixture({"a": -1})
-    with pytest.raises(ValueError, match="pool smaller"):
-        mix_sources(corpus(spark, a=1, b=1), Mixture({"a": 1, "b": 1e-9}))
 
 
 def test_report_on_sample_data(spark, small_dir):
