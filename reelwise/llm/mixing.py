@@ -1,58 +1,53 @@
 """Mixing sources to target weights, so that none is ever a whole block ahead of its share or behind it.
 
 A distributed sort numbers the blocks of each source, and a join with the Pfair timetable gives them their slots.
+Sources stay in tables, however many there are. The scheduler only needs a few numbers for each *tier* of equal weight,
+and the tempered weights of ``n`` documents form fewer than ``sqrt(2 * n)`` tiers.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.frames import restore_rows, store_numbered, whole_row
+from reelwise.llm.frames import restore_rows, store, store_numbered, whole_row
 from reelwise.llm.pfair import Pfair, timetable
+from reelwise.operators.joins import join_lookup
 
-_MIN_NAMED_SHARE = 0.001
+_ROW_KEY = ["name", "draw", "copy"]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Relative target weights. ``None`` names the null source, and ``other`` is for all unnamed sources together."""
+    """Relative target weights, as a mapping or as a table with one ``weight`` for each ``source``.
 
-    weights: Mapping[str | None, float]
+    ``None`` names the null source, and ``other`` is for all unnamed sources together.
+    """
+
+    weights: Mapping[str | None, float] | DataFrame
     other: float = 0
 
     def __post_init__(self) -> None:
-        if not all(0 <= w < math.inf for w in (*self.weights.values(), self.other)):
-            raise ValueError("A mixture's weights must be finite and not negative")
+        _check_weights([self.other] if isinstance(self.weights, DataFrame) else [*self.weights.values(), self.other])
 
 
 def tempered_mixture(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> Mixture:
     """Weights that damp large sources: one of ``n`` documents above the mean ``m`` weighs ``m * (n / m) ** exponent``.
 
-    Smaller sources weigh their size, so they are used whole and none ends the mixture early. Those with under a
-    thousandth of the documents count as one source, together with the next smallest if they are still too few.
+    Smaller sources weigh their size, so they are used whole and none ends the mixture early. Every source has a weight
+    of its own, however small it is.
     """
-    total = docs.count()
-    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count("*").alias("n"))
-    large = counts.where(F.col("n") >= total * _MIN_NAMED_SHARE).collect()
-    sizes = dict(sorted(large, key=lambda row: (-row.n, row.source is None, row.source)))
-    other = total - sum(sizes.values())
-    if 0 < other < total * _MIN_NAMED_SHARE:
-        other += sizes.popitem()[1]
-    mean = max(total, 1) / max(len(sizes) + bool(other), 1)
-
-    def weight(size: int) -> int:
-        return min(size, round(mean * (size / mean) ** exponent))
-
-    return Mixture({source: weight(size) for source, size in sizes.items()}, weight(other))
+    counts = store(docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count("*").alias("n")))
+    mean = counts.agg(F.avg("n")).first()[0] or 1.0
+    damped = F.bround(mean * F.pow(F.col("n") / mean, exponent))
+    return Mixture(counts.select("source", F.least("n", damped).cast("bigint").alias("weight")))
 
 
 def mix_sources(
@@ -71,23 +66,32 @@ def mix_sources(
     is returned, with a null ``slot`` if the mixture does not use it, and once more for each further pass that does.
 
     Sources without documents are left out of the weights. Shares are exact at any size; ``range_slots`` is how many
-    slots a task schedules at once, and does not change the result. Equal deadlines go to the source named first.
-    Rows with the same or a null id are separate documents, in input order. Texts are never read.
+    slots a task schedules at once, and does not change the result. Equal deadlines go to the source named first; a
+    table counts as sorted by falling weight and then by name, with null last. A source's rows with the same or a null
+    id are separate documents, in input order. Texts are never read. ``docs`` must give the same rows at every scan.
     """
     if min(block_rows, epochs, range_slots) < 1:
         raise ValueError("block_rows, epochs and range_slots must be at least 1")
-    spark, weights = docs.sparkSession, [*mixture.weights.values(), mixture.other]
-    rows, sizes = _number_within_lanes(_with_lanes(docs, mixture, source_col), seed)
-    n_blocks = [-(-sizes[lane] // block_rows) for lane in range(len(weights))]
-    pfair = Pfair(_whole_numbers(weights), [min(n, 1) for n in n_blocks])
-    slots = timetable(spark, pfair, [n * epochs for n in n_blocks], range_slots).toDF("lane", "block", "slot")
-
-    lanes = _small_table(spark, lane=range(len(weights)), n_blocks=n_blocks)
-    passes = rows.join(lanes, "lane").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    blocks = passes.withColumn("block", F.expr(f"epoch * n_blocks + number div {block_rows}"))
-    timed = blocks.join(slots, ["lane", "block"], "left").where("epoch = 0 OR slot IS NOT NULL")
-    placed = timed.withColumn("terms", _terms(pfair, "lane", "block")).select("row", "block", "epoch", "terms.*", "slot")
-    return restore_rows(placed, {name: F.col(name) for name in placed.columns[1:]})
+    spark = docs.sparkSession
+    named, weights = _tiers(spark, mixture)
+    rows, keys = _keyed(docs, seed, source_col)
+    ranked = _ranked(_with_lanes(keys, named, len(weights) - 1), "tier", "lane", "draw", "name", "copy")
+    n_blocks = F.expr(f"(count(*) + {block_rows - 1}) div {block_rows} AS n_blocks")
+    lanes = _ranked(ranked.groupBy("tier", "lane").agg(F.min("rank").alias("first_row"), n_blocks), "first_row")
+
+    first_lanes, n_lanes, supply = _measure_tiers(lanes, len(weights), epochs)
+    pfair = Pfair(_whole_numbers(weights), n_lanes)
+    tiers = _small_table(spark, tier=range(len(weights)), first_lane=first_lanes, n_lanes=n_lanes)
+    members = lanes.join(tiers, "tier").withColumn("member", F.col("rank") - F.col("first_lane"))
+    numbered = join_lookup(ranked, store(members.select("lane", "member", "n_lanes", "first_row", "n_blocks")), "lane")
+
+    passes = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    blocks = passes.withColumn("block", F.expr(f"epoch * n_blocks + (rank - first_row) div {block_rows}"))
+    turns = blocks.withColumn("turn", F.expr("block * n_lanes + member"))
+    timed = turns.join(timetable(spark, pfair, supply, range_slots), ["tier", "turn"], "left")
+    listed = timed.where("epoch = 0 OR slot IS NOT NULL").withColumn("terms", _terms(pfair, "tier", "turn"))
+    placed = store(listed.select(*_ROW_KEY, "block", "epoch", "terms.*", "slot"))
+    return restore_rows(rows.join(placed, _ROW_KEY), {name: F.col(name) for name in placed.drop(*_ROW_KEY).columns})
 
 
 def pfair_period(counts: Sequence[int]) -> list[list[int]]:
@@ -98,6 +102,11 @@ def pfair_period(counts: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _check_weights(weights: Iterable[float | None]) -> None:
+    if not all(weight is not None and 0 <= weight < math.inf for weight in weights):
+        raise ValueError("A mixture's weights must be finite and not negative")
+
+
 def _whole_numbers(weights: Sequence[float]) -> list[int]:
     """Integers in exactly the proportions of the weights as they are written."""
     exact = [Fraction(str(weight)) for weight in weights]
@@ -120,31 +129,67 @@ def _terms(pfair: Pfair, tier_col: str, turn_col: str) -> Column:
     return F.arrow_udf(terms, "target_share double, release bigint, deadline bigint")(tier_col, turn_col)
 
 
-def _with_lanes(docs: DataFrame, mixture: Mixture, source_col: str) -> DataFrame:
-    """The rows with ``lane``, the index of their source's weight."""
-    names = pa.table({"name": pa.array([*mixture.weights], pa.string()), "index": np.arange(len(mixture.weights))})
-    rows = docs.select(whole_row(), "doc_id", F.col(source_col).cast("string").alias("source"))
-    named = rows.join(F.broadcast(docs.sparkSession.createDataFrame(names)), F.expr("source <=> name"), "left")
-    return named.select("row", "doc_id", F.coalesce("index", F.lit(len(names))).alias("lane"))
-
-
-def _number_within_lanes(rows: DataFrame, seed: int) -> tuple[DataFrame, Counter]:
-    """Number each lane's rows from 0 in shuffled order, and count them.
-
-    A range sort spreads a large lane over many partitions. It leaves fewer runs of one lane in one partition than
-    there are lanes and partitions, and only the sizes of those runs are collected.
-    """
-    keys = {"draw": F.xxhash64(F.lit(seed), "doc_id"), "input": F.spark_partition_id()}
-    drawn = rows.withColumns(keys | {"arrival": F.monotonically_increasing_id()})
-    ordered = drawn.repartitionByRange("lane", *keys).sortWithinPartitions("lane", "draw", "arrival")
-    stored = store_numbered(ordered.select("row", "lane")).withColumn("part", F.shiftright("row_id", 33))
-    runs = sorted(stored.groupBy("lane", "part").agg(F.min("row_id"), F.count("*")).collect())
-    sizes, shifts = Counter(), []
-    for lane, _, first_id, size in runs:
-        shifts.append(sizes[lane] - first_id)
-        sizes[lane] += size
-    table = _small_table(rows.sparkSession, lane=[r.lane for r in runs], part=[r.part for r in runs], shift=shifts)
-    return stored.join(table, ["lane", "part"]).withColumn("number", F.col("row_id") + F.col("shift")), sizes
+def _name(source_col: str) -> Column:
+    """A key for the source that is never null or empty, and sorts as the names do, with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col(source_col).cast("string")), F.lit("1")).alias("name")
+
+
+def _keyed(docs: DataFrame, seed: int, source_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with a unique key, and the keys alone. Only rows that share a source and an id are stored for that."""
+    pair = ["name", "draw"]
+    rows = docs.select(_name(source_col), F.xxhash64(F.lit(seed), "doc_id").alias("draw"), whole_row())
+    counts = store(rows.groupBy(pair).count())
+    repeated = store(counts.where("count > 1").select(pair))
+    copies = store(rows.withColumn("copy", F.monotonically_increasing_id()).join(repeated, pair, "left_semi"))
+    single_rows = rows.join(repeated, pair, "left_anti").withColumn("copy", F.lit(0))
+    single_keys = counts.where("count = 1").select(*pair, F.lit(0).alias("copy"))
+    return single_rows.unionByName(copies), single_keys.unionByName(copies.select(_ROW_KEY))
+
+
+def _tiers(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, list[float]]:
+    """The ``name`` and ``tier`` of every named source, and the weight of each tier. The last is for unnamed sources."""
+    if isinstance(mixture.weights, DataFrame):
+        table = store(mixture.weights.select(_name("source"), "weight"))
+        weights = [weight for (weight,) in table.select("weight").distinct().collect()]
+        _check_weights(weights)
+        if not table.groupBy("name").count().where("count > 1").isEmpty():
+            raise ValueError("A mixture must name each source only once")
+        weights.sort(reverse=True)
+        schema = f"tier bigint, weight {dict(table.dtypes)['weight']}"
+        tiers = spark.createDataFrame(pa.table({"tier": range(len(weights)), "weight": weights}), schema)
+        named = table.join(F.broadcast(tiers), "weight")
+    else:
+        weights = [*mixture.weights.values()]
+        names = {"source": pa.array([*mixture.weights], pa.string()), "tier": pa.array(range(len(weights)), pa.int64())}
+        named = spark.createDataFrame(pa.table(names)).select(_name("source"), "tier")
+    return store(named.select("name", "tier")), [*weights, mixture.other]
+
+
+def _with_lanes(keys: DataFrame, named: DataFrame, other_tier: int) -> DataFrame:
+    """Append ``tier`` and ``lane``. A named source has a lane of its own, and all others share the empty one."""
+    lane = F.when(F.col("tier").isNotNull(), F.col("name")).otherwise("")
+    tier = F.coalesce("tier", F.lit(other_tier))
+    return join_lookup(keys, named, "name", "left").withColumns({"lane": lane, "tier": tier})
+
+
+def _measure_tiers(lanes: DataFrame, n_tiers: int, epochs: int) -> tuple[list[int], list[int], list[int]]:
+    """For each tier: the rank of its first lane, its number of lanes, and its turns until one of those runs out."""
+    first_lanes, n_lanes, supply = ([0] * n_tiers for _ in range(3))
+    measures = lanes.groupBy("tier").agg(F.min("rank"), F.count("*"), F.min(F.struct("n_blocks", "rank")))
+    for tier, first, size, (fewest_blocks, shortest) in measures.collect():
+        first_lanes[tier], n_lanes[tier] = first, size
+        supply[tier] = fewest_blocks * epochs * size + shortest - first
+    return first_lanes, n_lanes, supply
+
+
+def _ranked(frame: DataFrame, *keys: str) -> DataFrame:
+    """Append ``rank``, which counts from 0 in the order of the keys. Only the sizes of the partitions are collected."""
+    stored = store_numbered(frame.repartitionByRange(*keys).sortWithinPartitions(*keys))
+    parts = stored.withColumn("part", F.shiftright("row_id", 33))
+    sizes = dict(sorted(parts.groupBy("part").count().collect()))
+    shifts = [before - (part << 33) for part, before in zip(sizes, accumulate(sizes.values(), initial=0))]
+    shifted = parts.join(_small_table(frame.sparkSession, part=[*sizes], shift=shifts), "part")
+    return shifted.select(*frame.columns, (F.col("row_id") + F.col("shift")).alias("rank"))
 
 
 def _small_table(spark: SparkSession, **columns: Sequence[int | None]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.limits import task_count
-from reelwise.llm.frames import limit_arrow_batches
+from reelwise.llm.frames import limit_arrow_batches, store
 from reelwise.operators.arrays import deal
 
 _COUNTS_SCHEMA = "start bigint, counts array<bigint>"
@@ -108,7 +108,8 @@ def timetable(spark: SparkSession, pfair: Pfair, supply: Sequence[int], range_sl
     trials = spark.range(0, horizon, range_slots, n_tasks).mapInArrow(try_ranges, _COUNTS_SCHEMA)
     starts = trials.repartition(1).sortWithinPartitions("start").mapInArrow(link_ranges, _COUNTS_SCHEMA)
     dealt = deal(starts, F.expr(f"start div {range_slots}"), n_tasks)
-    return dealt.mapInArrow(fill_ranges, "tier bigint, turn bigint, slot bigint")
+    # Unless it is stored, Spark takes the timetable to be as small as the list of ranges, and broadcasts it.
+    return store(dealt.mapInArrow(fill_ranges, "tier bigint, turn bigint, slot bigint"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[list]:

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from reelwise.llm import queries
 from reelwise.llm.mixing import Mixture, mix_sources, pfair_period, tempered_mixture
 from reelwise.llm.pfair import Pfair
@@ -99,9 +100,38 @@ def test_blocks_and_further_passes(spark):
     assert sorted(Counter(row.slot for row in rows if row.source == "small").values()) == [2] * 3 + [4] * 6
 
 
-def test_tempering_damps_the_large_sources_and_pools_the_tiny_ones(spark):
+def test_tempering_damps_the_large_sources_and_weighs_each_tiny_one(spark):
     mixture = tempered_mixture(corpus(spark, hot=2250, plain=500, small=249, tiny=1))
-    assert mixture == Mixture({"hot": 1500, "plain": 500}, other=250)
+    assert dict(mixture.weights.collect()) == {"hot": 1299, "plain": 500, "small": 249, "tiny": 1}
+    assert mixture.other == 0
+
+
+def test_thousands_of_small_sources_have_their_own_shares_and_are_used_whole(spark, configure, no_broadcast):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    small = {f"site{n}": 1 + n % 3 for n in range(2001)}
+    docs, weights = corpus(spark, hot=2004, **small), small | {"hot": 78}
+    total = sum(weights.values())
+    rows = mix_sources(docs, tempered_mixture(docs), range_slots=500).collect()
+    for row in rows:
+        weight = weights[row.source]
+        assert row.target_share == weight / total
+        assert (row.release, row.deadline) == (row.block * total // weight, -(-(row.block + 1) * total // weight))
+    assert len(rows) == 6006 and Counter(order_of(rows)[:total]) == weights
+    assert Counter(row.source for row in corpus_pipeline.mix(spark, docs, "").collect()).items() >= small.items()
+
+
+def test_a_table_of_weights_gives_the_same_mixture_as_a_mapping(spark):
+    docs = corpus(spark, a=40, b=30, c=9, d=30, unwanted=3, x=8, y=8)
+    weights = {"a": 0.5, "absent": 0.2, "b": 0.2, "c": 0.2, "d": 0.2, "unwanted": 0.0}
+    table = spark.createDataFrame([*weights.items()], "source string, weight double")
+    by_table, by_mapping = (mix_sources(docs, Mixture(w, other=0.1), 2, 2).collect() for w in (table, weights))
+    assert Counter(by_table) == Counter(by_mapping)
+    assert len({row.slot for row in by_table if row.source in ("x", "y")} - {None}) > 0
+    assert len({row.slot for row in by_table if row.source == "c"} - {None}) == 10
+    with pytest.raises(ValueError, match="only once"):
+        mix_sources(docs, Mixture(table.union(table)))
+    with pytest.raises(ValueError, match="negative"):
+        mix_sources(docs, Mixture(table.selectExpr("source", "-weight AS weight")))
 
 
 def test_awkward_rows_are_all_returned(spark):
