@@ -6,6 +6,7 @@ matches per seed. The modules differ in which seeds they let meet which candidat
 * ``dense``: model factors. Lengths and angles bound what a group of candidates can score.
 * ``terms``: short sparse vectors, such as TF-IDF. Seeds look up their rare terms and skip the frequent ones.
 * ``sparse``: rating vectors of any length. Blocks exchange only the dimensions they share.
+* ``paired``: all pairs of many blocks, which are stored once and read where they meet.
 * ``approximate``: stops early, once an exact search for a sample of the seeds shows the lists are good enough.
 
 Every search returns ``seed_id, pos, match_id, score``, ordered by score at six decimals and then by smallest id.

@@ -73,7 +73,8 @@ def requested_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     Users are selected before ratings are deduplicated, so only their rows are shuffled.
     """
     requests = read_table(spark, data_dir, "rec_requests")
-    return cleaning.clean_ratings(filter_keys(inputs.complete_ratings(spark, data_dir), "user_id", requests))
+    requested = filter_keys(inputs.complete_ratings(spark, data_dir), "user_id", requests)
+    return cleaning.clean_ratings(requested, inputs.ratings(spark, data_dir).count())
 
 
 REQUESTED_USER_HISTORIES_SQL = f"WITH {sql.CLEAN} SELECT * FROM clean SEMI JOIN rec_requests USING (user_id)"

@@ -65,6 +65,16 @@ def test_no_limit_changes_the_model(spark, configure, caplog, solver):
     assert ("solver = 'split'" in caplog.text) == ("n_blocks = 14" in caplog.text) == (solver == "mllib")
 
 
+def test_a_finished_fit_keeps_no_vectors_or_iterations_on_the_executors(spark):
+    context = spark.sparkContext._jsc
+    shuffles = context.sc().env().mapOutputTracker().shuffleStatuses()
+    prepared = TrainingSet(frame(spark, "ratings", PLANTED))
+    cached, n_shuffles = set(context.getPersistentRDDs()), shuffles.size()
+    model = prepared.fit(AlsParams(3, 0.1, 5))
+    assert set(context.getPersistentRDDs()) <= cached and shuffles.size() <= n_shuffles + 4
+    assert (model.users.count(), model.movies.count()) == (60, 40)
+
+
 def test_later_fits_of_the_split_solver_store_only_vectors(spark, written_plans):
     ratings = spark.range(30).selectExpr("id % 5 AS user_id", "id % 6 AS movie_id", "double(1 + id % 4) AS rating")
     prepared = TrainingSet(ratings, SPLIT)

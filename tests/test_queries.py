@@ -1,11 +1,12 @@
 """Every query that has a SQL statement returns what that statement does."""
 
 import sys
+from collections import Counter
 
 import pytest
 
 from reelwise.commands import QUERIES
-from tests.support import assert_matches_sql, assert_scalable, plan_of
+from tests.support import assert_matches_sql, assert_scalable, plan_of, rows_of, write_tables
 
 STATEMENTS = {
     name: statement
@@ -79,6 +80,16 @@ def test_ratings_are_not_copied_to_find_their_hot_movies(spark, odd_dir, no_broa
     assert not written_plans
 
 
+@pytest.mark.parametrize("n_ratings", [400, 1600])
+def test_histories_are_cleaned_in_tasks_of_bounded_size(spark, tmp_path, configure, n_ratings):
+    configure(task_rows=100)
+    ratings = [(n % 3, n, rating, 0) for n in range(n_ratings // 2) for rating in (2.0, 4.0)]
+    data_dir = write_tables(tmp_path, ratings=ratings, rec_requests=[(n, None, n % 2, 5) for n in range(4)])
+    histories = QUERIES["requested_user_histories"](spark, data_dir)
+    assert max(Counter(rows_of(histories.selectExpr("spark_partition_id()"))).values()) <= 100
+    assert_matches_sql(histories, data_dir, STATEMENTS["requested_user_histories"])
+
+
 def test_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="user_factors"):
         QUERIES["serve_recommendation_requests"](spark, str(tmp_path))

@@ -10,11 +10,11 @@ from hypothesis.extra.numpy import arrays
 from reelwise.functions.numbers import UNROUNDED_SCALE
 from reelwise.operators.search import approximate, tiles
 from reelwise.operators.search.dense import prepare_products, top_mutual_cosines, top_products
-from reelwise.operators.search.kernels import Rule, best_matches, read_vectors
+from reelwise.operators.search.kernels import Rule, best_matches, best_of_block_pairs, pack_unit_vectors, read_vectors
 from reelwise.operators.search.sparse import UnitVectors, top_sparse_cosines
 from reelwise.operators.search.terms import top_term_cosines, unit_term_vectors
 from reelwise.sources.scratch import scratch_scope
-from tests.support import assert_same_rows, best_lists, rows_of, unit_rows
+from tests.support import assert_same_rows, best_lists, plan_of, rows_of, unit_rows
 
 INDEXED = {
     "broadcast_entries": 10,
@@ -102,6 +102,16 @@ def test_kernel_is_exact_across_length_bands():
     assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
 
 
+def test_kernel_adds_much_used_dimensions_without_gathering_their_entries():
+    chance = np.random.default_rng(1)
+    candidates = chance.integers(-3, 4, (6000, 30)) * (chance.random((6000, 30)) < [0.5, 0.07, 0.01] * 10) * 1.0
+    seeds, bands = candidates[:30], read_vectors(sparse_table(candidates)).bands()
+    found = best_matches(sparse_table(seeds), bands, Rule(20))
+    expected = best_lists(ids_for(seeds), ids_for(candidates), seeds @ candidates.T, 20)
+    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
+    assert np.count_nonzero(bands[0].rare_usage) == 10
+
+
 @pytest.mark.parametrize(("rule", "order"), [(Rule(3), [2, 3, 1]), (Rule(3, scale=UNROUNDED_SCALE), [3, 2, 1])])
 def test_scores_that_agree_at_six_decimals_tie_unless_unrounded(rule, order):
     candidates = pa.table({"id": [3, 2, 1], "weights": [[1.0000004], [1.0000001], [0.9999994]]})
@@ -134,6 +144,19 @@ def test_dense_search_in_symmetric_tiles(spark, configure, cell_vectors):
     assert_same_rows(rows_of(found), expected_lists(matrix, rule))
 
 
+@pytest.mark.parametrize("positive_only", [False, True])
+def test_screening_in_single_precision_loses_no_match(positive_only):
+    chance, rule = np.random.default_rng(1), Rule(3, skip_self=True, positive_only=positive_only)
+    matrix = chance.normal(size=(1300, 6))
+    matrix[:200], matrix[200:203] = matrix[0] + 2e-3 * chance.normal(size=(200, 6)), 0
+    matrix = unit_rows(matrix)
+    (block,) = pack_unit_vectors(dense_table(matrix).append_column("block", pa.repeat(0, len(matrix)))).to_pylist()
+    pair = {f"{side}_{name}": [value] for side in ("seed", "match") for name, value in block.items()}
+    found = pa.Table.from_batches(best_of_block_pairs([pa.record_batch(pair | {"mutual": [False]})], rule))
+    expected = [(seed, match, score) for seed, _, match, score in expected_lists(matrix, rule)]
+    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
+
+
 def test_a_prepared_index_outlives_the_scratch_tables_of_a_search(spark, configure):
     configure(**INDEXED)
     matrix = clustered_matrix(100, 6, 5)
@@ -183,6 +206,29 @@ def test_sparse_search_for_chosen_seeds(spark, configure):
     assert_same_rows(rows_of(top_sparse_cosines(unit_entries(spark, matrix), rule, seed_ids)), expected)
 
 
+@pytest.mark.parametrize("n_seeds", [0, 40, 120, None])
+def test_many_blocks_are_stored_once_and_never_copied(spark, configure, written_plans, n_seeds):
+    configure(block_vectors=2)
+    matrix, rule = awkward_matrix(), Rule(5, skip_self=True)
+    chosen = ids_for(matrix)[:n_seeds]
+    seed_ids = None if n_seeds is None else spark.createDataFrame([(seed,) for seed in chosen], "id long")
+    found = top_sparse_cosines(unit_entries(spark, matrix), rule, seed_ids)
+    assert not any("Generate" in plan for plan in [*written_plans, plan_of(found)])
+    assert_same_rows(rows_of(found), [row for row in expected_lists(unit_rows(matrix), rule) if row[0] in chosen])
+
+
+@pytest.mark.parametrize("block_vectors", [12, 75], ids=["stored", "copied"])
+@pytest.mark.parametrize("n_seeds", [40, None])
+def test_long_vectors_meet_every_other_once(spark, configure, block_vectors, n_seeds):
+    configure(block_vectors=block_vectors, tile_entries=200)
+    matrix, rule = awkward_matrix(), Rule(150, skip_self=True)
+    matrix[11, 100:180] = -2
+    chosen = ids_for(matrix)[:n_seeds]
+    seed_ids = None if n_seeds is None else spark.createDataFrame([(seed,) for seed in chosen], "id long")
+    found = top_sparse_cosines(unit_entries(spark, matrix), rule, seed_ids)
+    assert_same_rows(rows_of(found), [row for row in expected_lists(unit_rows(matrix), rule) if row[0] in chosen])
+
+
 def test_pairs_shuffled_beside_a_hot_movie_grow_linearly(spark, configure, monkeypatch):
     configure(tile_entries=400)
     shuffled, keep_best, rule = [], tiles.keep_best, Rule(5, skip_self=True)
@@ -254,6 +300,16 @@ def test_approximate_cosines_stop_early_with_enough_similarity(spark, configure)
     assert_true_and_ordered(found, unit_rows(matrix))
 
 
+def test_hubs_meet_many_blocks_without_being_copied_to_them(spark, configure, monkeypatch):
+    configure(block_vectors=60, tile_entries=600)
+    monkeypatch.delattr(approximate.Blocks, "send_to")
+    matrix = awkward_matrix()
+    found = rows_of(approximate.approximate_cosines(unit_entries(spark, matrix), 10))
+    exact = expected_lists(unit_rows(matrix), Rule(10, skip_self=True, positive_only=True))
+    assert sum(row[3] for row in found) >= 0.9 * sum(row[3] for row in exact)
+    assert_true_and_ordered(found, unit_rows(matrix))
+
+
 def assert_true_and_ordered(found, matrix):
     listed, ids = {(seed, match) for seed, _, match, _ in found}, ids_for(matrix)
     assert_same_rows(found, best_lists(ids, ids, matrix @ matrix.T, 10, lambda seed, match, _: (seed, match) in listed))
