@@ -13,6 +13,7 @@ from tests.test_queries import STATEMENTS
         "favorite_knn_recommendations",
         "favorite_recommendations",
         "similar_users",
+        "user_knn_recommendations",
     ],
 )
 def test_neighbors_are_found_without_a_copy_of_the_ratings_per_block(spark, odd_dir, configure, written_plans, name):
