@@ -16,6 +16,7 @@ from tests.test_queries import STATEMENTS
         "user_knn_recommendations",
         "similar_movies_by_ratings",
         "item_knn_recommendations",
+        "favorite_knn_precision",
     ],
 )
 def test_neighbors_are_found_without_a_copy_of_the_ratings_per_block(spark, odd_dir, configure, written_plans, name):
