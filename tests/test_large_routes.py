@@ -24,3 +24,15 @@ def test_neighbors_are_found_without_a_copy_of_the_ratings_per_block(spark, odd_
     result = QUERIES[name](spark, odd_dir)
     assert not any("partner#" in plan for plan in [*written_plans, plan_of(result)])
     assert_matches_sql(result, odd_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "predict_ratings_from_factors",
+    ],
+)
+def test_ratings_are_scored_without_carrying_a_vector(spark, odd_dir, no_broadcast, name):
+    result = QUERIES[name](spark, odd_dir)
+    assert "_user#" not in plan_of(result)
+    assert_matches_sql(result, odd_dir, STATEMENTS[name])
