@@ -31,6 +31,7 @@ def test_neighbors_are_found_without_a_copy_of_the_ratings_per_block(spark, odd_
     [
         "predict_ratings_from_factors",
         "stored_model_error",
+        "stored_model_error_by_genre",
     ],
 )
 def test_ratings_are_scored_without_carrying_a_vector(spark, odd_dir, no_broadcast, name):
