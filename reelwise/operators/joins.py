@@ -70,10 +70,16 @@ def hot_keys(frame: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.take(_MAX_HOT_KEYS)]
 
 
+def keep_keys(frame: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in a table of distinct keys. A task holds its share of the keys, and sorts no rows."""
+    lookup = keys if fits_broadcast(keys) else keys.hint("shuffle_hash")
+    return join_lookup(frame, lookup, key, "left_semi").select(frame.columns)
+
+
 def filter_keys(frame: DataFrame, key: str, wanted: DataFrame | Collection[int]) -> DataFrame:
     """The rows whose ``key`` is among the wanted ones, given as a list of ids or a table with that column."""
     if isinstance(wanted, DataFrame):
-        return join_lookup(frame, measured(wanted.select(key).distinct()), key, "left_semi").select(frame.columns)
+        return keep_keys(frame, key, measured(wanted.select(key).distinct()))
     return frame.where(F.col(key).isin(list(wanted)))
 
 
