@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql.types import ArrayType, DataType, NumericType
 from reelwise.functions.numbers import bucket_of
 from reelwise.functions.vectors import fixed_dot, is_complete
 from reelwise.limits import Limits
-from reelwise.operators.arrays import as_matrix, flatten, group_evenly
+from reelwise.operators.arrays import as_matrix, deal_packed, flatten
 from reelwise.operators.joins import fits_broadcast, hot_keys, join_lookup
+from reelwise.operators.lookups import look_up_by_block
 from reelwise.settings import AlsParams
 
 # Tasks receive this module's code with the job, so the package need not be installed on the executors.
@@ -65,9 +66,9 @@ class FactorModel:
         return joined.select(*pairs.columns, fixed_dot("_user", "_movie", self.n_factors).alias("prediction"))
 
     def _predict_in_blocks(self, pairs: DataFrame, drop_cold: bool) -> DataFrame:
-        """Deal the pairs into blocks by user, and send a vector once to each block that needs it.
+        """Deal the pairs into blocks by user, beside the users' vectors. Each block looks up those of its movies.
 
-        The vectors of hot ids go to all blocks. So a hot user's pairs can be dealt by movie, and those with a hot movie
+        The vectors of hot users go to all blocks. So their pairs can be dealt by movie, and those with a hot movie
         by their input partition, which parts even exact copies.
         """
         spark = pairs.sparkSession
@@ -78,17 +79,15 @@ class FactorModel:
         anywhere = bucket_of(n_blocks, F.spark_partition_id(), "user_id", "movie_id")
         placed = pairs.withColumn("_block", F.when(hot_user & hot_movie, anywhere).otherwise(settled))
 
-        users = self.users.selectExpr("id AS user_id", "features")
-        users = users.withColumn("blocks", F.when(hot_user, everywhere).otherwise(F.array(home)))
-        routes = pairs.groupBy("movie_id").agg(F.collect_set(settled).alias("blocks"))
-        movies = self.movies.selectExpr("id AS movie_id", "features").join(routes, "movie_id")
-        movies = movies.withColumn("blocks", F.when(hot_movie, everywhere).otherwise(F.col("blocks")))
-        sent = users.unionByName(movies, allowMissingColumns=True).withColumn("_block", F.explode("blocks"))
-
-        rows = placed.select(F.struct(*pairs.columns).alias("pair"), "_block")
-        met = group_evenly(rows, ["_block"], n_blocks).cogroup(group_evenly(sent.drop("blocks"), ["_block"], n_blocks))
+        users = self.users.selectExpr("id AS user_id", "features AS _features")
+        users = users.withColumn("_block", F.explode(F.when(hot_user, everywhere).otherwise(F.array(home))))
+        # Arrow is slow to write long runs of null lists, so pairs get an empty one.
+        rows = placed.withColumn("_features", F.array())
+        rows = rows.unionByName(users.withColumnRenamed("user_id", "_owner"), allowMissingColumns=True)
+        blocks = deal_packed(rows, F.col("_block"), n_blocks, "user_id")
+        movies = self.movies.selectExpr("id AS movie_id", "features")
         schema = f"{pairs.schema.toNullable().toDDL()}, prediction double"
-        return met.applyInArrow(lambda block, vectors: _predict_block(block, vectors, drop_cold), schema)
+        return look_up_by_block(blocks, movies, "movie_id", partial(_predict_block, drop_cold=drop_cold), schema)
 
 
 def usable_vectors(vectors: DataFrame, n_factors: int = AlsParams.n_factors) -> DataFrame:
@@ -108,24 +107,23 @@ def normalize_vectors(export: DataFrame) -> DataFrame:
     )
 
 
-def _predict_block(block: pa.Table, vectors: pa.Table, drop_cold: bool) -> pa.Table:
-    """The fields of each ``pair`` and its ``prediction``, from ``features`` that have a user's or a movie's id."""
-    if not len(block):
-        return pa.table({})
-    pairs = pa.Table.from_struct_array(block["pair"])
+def _predict_block(block: pa.Table, movies: pa.Table, drop_cold: bool) -> pa.Table:
+    """Each pair with its ``prediction``. The block's other rows hold the ``_features`` of a user, their ``_owner``."""
+    users = block.select(["_owner", "_features"]).filter(block["_owner"].is_valid())
+    pairs = block.drop_columns(["_block", *users.column_names]).filter(block["_owner"].is_null())
     found = pairs.select(["user_id", "movie_id"]).append_column("row", pa.array(np.arange(len(pairs))))
-    for side in _SIDES:
+    for side, ids in zip(_SIDES, (users["_owner"], movies["movie_id"])):
         key = f"{side}_id"
-        lookup = pa.table({key: vectors[key].cast(pa.int64()), side: np.arange(len(vectors))}).drop_null()
+        lookup = pa.table({key: ids.cast(pa.int64()), side: np.arange(len(ids))})
         found = found.drop_columns(key).append_column(key, found[key].cast(pa.int64()))
         found = found.join(lookup, key, join_type="inner" if drop_cold else "left outer", use_threads=False)
-    users, movies = (flatten(found[side].fill_null(-1)) for side in _SIDES)
-    is_cold, predictions = (users < 0) | (movies < 0), np.zeros(len(found))
+    user_rows, movie_rows = (flatten(found[side].fill_null(-1)) for side in _SIDES)
+    is_cold, predictions = (user_rows < 0) | (movie_rows < 0), np.zeros(len(found))
     if not is_cold.all():
-        matrix, warm = as_matrix(vectors["features"]), np.flatnonzero(~is_cold)
+        left, right, warm = as_matrix(users["_features"]), as_matrix(movies["features"]), np.flatnonzero(~is_cold)
         for step in np.array_split(warm, math.ceil(len(warm) / _PAIRS_PER_STEP)):
             # Factor by factor, as in fixed_dot, so that both routes round alike.
-            predictions[step] = reduce(np.add, (matrix[users[step]] * matrix[movies[step]]).T)
+            predictions[step] = reduce(np.add, (left[user_rows[step]] * right[movie_rows[step]]).T)
     return pairs.take(found["row"]).append_column("prediction", pa.array(predictions, mask=is_cold))
 
 
